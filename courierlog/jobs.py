@@ -96,3 +96,201 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = Context(spark, data_dir)
     return _status_normalization(ctx.table("status_events"), ctx.vocab)
+
+
+# ---- order reports ------------------------------------------------------------------------
+
+from courierlog.plans import approx, customers, orders, partner_reports, quality, uploads  # noqa: E402
+from courierlog.sources import csv_lines, staging  # noqa: E402
+
+
+def cancellation_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.cancellation_wait_times(Context(spark, data_dir).events())
+
+
+def failed_delivery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.failed_delivery_outcomes(Context(spark, data_dir).events())
+
+
+def order_status_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.order_status_paths(Context(spark, data_dir).events())
+
+
+def common_status_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.common_status_paths(orders.order_status_paths(Context(spark, data_dir).events()))
+
+
+def stalled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    ctx = Context(spark, data_dir)
+    return orders.stalled_orders(ctx.events(), ctx.vocab, ctx.table("status_events"))
+
+
+def open_orders_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    ctx = Context(spark, data_dir)
+    return orders.open_orders_as_of(ctx.events(), ctx.vocab)
+
+
+def reassigned_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.reassigned_orders(Context(spark, data_dir).events())
+
+
+def partner_handoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.partner_handoffs(Context(spark, data_dir).events())
+
+
+def order_status_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.order_status_funnel(Context(spark, data_dir).events())
+
+
+def city_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    ctx = Context(spark, data_dir)
+    return orders.city_monthly_summary(ctx.events(), ctx.table("pin_areas"))
+
+
+def hourly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.hourly_demand_profile(Context(spark, data_dir).events())
+
+
+def pin_monthly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    ctx = Context(spark, data_dir)
+    return orders.pin_monthly_demand(ctx.events(), ctx.table("pin_areas"))
+
+
+def orders_without_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.orders_without_anchor(Context(spark, data_dir).events())
+
+
+def out_of_order_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.out_of_order_deliveries(Context(spark, data_dir).events())
+
+
+def timestamp_tie_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.timestamp_tie_orders(Context(spark, data_dir).table("status_events"))
+
+
+def multi_pin_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.multi_pin_orders(Context(spark, data_dir).events())
+
+
+def orders_under_several_requestors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.orders_under_several_requestors(Context(spark, data_dir).table("status_events"))
+
+
+# ---- customer reports ---------------------------------------------------------------------
+
+def requestor_lifetime_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.requestor_lifetime_stats(requestors.order_facts(Context(spark, data_dir).events()))
+
+
+def requestor_first_month_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.requestor_first_month_cohorts(requestors.order_facts(Context(spark, data_dir).events()))
+
+
+def requestor_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.requestor_month_over_month(requestors.requestor_monthly_stats(Context(spark, data_dir).events()))
+
+
+def requestor_partner_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.requestor_partner_affinity(requestors.order_facts(Context(spark, data_dir).events()))
+
+
+# ---- partner reports ----------------------------------------------------------------------
+
+def partner_active_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return partner_reports.partner_active_days(Context(spark, data_dir).table("status_events"))
+
+
+def partner_pin_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return partner_reports.partner_pin_coverage(Context(spark, data_dir).table("status_events"))
+
+
+def _stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funnel.stage_durations(funnel.order_windows(Context(spark, data_dir).events()))
+
+
+def partner_monthly_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return partner_reports.partner_monthly_leaderboard(_stages(spark, data_dir))
+
+
+def delivery_time_threshold_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return partner_reports.delivery_time_threshold_breaches(_stages(spark, data_dir))
+
+
+def stage_duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return partner_reports.stage_duration_outliers(_stages(spark, data_dir))
+
+
+def partner_stats_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return partner_reports.partner_stats_rollup(Context(spark, data_dir).events())
+
+
+# ---- data quality -------------------------------------------------------------------------
+
+def dedupe_staging_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dedupe_events(Context(spark, data_dir).table("status_events"))
+
+
+def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.preview_rows(Context(spark, data_dir).table("status_events"))
+
+
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    ctx = Context(spark, data_dir)
+    names = ["status_events", "upload_files", "upload_lines", "status_codes", "pin_areas"]
+    return quality.table_row_counts({n: ctx.table(n) for n in names})
+
+
+def event_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    ctx = Context(spark, data_dir)
+    return quality.event_quality_report(ctx.table("status_events"), ctx.vocab, ctx.table("pin_areas"))
+
+
+def unknown_status_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    ctx = Context(spark, data_dir)
+    return quality.unknown_status_events(ctx.table("status_events"), ctx.vocab)
+
+
+def unknown_pin_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    ctx = Context(spark, data_dir)
+    return quality.unknown_pin_events(ctx.table("status_events"), ctx.table("pin_areas"))
+
+
+# ---- approximate aggregates ---------------------------------------------------------------
+
+def approx_distinct_requestors_by_pin(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_requestors_by_pin(Context(spark, data_dir).table("status_events"))
+
+
+def approx_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_orders(Context(spark, data_dir).table("status_events"))
+
+
+def approx_stage_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_stage_time_quantiles(_stages(spark, data_dir))
+
+
+def approx_top_requestors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_requestors(requestors.order_facts(Context(spark, data_dir).events()))
+
+
+# ---- uploads ------------------------------------------------------------------------------
+
+def csv_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    ctx = Context(spark, data_dir)
+    return csv_lines.csv_event_ingest(ctx.table("upload_lines"), ctx.vocab)
+
+
+def upload_completeness_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    ctx = Context(spark, data_dir)
+    return uploads.upload_completeness_check(ctx.table("upload_files"), ctx.table("upload_lines"))
+
+
+def duplicate_upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    ctx = Context(spark, data_dir)
+    return uploads.duplicate_upload_files(ctx.table("upload_files"), ctx.table("upload_lines"))
+
+
+def late_upload_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    ctx = Context(spark, data_dir)
+    good = csv_lines.csv_event_ingest(ctx.table("upload_lines"), ctx.vocab)
+    return uploads.late_upload_months(good, ctx.table("upload_files"))

@@ -67,13 +67,18 @@ def order_windows(events: DataFrame) -> DataFrame:
     """
     ordered = Window.partitionBy("order_id").orderBy(*event_order())
     df = events.where(F.col("order_id").isNotNull()).withColumn("step", F.row_number().over(ordered))
-    df = df.withColumn("anchor", _first_after(PENDING, None, ["ts", "pin_code", "requestor_id", "partner_id"]))
-    df = df.withColumn(
-        "first_timed",
-        F.min(F.when(F.col("ts").isNotNull(), F.struct("step", "ts", "pin_code", "requestor_id", "partner_id"))).over(whole_order()),
+    # Milestones with the same gate share one window pass.
+    df = df.select(
+        "*",
+        _first_after(PENDING, None, ["ts", "pin_code", "requestor_id", "partner_id"]).alias("anchor"),
+        F.min(F.when(F.col("ts").isNotNull(), F.struct("step", "ts", "pin_code", "requestor_id", "partner_id")))
+        .over(whole_order()).alias("first_timed"),
+    )
+    df = df.select(
+        "*",
+        _first_after(ACCEPTED, "anchor", ["ts", "partner_id"]).alias("accepted"),
+        _first_after(DELIVERED, "anchor", ["ts", "partner_id"]).alias("delivered"),
     )
-    df = df.withColumn("accepted", _first_after(ACCEPTED, "anchor", ["ts", "partner_id"]))
-    df = df.withColumn("delivered", _first_after(DELIVERED, "anchor", ["ts", "partner_id"]))
     df = df.withColumn("picked", _first_after(PICKED_UP, "accepted", ["ts", "partner_id"]))
     df = df.withColumn("doorstep", _first_after(DOORSTEP, "picked", ["ts", "partner_id"]))
     return df
