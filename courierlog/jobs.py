@@ -294,3 +294,63 @@ def late_upload_months(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = Context(spark, data_dir)
     good = csv_lines.csv_event_ingest(ctx.table("upload_lines"), ctx.vocab)
     return uploads.late_upload_months(good, ctx.table("upload_files"))
+
+
+# ---- staging and refresh ------------------------------------------------------------------
+
+from courierlog.context import shared_work_dir  # noqa: E402
+from courierlog.plans import refresh  # noqa: E402
+
+
+def _refresher(spark: SparkSession, data_dir: str) -> tuple[Context, refresh.Refresher]:
+    ctx = Context(spark, data_dir)
+    return ctx, refresh.Refresher(spark, shared_work_dir(spark), ctx.table("status_events"), ctx.vocab)
+
+
+def staging_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging log after appending every upload's good rows once."""
+    ctx, r = _refresher(spark, data_dir)
+    good, _ = r.parse_uploads(ctx.table("upload_lines"))
+    r.append(good)
+    return r.staging_log()
+
+
+def refresh_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest, append, rebuild both summaries in full and report each table's rows."""
+    ctx, r = _refresher(spark, data_dir)
+    good, bad = r.parse_uploads(ctx.table("upload_lines"))
+    r.append(good)
+    log = r.staging_log()
+    p = r.full_partner(log)
+    q = r.full_requestor(log)
+    return (staging.row_count(r.staging_log(), "staging").unionByName(staging.row_count(p, "partner_statistics"))
+            .unionByName(staging.row_count(q, "requestor_statistics")).unionByName(staging.row_count(bad, "quarantine")))
+
+
+def incremental_partner_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build partner statistics over the loaded log, then merge the uploads month by month."""
+    ctx, r = _refresher(spark, data_dir)
+    r.full_partner(ctx.table("status_events"))
+    good, _ = r.parse_uploads(ctx.table("upload_lines"))
+    r.append(good)
+    return r.incremental_partner(r.staged_rows())
+
+
+def incremental_requestor_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build requestor statistics over the loaded log, then merge the uploads month by month."""
+    ctx, r = _refresher(spark, data_dir)
+    r.full_requestor(ctx.table("status_events"))
+    good, _ = r.parse_uploads(ctx.table("upload_lines"))
+    r.append(good)
+    return r.incremental_requestor(r.staged_rows())
+
+
+def order_current_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest status per order over the loaded log and the uploads, kept as a table keyed by order."""
+    ctx = Context(spark, data_dir)
+    good = csv_lines.csv_event_ingest(ctx.table("upload_lines"), ctx.vocab).select(*staging.EVENT_COLUMNS)
+    rows = ctx.canonical(ctx.table("status_events").select(*staging.EVENT_COLUMNS).unionByName(good))
+    state = refresh.order_current_status(rows)
+    path = shared_work_dir(spark) + "/order_current_status"
+    staging.overwrite_table(state, path)
+    return refresh.current_status_columns(spark.read.parquet(path))

@@ -26,7 +26,8 @@ from courierlog.schema import EVENT_COLUMNS
 
 # One field per match: start of line or a comma, then any run of plain characters,
 # quoted segments, or an unterminated quote that runs to the end of the line.
-FIELD_PATTERN = r'(?:^|,)((?:[^,"]|"[^"]*"|"[^"]*$)*)'
+# Possessive runs keep the regex engine from recursing once per character on long lines.
+FIELD_PATTERN = r'(?:^|,)((?:[^,"]++|"[^"]*+"|"[^"]*+$)*+)'
 TS_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
 PIN_PATTERN = r"^[+-]?[0-9]+$"
 

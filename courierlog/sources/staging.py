@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from courierlog.schema import EVENT_COLUMNS, EVENTS
 
@@ -23,7 +24,7 @@ def append_uploads(good: DataFrame, uploads_path: str) -> None:
 
 
 def appended_rows(spark: SparkSession, uploads_path: str) -> DataFrame:
-    schema = EVENTS.add("line_no", "int").add("upload_id", "long")
+    schema = T.StructType(EVENTS.fields + [T.StructField("line_no", T.IntegerType()), T.StructField("upload_id", T.LongType())])
     return spark.read.schema(schema).parquet(uploads_path)
 
 
