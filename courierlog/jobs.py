@@ -354,3 +354,40 @@ def order_current_status(spark: SparkSession, data_dir: str) -> DataFrame:
     path = shared_work_dir(spark) + "/order_current_status"
     staging.overwrite_table(state, path)
     return refresh.current_status_columns(spark.read.parquet(path))
+
+
+# ---- streaming ----------------------------------------------------------------------------
+
+from courierlog.streaming import jobs as streaming  # noqa: E402
+
+
+def streaming_status_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Window counts of the status log read as a stream of its Parquet files."""
+    ctx, root = Context(spark, data_dir), shared_work_dir(spark)
+    return streaming.run_status_window_counts(spark, data_dir, "status_events.parquet", ctx.vocab,
+                                              f"{root}/window_counts", f"{root}/checkpoint")
+
+
+def streaming_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    ctx, root = Context(spark, data_dir), shared_work_dir(spark)
+    good, _ = streaming.run_upload_ingest(spark, data_dir, "upload_lines.parquet", ctx.vocab,
+                                          f"{root}/ingest", f"{root}/checkpoint")
+    return good
+
+
+def streaming_order_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    ctx, root = Context(spark, data_dir), shared_work_dir(spark)
+    return streaming.run_order_status_upsert(spark, ctx.table("status_events"), data_dir, "upload_lines.parquet",
+                                             ctx.vocab, f"{root}/current_status", f"{root}/checkpoint")
+
+
+def streaming_partner_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    ctx, root = Context(spark, data_dir), shared_work_dir(spark)
+    return streaming.run_summary_stream(spark, data_dir, "status_events.parquet", ctx.vocab, root,
+                                        f"{root}/checkpoint", "partner")
+
+
+def streaming_requestor_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    ctx, root = Context(spark, data_dir), shared_work_dir(spark)
+    return streaming.run_summary_stream(spark, data_dir, "status_events.parquet", ctx.vocab, root,
+                                        f"{root}/checkpoint", "requestor")
