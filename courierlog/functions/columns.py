@@ -56,6 +56,22 @@ def elapsed_minutes(start: Column | str, end: Column | str, scale: int = 2, prec
     return F.round(secs / F.lit(60).cast("decimal(2,0)"), scale).cast(f"decimal({precision},{scale})")
 
 
+def elapsed_minutes_unscaled(start: Column | str, end: Column | str, scale: int = 2) -> Column:
+    """Elapsed minutes in units of ``10**-scale`` as a long, rounded half away from zero.
+
+    Integral arithmetic keeps per-row work cheap; convert with ``unscaled_to_decimal``.
+    """
+    s = elapsed_seconds(start, end)
+    q = F.call_function("div", F.abs(s) * F.lit(2 * 10 ** scale) + F.lit(60), F.lit(120))
+    return F.when(s < 0, -q).otherwise(q)
+
+
+def unscaled_to_decimal(unscaled: Column | str, scale: int = 2, precision: int = 10) -> Column:
+    """A long holding units of ``10**-scale`` as ``decimal(precision, scale)``."""
+    u = _col(unscaled)
+    return (u.cast("decimal(38,0)") / F.lit(10 ** scale)).cast(f"decimal({precision},{scale})")
+
+
 def ratio_half_up(num: Column | str, den: Column | str, scale: int = 2, precision: int = 10,
                   num_scale: int = 0) -> Column:
     """Exact ``num / den`` rounded half away from zero to ``scale`` places.

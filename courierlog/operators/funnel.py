@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courierlog.functions.columns import elapsed_minutes
+from courierlog.functions.columns import elapsed_minutes_unscaled, unscaled_to_decimal
 from courierlog.schema import ACCEPTED, DELIVERED, DOORSTEP, PENDING, PICKED_UP
 
 
@@ -137,10 +137,11 @@ STAGES = [
 
 
 def stage_array() -> Column:
-    """The order's stage rows as ``array<struct<stage, partner_id, minutes, step>>``.
+    """The order's stage rows as ``array<struct<stage, partner_id, cents, step>>``.
 
     A stage exists when its end milestone exists and names a partner (NULL
-    suppresses the stage; '' and ' ' do not). ``step`` is the end milestone's.
+    suppresses the stage; '' and ' ' do not). ``cents`` is the duration in hundredths
+    of a minute (rounded half away from zero); ``step`` is the end milestone's.
     """
     items = []
     for stage, end, start in STAGES:
@@ -151,7 +152,7 @@ def stage_array() -> Column:
                 F.struct(
                     F.lit(stage).alias("stage"),
                     e.partner_id.alias("partner_id"),
-                    elapsed_minutes(s.ts, e.ts).alias("minutes"),
+                    elapsed_minutes_unscaled(s.ts, e.ts, 2).alias("cents"),
                     e.step.alias("step"),
                 ),
             )
@@ -174,5 +175,5 @@ def stage_durations(windowed: DataFrame) -> DataFrame:
     )
     return lvl.select(
         "order_id", "pin_code", F.col("s.partner_id").alias("partner_id"), "month", "year",
-        F.col("s.stage").alias("stage"), F.col("s.minutes").alias("minutes"),
+        F.col("s.stage").alias("stage"), unscaled_to_decimal("s.cents", 2, 10).alias("minutes"),
     )

@@ -28,7 +28,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courierlog.functions.columns import is_assigned, ratio_half_up
+from courierlog.functions.columns import is_assigned, ratio_half_up, unscaled_to_decimal
 from courierlog.operators.funnel import order_windows, stage_array
 from courierlog.schema import PARTNER_STATS_COLUMNS, STAGE_MEAN_COLUMNS, STATUS_COUNT_COLUMNS
 
@@ -97,7 +97,7 @@ def event_contributions(events: DataFrame, semantics: str = "script", bucket: st
             "order_id", "partner_id", *_bucket_columns(bucket, F.col("ts"), F.col("pin_code")),
             "status", "canon", F.explode_outer("_matches").alias("s"),
         )
-        stage, minutes = F.col("s.stage"), F.col("s.minutes")
+        stage, minutes = F.col("s.stage"), F.col("s.cents")
     else:
         has_anchor = F.col("anchor").isNotNull()
         bts = F.when(has_anchor, F.col("anchor.ts")).otherwise(F.col("first_timed.ts"))
@@ -107,13 +107,13 @@ def event_contributions(events: DataFrame, semantics: str = "script", bucket: st
         keyed = windowed.withColumn("_bts", bts).withColumn("_bpin", bpin).withColumn(
             "s", F.when(has_anchor & (F.size(mine) > 0), mine[0])
         ).select("order_id", "partner_id", *_bucket_columns(bucket, F.col("_bts"), F.col("_bpin")), "status", "canon", "s")
-        stage, minutes = F.col("s.stage"), F.col("s.minutes")
+        stage, minutes = F.col("s.stage"), F.col("s.cents")
     keys = ["partner_id", *_bucket_names(bucket)]
     ordered = keyed.select("order_id", *keys, *_contribution_columns(stage, minutes))
     # Rows without an order id have no order to join or bucket by: their own time and PIN.
     loose = events.where(F.col("order_id").isNull() & is_assigned("partner_id")).select(
         "order_id", "partner_id", *_bucket_columns(bucket, F.col("ts"), F.col("pin_code")),
-        *_contribution_columns(F.lit(None).cast("string"), F.lit(None).cast("decimal(10,2)")),
+        *_contribution_columns(F.lit(None).cast("string"), F.lit(None).cast("long")),
     ).select("order_id", *keys, *_measure_names())
     return ordered, loose
 
@@ -134,7 +134,7 @@ def partner_statistics(events: DataFrame, semantics: str = "script", bucket: str
     out.append(F.col("total_orders"))
     out += [F.col(f"c_{i}").cast("bigint").alias(name) for i, (_, name) in enumerate(STATUS_COUNT_COLUMNS)]
     out += [
-        ratio_half_up(F.col(f"m_{i}"), F.col(f"n_{i}"), 2, 10, num_scale=2).alias(name)
+        ratio_half_up(F.col(f"m_{i}"), F.col(f"n_{i}") * 100, 2, 10).alias(name)
         for i, (_, name) in enumerate(STAGE_MEAN_COLUMNS)
     ]
     return summary.select(*out)
@@ -160,7 +160,7 @@ def event_stage_fanout(events: DataFrame) -> DataFrame:
     base = ["requestor_id", "order_id", "partner_id", "pin_code", "status", "ts"]
     ordered = windowed.withColumn("_matches", matches).select(*base, F.explode_outer("_matches").alias("s")).select(
         *base, F.month("ts").alias("event_month"), F.year("ts").alias("event_year"),
-        F.col("s.stage").alias("stage"), F.col("s.minutes").alias("minutes"),
+        F.col("s.stage").alias("stage"), unscaled_to_decimal("s.cents", 2, 10).alias("minutes"),
     )
     loose = events.where(F.col("order_id").isNull() & is_assigned("partner_id")).select(
         *base, F.month("ts").alias("event_month"), F.year("ts").alias("event_year"),
