@@ -391,3 +391,32 @@ def streaming_requestor_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx, root = Context(spark, data_dir), shared_work_dir(spark)
     return streaming.run_summary_stream(spark, data_dir, "status_events.parquet", ctx.vocab, root,
                                         f"{root}/checkpoint", "requestor")
+
+
+# ---- shifts, crews, models ----------------------------------------------------------------
+
+from courierlog.plans import graph, models  # noqa: E402
+
+
+def partner_shift_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return partner_reports.partner_shift_sessions(Context(spark, data_dir).table("status_events"))
+
+
+def partner_handoff_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.partner_handoff_components(Context(spark, data_dir).table("status_events"))
+
+
+def cancellation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.cancellation_risk_scores(Context(spark, data_dir).events()).select("order_id", "p_cancel")
+
+
+def delivery_minutes_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.delivery_minutes_predictions(Context(spark, data_dir).events()).select("order_id", "predicted_minutes")
+
+
+def pin_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.pin_demand_forecast(Context(spark, data_dir).events())
+
+
+def partner_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.partner_profile_clusters(Context(spark, data_dir).events())

@@ -101,3 +101,24 @@ def partner_stats_rollup(events: DataFrame) -> DataFrame:
     return rolled.select(level.alias("level"), "pin_code", "partner_id", "year", "month",
                          *[F.col(c).cast("bigint") for c in ["n_events", "n_orders", "n_delivered"]]).where(
         F.col("level").isNotNull())
+
+
+def partner_shift_sessions(events: DataFrame, gap_minutes: int = 60) -> DataFrame:
+    """Working shifts per partner: a new shift starts after an idle gap longer than ``gap_minutes``.
+
+    Built on Spark's ``session_window``, which extends a session while the next row
+    falls at or before the last row's time plus the gap, so rows exactly
+    ``gap_minutes`` apart stay in one shift. Rows are first reduced to
+    distinct (partner, time, order) with a count, a map-side pre-aggregation that
+    shrinks busy partners before the exchange.
+    """
+    ev = events.where(F.col("ts").isNotNull() & is_named_partner("partner_id"))
+    pre = ev.groupBy("partner_id", "ts", "order_id").agg(F.count(F.lit(1)).alias("k"))
+    gap = f"{gap_minutes * 60} seconds"
+    g = pre.groupBy("partner_id", F.session_window("ts", gap).alias("s")).agg(
+        F.min("ts").alias("shift_start"), F.max("ts").alias("shift_end"), F.sum("k").alias("n_events"),
+        F.count_distinct("order_id").alias("n_orders"),
+    )
+    from courierlog.functions.columns import elapsed_minutes
+    return g.select("partner_id", "shift_start", "shift_end", F.col("n_events").cast("bigint"),
+                    F.col("n_orders").cast("bigint"), elapsed_minutes("shift_start", "shift_end").alias("minutes"))
