@@ -18,10 +18,9 @@ PREFIX = "_funnel_prefix.sql"
 
 def sql_for(name: str) -> str:
     body = (SQL_DIR / f"{name}.sql").read_text()
-    lines = [ln for ln in body.splitlines() if not ln.startswith("--")]
-    first = next((ln for ln in lines if ln.strip()), "")
-    if first.lstrip().startswith("SELECT") and "standalone" in body.splitlines()[0]:
+    if body.startswith("-- standalone"):
         return body
+    lines = [ln for ln in body.splitlines() if not ln.startswith("--")]
     return (SQL_DIR / PREFIX).read_text() + "\n" + "\n".join(lines) + "\n"
 
 
