@@ -45,10 +45,11 @@ def duplicate_upload_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     originals = originals.where(F.col("members") >= 2)
     cand = fp.join(originals, key).where(F.col("upload_id") != F.col("orig.upload_id")).select(
         "upload_id", F.col("orig.upload_id").alias("original_upload_id"), "n_lines")
-    mine = lines.select(F.col("upload_id").alias("u"), "line_no", F.col("line").alias("a"))
-    theirs = lines.select(F.col("upload_id").alias("o"), "line_no", F.col("line").alias("b"))
-    pairs = cand.join(mine, cand.upload_id == mine.u).join(
-        theirs, (F.col("original_upload_id") == theirs.o) & (mine.line_no == theirs.line_no), "left")
+    # Both sides come from the same table: distinct column names keep the join condition two-sided.
+    mine = lines.select(F.col("upload_id").alias("u"), F.col("line_no").alias("ln_a"), F.col("line").alias("a"))
+    theirs = lines.select(F.col("upload_id").alias("o"), F.col("line_no").alias("ln_b"), F.col("line").alias("b"))
+    pairs = cand.join(mine, F.col("upload_id") == F.col("u")).join(
+        theirs, (F.col("original_upload_id") == F.col("o")) & (F.col("ln_a") == F.col("ln_b")), "left")
     checked = pairs.groupBy("upload_id", "original_upload_id", "n_lines").agg(
         F.sum(F.when(F.col("b").isNull() | (F.col("a") != F.col("b")), 1).otherwise(0)).alias("diff"))
     return checked.where(F.col("diff") == 0).select(
