@@ -4,7 +4,8 @@ Each ``plans/sql/<job>.sql`` file is written against the input tables registered
 views under their own names. Files that work on the order funnel continue the
 shared ``WITH`` clause of ``_funnel_prefix.sql`` (canonical statuses, event order,
 anchor, milestones and stage rows, built from aggregations and joins rather than
-windows, as an independent formulation). The test suite runs each file and
+windows, as an independent formulation); files on uploads continue
+``_upload_rows.sql``, an independent parser of the upload lines. The test suite runs each file and
 compares the rows with the Spark job.
 """
 
@@ -14,12 +15,16 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "plans" / "sql"
 PREFIX = "_funnel_prefix.sql"
+UPLOADS = "_upload_rows.sql"
 
 
 def sql_for(name: str) -> str:
     body = (SQL_DIR / f"{name}.sql").read_text()
     if body.startswith("-- standalone"):
         return body
+    if body.startswith("-- uploads"):
+        lines = [ln for ln in body.splitlines() if not ln.startswith("--")]
+        return (SQL_DIR / UPLOADS).read_text() + "\n" + "\n".join(lines) + "\n"
     lines = [ln for ln in body.splitlines() if not ln.startswith("--")]
     return (SQL_DIR / PREFIX).read_text() + "\n" + "\n".join(lines) + "\n"
 
