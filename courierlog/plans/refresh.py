@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courierlog.operators.vocabulary import Vocabulary, with_canonical_status
-from courierlog.plans import partners, requestors
+from courierlog.plans import partners, requestors, uploads
 from courierlog.schema import EVENT_COLUMNS, PARTNER_STATS_COLUMNS, REQUESTOR_STATS_COLUMNS
 from courierlog.sources import csv_lines, staging
 
@@ -101,8 +101,18 @@ class Refresher:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def parse_uploads(self, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Parse once (written, so good rows and quarantine come from one pass); return both."""
+    def parse_uploads(self, lines: DataFrame, files: DataFrame | None = None, skip_duplicates: bool = False,
+                      hold_back_short: bool = False) -> tuple[DataFrame, DataFrame]:
+        """Parse once (written, so good rows and quarantine come from one pass); return both.
+
+        With ``files`` given, re-sent copies of earlier uploads and uploads with fewer
+        lines than declared can be held back; their ids are written to
+        ``held_back_uploads`` and none of their lines is parsed.
+        """
+        if files is not None and (skip_duplicates or hold_back_short):
+            held = uploads.held_back_uploads(files, lines, skip_duplicates, hold_back_short)
+            staging.overwrite_table(held, self.path("held_back_uploads"))
+            lines = lines.join(self.spark.read.parquet(self.path("held_back_uploads")), "upload_id", "left_anti")
         parsed = csv_lines.parse_lines(lines, self.vocab)
         staging.overwrite_table(parsed, self.path("parsed_uploads"))
         parsed = self.spark.read.parquet(self.path("parsed_uploads"))

@@ -63,3 +63,20 @@ def late_upload_months(good: DataFrame, files: DataFrame) -> DataFrame:
     j = g.join(files.select("upload_id", "received_at"), "upload_id")
     lag = F.floor(elapsed_seconds("max_event_ts", "received_at") / F.lit(86400)).cast("int")
     return j.select("upload_id", "year", "month", "n_rows", "max_event_ts", "received_at", lag.alias("lag_days"))
+
+
+def held_back_uploads(files: DataFrame, lines: DataFrame, skip_duplicates: bool = True,
+                      hold_back_short: bool = True) -> DataFrame:
+    """Uploads not to load yet: re-sent copies ('duplicate') and truncated files ('short')."""
+    parts = []
+    if skip_duplicates:
+        parts.append(duplicate_upload_files(files, lines).select("upload_id", F.lit("duplicate").alias("reason")))
+    if hold_back_short:
+        parts.append(upload_completeness_check(files, lines).where(F.col("status") == "short").select(
+            "upload_id", F.lit("short").alias("reason")))
+    if not parts:
+        return lines.sparkSession.createDataFrame([], "upload_id bigint, reason string")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.groupBy("upload_id").agg(F.min("reason").alias("reason"))

@@ -58,3 +58,19 @@ def test_current_status_merge_equals_one_pass(spark, data_root):
     got = rows_of_spark(refresh.current_status_columns(merged))
     want = rows_of_spark(refresh.current_status_columns(refresh.order_current_status(ev)))
     assert got == want, diff(got, want)
+
+
+def test_held_back_uploads_are_not_staged(spark, data_root):
+    from courierlog.plans import uploads
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    ctx = Context(spark, data_dir)
+    files, lines = ctx.table("upload_files"), ctx.table("upload_lines")
+    held = {r["upload_id"]: r["reason"] for r in uploads.held_back_uploads(files, lines).collect()}
+    dups = {r["upload_id"] for r in uploads.duplicate_upload_files(files, lines).collect()}
+    short = {r["upload_id"] for r in uploads.upload_completeness_check(files, lines).where("status = 'short'").collect()}
+    assert set(held) == dups | short
+    r = refresh.Refresher(spark, shared_work_dir(spark), ctx.table("status_events"), ctx.vocab)
+    good, _ = r.parse_uploads(lines, files, skip_duplicates=True, hold_back_short=True)
+    staged = {row["upload_id"] for row in good.select("upload_id").distinct().collect()}
+    assert not staged & set(held)
