@@ -106,19 +106,33 @@ def partner_stats_rollup(events: DataFrame) -> DataFrame:
 def partner_shift_sessions(events: DataFrame, gap_minutes: int = 60) -> DataFrame:
     """Working shifts per partner: a new shift starts after an idle gap longer than ``gap_minutes``.
 
-    Built on Spark's ``session_window``, which extends a session while the next row
-    falls at or before the last row's time plus the gap, so rows exactly
-    ``gap_minutes`` apart stay in one shift. Rows are first reduced to
-    distinct (partner, time, order) with a count, a map-side pre-aggregation that
-    shrinks busy partners before the exchange.
+    Shift bounds come from Spark's ``session_window``, which extends a session while
+    the next row falls at or before the last row's time plus the gap (so rows exactly
+    ``gap_minutes`` apart stay in one shift). Its input is first reduced to one row
+    per partner and second, so what is shuffled by partner is bounded by the
+    calendar, not by how many rows a busy partner logs.
+
+    Distinct orders per shift need each row's shift. Rows are matched to shifts by a
+    range join bucketed on (partner, calendar date) - each shift is listed once per
+    date it spans - and the distinct count is a two-level aggregation keyed by
+    (partner, shift, order), which spreads a busy partner over many tasks.
     """
     ev = events.where(F.col("ts").isNotNull() & is_named_partner("partner_id"))
-    pre = ev.groupBy("partner_id", "ts", "order_id").agg(F.count(F.lit(1)).alias("k"))
-    gap = f"{gap_minutes * 60} seconds"
-    g = pre.groupBy("partner_id", F.session_window("ts", gap).alias("s")).agg(
-        F.min("ts").alias("shift_start"), F.max("ts").alias("shift_end"), F.sum("k").alias("n_events"),
-        F.count_distinct("order_id").alias("n_orders"),
+    per_second = ev.groupBy("partner_id", "ts").agg(F.count(F.lit(1)).alias("k"))
+    shifts = per_second.groupBy("partner_id", F.session_window("ts", f"{gap_minutes * 60} seconds")).agg(
+        F.min("ts").alias("shift_start"), F.max("ts").alias("shift_end"), F.sum("k").alias("n_events"))
+    by_day = shifts.select(
+        F.col("partner_id").alias("s_partner"), "shift_start", "shift_end",
+        F.explode(F.sequence(F.to_date("shift_start"), F.to_date("shift_end"))).alias("s_day"))
+    rows = ev.where(F.col("order_id").isNotNull()).select("partner_id", "order_id", "ts").distinct()
+    matched = rows.join(
+        by_day,
+        (F.col("partner_id") == F.col("s_partner")) & (F.to_date("ts") == F.col("s_day"))
+        & (F.col("ts") >= F.col("shift_start")) & (F.col("ts") <= F.col("shift_end")),
     )
+    orders = matched.groupBy("partner_id", "shift_start").agg(F.count_distinct("order_id").alias("n_orders"))
+    out = shifts.join(orders, ["partner_id", "shift_start"], "left")
     from courierlog.functions.columns import elapsed_minutes
-    return g.select("partner_id", "shift_start", "shift_end", F.col("n_events").cast("bigint"),
-                    F.col("n_orders").cast("bigint"), elapsed_minutes("shift_start", "shift_end").alias("minutes"))
+    return out.select("partner_id", "shift_start", "shift_end", F.col("n_events").cast("bigint"),
+                      F.coalesce("n_orders", F.lit(0)).cast("bigint").alias("n_orders"),
+                      elapsed_minutes("shift_start", "shift_end").alias("minutes"))
