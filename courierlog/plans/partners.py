@@ -16,8 +16,9 @@ Two semantics are offered:
 
 Plan shape: the one-to-many join never materialises. The log is hash partitioned
 by ``order_id`` once (for the funnel windows); each event already carries its
-order's stage rows, so the join becomes a filter on a four-element array plus
-``explode_outer``. A first aggregation by order and group key runs on that same
+order's milestones, so the join reduces to per-stage match flags: the event's
+status count is weighted by its number of matches and each matched stage adds its
+minutes, all in generated code. A first aggregation by order and group key runs on that same
 partitioning with no exchange (it makes ``total_orders`` a plain count), and one
 exchange with map-side partial aggregation produces the summary. Rows without an
 ``order_id`` skip the funnel entirely, so they can never become a hot partition.
@@ -28,8 +29,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courierlog.functions.columns import is_assigned, ratio_half_up, unscaled_to_decimal
-from courierlog.operators.funnel import order_windows, stage_array
+from courierlog.functions.columns import elapsed_minutes_unscaled, is_assigned, ratio_half_up, unscaled_to_decimal
+from courierlog.operators.funnel import STAGES, order_windows, stage_array
 from courierlog.schema import PARTNER_STATS_COLUMNS, STAGE_MEAN_COLUMNS, STATUS_COUNT_COLUMNS
 
 SEMANTICS = ("script", "documented")
@@ -54,11 +55,19 @@ def _bucket_names(bucket: str) -> list[str]:
     return ["pin_code", "month", "year"] if bucket == "month" else ["pin_code", "order_date"]
 
 
-def _contribution_columns(stage: Column, minutes: Column) -> list[Column]:
-    cols = [_status_count_value(s).alias(f"c_{i}") for i, (s, _) in enumerate(STATUS_COUNT_COLUMNS)]
-    for i, (name, _) in enumerate(STAGE_MEAN_COLUMNS):
-        hit = stage == F.lit(name)
-        cols.append(F.when(hit, minutes).alias(f"m_{i}"))
+def _stage_cents(end: str, start: str) -> Column:
+    return elapsed_minutes_unscaled(F.col(f"{start}.ts"), F.col(f"{end}.ts"), 2)
+
+
+def _stage_exists(end: str) -> Column:
+    return F.col(end).isNotNull() & F.col(f"{end}.partner_id").isNotNull()
+
+
+def _measures(matched: list[Column], weight: Column) -> list[Column]:
+    """Per-row summary measures: weighted status indicators, matched stage minutes and counts."""
+    cols = [(_status_count_value(s) * weight).alias(f"c_{i}") for i, (s, _) in enumerate(STATUS_COUNT_COLUMNS)]
+    for i, ((_, end, start), hit) in enumerate(zip(STAGES, matched)):
+        cols.append(F.when(hit, _stage_cents(end, start)).alias(f"m_{i}"))
         cols.append(F.when(hit, F.lit(1)).otherwise(F.lit(0)).alias(f"n_{i}"))
     return cols
 
@@ -74,46 +83,53 @@ def _measure_names() -> list[str]:
     return names
 
 
-def event_contributions(events: DataFrame, semantics: str = "script", bucket: str = "month") -> DataFrame:
-    """Assigned events as summary contributions, one row per (event, matched stage).
+def event_contributions(events: DataFrame, semantics: str = "script", bucket: str = "month"):
+    """Assigned events as summary measures, keyed by group and order.
+
+    ``events`` carries ``canon`` and ``rank``. Returns two DataFrames with the group
+    keys, ``order_id`` and the measures ``c_*`` (status counts), ``m_*`` (stage
+    minutes in hundredths) and ``n_*`` (stage counts): rows of ordered events, and
+    rows without an ``order_id``.
 
-    ``events`` carries ``canon`` and ``rank``. Returns the group keys, ``order_id``
-    and the per-row measures ``c_*`` (status indicators), ``m_*`` (stage minutes)
-    and ``n_*`` (stage indicators). Rows with a NULL ``order_id`` are returned too.
+    In ``"script"`` semantics an event matches a stage row of its order when the
+    stage's partner is the event's and the event's PIN, month and year are the
+    anchor's; the original join then repeats the event once per match, which is
+    the same as weighting its status count by ``max(1, matches)`` and adding each
+    matched stage's minutes once. Expressed that way it is plain column arithmetic:
+    no join, no array, no extra rows.
     """
     if semantics not in SEMANTICS:
         raise ValueError(f"semantics must be one of {SEMANTICS}")
     windowed = order_windows(events).where(is_assigned("partner_id"))
+    anchor = F.col("anchor")
     if semantics == "script":
         if bucket != "month":
             raise ValueError("script semantics bucket by the event's own month only")
-        ev_month, ev_year = F.month("ts"), F.year("ts")
-        anchor = F.col("anchor")
-        same_bucket = (F.col("pin_code") == anchor.pin_code) & (ev_month == F.month(anchor.ts)) & (
-            ev_year == F.year(anchor.ts)
-        )
-        matches = F.filter(stage_array(), lambda s: (s.partner_id == F.col("partner_id")) & same_bucket)
-        keyed = windowed.withColumn("_matches", matches).select(
-            "order_id", "partner_id", *_bucket_columns(bucket, F.col("ts"), F.col("pin_code")),
-            "status", "canon", F.explode_outer("_matches").alias("s"),
-        )
-        stage, minutes = F.col("s.stage"), F.col("s.cents")
+        same_bucket = (F.col("pin_code") == anchor.pin_code) & (F.month("ts") == F.month(anchor.ts)) & (
+            F.year("ts") == F.year(anchor.ts))
+        matched = [F.coalesce(_stage_exists(end) & (F.col(f"{end}.partner_id") == F.col("partner_id")) & same_bucket,
+                              F.lit(False)) for _, end, _ in STAGES]
+        n_matched = sum(F.when(m, F.lit(1)).otherwise(F.lit(0)) for m in matched)
+        weight = F.greatest(n_matched, F.lit(1))
+        keyed = windowed.select("order_id", "partner_id", *_bucket_columns(bucket, F.col("ts"), F.col("pin_code")),
+                                *_measures(matched, weight))
     else:
-        has_anchor = F.col("anchor").isNotNull()
-        bts = F.when(has_anchor, F.col("anchor.ts")).otherwise(F.col("first_timed.ts"))
-        bpin = F.when(has_anchor, F.col("anchor.pin_code")).otherwise(F.col("first_timed.pin_code"))
-        stages = stage_array()
-        mine = F.filter(stages, lambda s: s.step == F.col("step"))
-        keyed = windowed.withColumn("_bts", bts).withColumn("_bpin", bpin).withColumn(
-            "s", F.when(has_anchor & (F.size(mine) > 0), mine[0])
-        ).select("order_id", "partner_id", *_bucket_columns(bucket, F.col("_bts"), F.col("_bpin")), "status", "canon", "s")
-        stage, minutes = F.col("s.stage"), F.col("s.cents")
+        has_anchor = anchor.isNotNull()
+        bts = F.when(has_anchor, anchor.ts).otherwise(F.col("first_timed.ts"))
+        bpin = F.when(has_anchor, anchor.pin_code).otherwise(F.col("first_timed.pin_code"))
+        matched = [F.coalesce(_stage_exists(end) & (F.col(f"{end}.step") == F.col("step")), F.lit(False))
+                   for _, end, _ in STAGES]
+        keyed = windowed.select("order_id", "partner_id", *_bucket_columns(bucket, bts, bpin),
+                                *_measures(matched, F.lit(1)))
     keys = ["partner_id", *_bucket_names(bucket)]
-    ordered = keyed.select("order_id", *keys, *_contribution_columns(stage, minutes))
+    ordered = keyed.select("order_id", *keys, *_measure_names())
     # Rows without an order id have no order to join or bucket by: their own time and PIN.
+    no_stage = []
+    for i in range(len(STAGES)):
+        no_stage += [F.lit(None).cast("long").alias(f"m_{i}"), F.lit(0).alias(f"n_{i}")]
     loose = events.where(F.col("order_id").isNull() & is_assigned("partner_id")).select(
         "order_id", "partner_id", *_bucket_columns(bucket, F.col("ts"), F.col("pin_code")),
-        *_contribution_columns(F.lit(None).cast("string"), F.lit(None).cast("long")),
+        *[_status_count_value(st).alias(f"c_{i}") for i, (st, _) in enumerate(STATUS_COUNT_COLUMNS)], *no_stage,
     ).select("order_id", *keys, *_measure_names())
     return ordered, loose
 
