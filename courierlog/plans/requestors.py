@@ -2,9 +2,9 @@
 
 ``order_facts`` collapses the log to one row per requestor and order with a single
 aggregation. The monthly summary aggregates those facts per requestor, month and
-year; the usual PIN and usual partner are computed as aggregations too (see
-``courierlog.operators.modes``), so every step is a partial-then-final hash
-aggregate and the corporate customer that places a tenth of all orders never
+year; the usual PIN and usual partner are computed as aggregations too (grouping
+sets plus ``min(struct(-count, value))``), so every step is a partial-then-final
+hash aggregate and the corporate customer that places a tenth of all orders never
 lands whole in one task. Means and rates are rounded exactly (half away from zero)
 from integral sums.
 """
@@ -89,8 +89,16 @@ def documented_order_facts(events: DataFrame) -> DataFrame:
 
 
 def requestor_statistics_all(facts: DataFrame) -> DataFrame:
-    """The monthly summary for every requestor, month, year group, NULL keys included."""
-    per_pin = facts.groupBy(*KEYS, "pin_code").agg(
+    """The monthly summary for every requestor, month, year group, NULL keys included.
+
+    One ``GROUPING SETS`` aggregation counts the facts per (group, PIN) and per
+    (group, delivering partner) in a single shuffle; a second aggregation per group
+    sums the totals from the PIN set and picks both modes as ``min(struct(-count,
+    ...))``. The facts are scanned once and no join is needed.
+    """
+    sets = [[*KEYS, "pin_code"], [*KEYS, "delivering_partner_id"]]
+    g = facts.groupingSets(sets, *KEYS, "pin_code", "delivering_partner_id").agg(
+        F.grouping("delivering_partner_id").alias("partner_rolled"),
         F.count(F.lit(1)).alias("n_facts"),
         F.count("order_id").alias("placed"),
         F.sum("is_delivered").alias("delivered"),
@@ -99,21 +107,18 @@ def requestor_statistics_all(facts: DataFrame) -> DataFrame:
         F.sum("minutes_to_deliver").alias("minutes_sum"),
         F.count("minutes_to_deliver").alias("minutes_n"),
     )
-    stats = per_pin.groupBy(*KEYS).agg(
-        F.sum("placed").alias("placed"),
-        F.sum("delivered").alias("delivered"),
-        F.sum("cancelled").alias("cancelled"),
-        F.sum("failed").alias("failed"),
-        F.sum("minutes_sum").alias("minutes_sum"),
-        F.sum("minutes_n").alias("minutes_n"),
-        F.min(F.struct((-F.col("n_facts")).alias("neg"), F.col("pin_code").isNull().alias("is_null"),
-                       F.col("pin_code").alias("v"))).alias("pin_mode"),
-    )
-    partner = group_mode(facts, KEYS, "delivering_partner_id", "most_frequent_partner_id", skip_nulls=True)
-    joined = stats.join(partner, [stats[k].eqNullSafe(partner[k]) for k in KEYS], "left").select(
-        *[stats[k] for k in KEYS],
-        stats["placed"], stats["delivered"], stats["cancelled"], stats["failed"], stats["minutes_sum"],
-        stats["minutes_n"], stats["pin_mode"], partner["most_frequent_partner_id"],
+    by_pin = F.col("partner_rolled") == 1  # one row per (group, PIN)
+    by_partner = (F.col("partner_rolled") == 0) & F.col("delivering_partner_id").isNotNull()
+
+    def pin_total(c: str):
+        return F.sum(F.when(by_pin, F.col(c))).alias(c)
+
+    joined = g.groupBy(*KEYS).agg(
+        *[pin_total(c) for c in ["placed", "delivered", "cancelled", "failed", "minutes_sum", "minutes_n"]],
+        F.min(F.when(by_pin, F.struct((-F.col("n_facts")).alias("neg"), F.col("pin_code").isNull().alias("is_null"),
+                                      F.col("pin_code").alias("v")))).alias("pin_mode"),
+        F.min(F.when(by_partner, F.struct((-F.col("n_facts")).alias("neg"),
+                                          F.col("delivering_partner_id").alias("v")))).alias("partner_mode"),
     )
     placed = F.col("placed")
     return joined.select(
@@ -126,7 +131,7 @@ def requestor_statistics_all(facts: DataFrame) -> DataFrame:
         ratio_half_up(F.col("failed") * 100, placed, 2, 5).alias("failure_rate"),
         ratio_half_up(F.col("minutes_sum"), F.col("minutes_n"), 2, 10, num_scale=4).alias("avg_time_to_deliver"),
         F.col("pin_mode.v").alias("most_used_pin"),
-        "most_frequent_partner_id",
+        F.col("partner_mode.v").alias("most_frequent_partner_id"),
     )
 
 
