@@ -48,9 +48,22 @@ def event_order() -> list[Column]:
 MILESTONES = ["anchor", "accepted", "picked", "doorstep", "delivered"]
 
 
+def _event_key() -> Column:
+    """The event order of a timed row as one comparable struct (NULL fields sort first)."""
+    return F.struct("ts", "rank", "partner_id", "pin_code", "requestor_id", "status")
+
+
+def after_anchor() -> Column:
+    """True for rows that come after their order's anchor in event order."""
+    return _event_key() > F.col("anchor.key")
+
+
 def _first_after(status: str, gate: str | None, payload: list[str]) -> Column:
     cond = (F.col("canon") == F.lit(status)) & F.col("ts").isNotNull()
-    if gate is not None:
+    if gate == "anchor":
+        # The anchor is keyed by event order (it shares the numbering pass), so compare keys.
+        cond = cond & after_anchor()
+    elif gate is not None:
         cond = cond & (F.col("step") > F.col(f"{gate}.step"))
     return F.min(F.when(cond, F.struct("step", *payload))).over(whole_order())
 
@@ -61,19 +74,27 @@ def order_windows(events: DataFrame) -> DataFrame:
     ``events`` must have ``canon`` and ``rank`` (see ``with_canonical_status``).
     Adds ``step`` (1, 2, ... in event order; rows without a time come last) and the
     struct columns ``anchor``, ``first_timed``, ``accepted``, ``picked``,
-    ``doorstep`` and ``delivered``; each struct has ``step``, ``ts`` and
-    ``partner_id`` (the anchor and first timed row also ``pin_code`` and
-    ``requestor_id``), or is NULL when the milestone does not exist.
+    ``doorstep`` and ``delivered``, or NULL when the milestone does not exist.
+    ``anchor`` and ``first_timed`` hold ``key`` (the row's event-order struct) and
+    its ``ts``, ``pin_code``, ``requestor_id`` and ``partner_id``; the others hold
+    ``step``, ``ts`` and ``partner_id``.
     """
     ordered = Window.partitionBy("order_id").orderBy(*event_order())
-    df = events.where(F.col("order_id").isNotNull()).withColumn("step", F.row_number().over(ordered))
-    # Milestones with the same gate share one window pass.
-    df = df.select(
+    # Same partitioning and order as the numbering, over the whole order: one window pass for all three.
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    timed = F.col("ts").isNotNull()
+
+    def keyed(cond: Column) -> Column:
+        payload = F.struct(_event_key().alias("key"), "ts", "pin_code", "requestor_id", "partner_id")
+        return F.min(F.when(cond, payload)).over(whole)
+
+    df = events.where(F.col("order_id").isNotNull()).select(
         "*",
-        _first_after(PENDING, None, ["ts", "pin_code", "requestor_id", "partner_id"]).alias("anchor"),
-        F.min(F.when(F.col("ts").isNotNull(), F.struct("step", "ts", "pin_code", "requestor_id", "partner_id")))
-        .over(whole_order()).alias("first_timed"),
+        F.row_number().over(ordered).alias("step"),
+        keyed((F.col("canon") == F.lit(PENDING)) & timed).alias("anchor"),
+        keyed(timed).alias("first_timed"),
     )
+    # Milestones with the same gate share one window pass.
     df = df.select(
         "*",
         _first_after(ACCEPTED, "anchor", ["ts", "partner_id"]).alias("accepted"),

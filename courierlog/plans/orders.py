@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courierlog.functions.columns import elapsed_minutes, is_named_partner, ratio_half_up
-from courierlog.operators.funnel import anchors, milestones, order_level, order_windows, whole_order
+from courierlog.operators.funnel import after_anchor, anchors, milestones, order_level, order_windows, whole_order
 from courierlog.operators.vocabulary import Vocabulary
 from courierlog.schema import CANCELLED, DELIVERED, DROPPED, FAILED, PENDING, RETURNED
 
@@ -29,7 +29,7 @@ def _timed(windowed: DataFrame) -> DataFrame:
 
 
 def _first_after_anchor(status: str) -> Column:
-    cond = (F.col("canon") == F.lit(status)) & F.col("ts").isNotNull() & (F.col("step") > F.col("anchor.step"))
+    cond = (F.col("canon") == F.lit(status)) & F.col("ts").isNotNull() & after_anchor()
     return F.min(F.when(cond, F.struct("step", "ts", "partner_id")))
 
 
@@ -50,7 +50,7 @@ def cancellation_wait_times(events: DataFrame) -> DataFrame:
 
 def failed_delivery_outcomes(events: DataFrame) -> DataFrame:
     w = order_windows(events).where(F.col("anchor").isNotNull())
-    fail_cond = (F.col("canon") == F.lit(FAILED)) & F.col("ts").isNotNull() & (F.col("step") > F.col("anchor.step"))
+    fail_cond = (F.col("canon") == F.lit(FAILED)) & F.col("ts").isNotNull() & after_anchor()
     w = w.withColumn("failure", F.min(F.when(fail_cond, F.struct("step", "ts", "partner_id"))).over(whole_order()))
     ret_cond = (F.col("canon") == F.lit(RETURNED)) & F.col("ts").isNotNull() & (F.col("step") > F.col("failure.step"))
     g = w.where(F.col("failure").isNotNull()).groupBy("order_id").agg(
