@@ -11,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courierlog.context import Context
+from courierlog.context import Context, shared_work_dir
 from courierlog.operators import funnel
 from courierlog.operators.vocabulary import status_normalization as _status_normalization
-from courierlog.plans import partners, requestors
+from courierlog.plans import (approx, customers, graph, models, orders, partner_reports, partners, quality, refresh,
+                              requestors, uploads)
+from courierlog.sources import csv_lines, staging
+from courierlog.streaming import jobs as streaming
 
 
 # ---- the funnel ---------------------------------------------------------------------------
@@ -100,8 +103,6 @@ def status_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- order reports ------------------------------------------------------------------------
 
-from courierlog.plans import approx, customers, orders, partner_reports, quality, uploads  # noqa: E402
-from courierlog.sources import csv_lines, staging  # noqa: E402
 
 
 def cancellation_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -298,8 +299,6 @@ def late_upload_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- staging and refresh ------------------------------------------------------------------
 
-from courierlog.context import shared_work_dir  # noqa: E402
-from courierlog.plans import refresh  # noqa: E402
 
 
 def _refresher(spark: SparkSession, data_dir: str) -> tuple[Context, refresh.Refresher]:
@@ -358,7 +357,6 @@ def order_current_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- streaming ----------------------------------------------------------------------------
 
-from courierlog.streaming import jobs as streaming  # noqa: E402
 
 
 def streaming_status_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -395,7 +393,6 @@ def streaming_requestor_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- shifts, crews, models ----------------------------------------------------------------
 
-from courierlog.plans import graph, models  # noqa: E402
 
 
 def partner_shift_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

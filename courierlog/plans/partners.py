@@ -3,7 +3,7 @@
 Two semantics are offered:
 
 ``"script"``
-    The summary as the original procedure computes it. Each assigned event is
+    The summary as its established SQL definition computes it. Each assigned event is
     left-joined to the stage rows of its order with the same partner, PIN and the
     event's own month and year, so an event that matches ``m`` stage rows counts
     ``max(1, m)`` times in its status column and weighs every stage mean by its
@@ -93,7 +93,7 @@ def event_contributions(events: DataFrame, semantics: str = "script", bucket: st
 
     In ``"script"`` semantics an event matches a stage row of its order when the
     stage's partner is the event's and the event's PIN, month and year are the
-    anchor's; the original join then repeats the event once per match, which is
+    anchor's; that definition's join repeats the event once per match, which is
     the same as weighting its status count by ``max(1, matches)`` and adding each
     matched stage's minutes once. Expressed that way it is plain column arithmetic:
     no join, no array, no extra rows.
