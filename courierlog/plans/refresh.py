@@ -33,6 +33,8 @@ def _event_months(df: DataFrame) -> DataFrame:
 
 
 def _bounded_broadcast(months: DataFrame) -> DataFrame:
+    # Materialise the small month set once (reliable checkpoint), then check its size before broadcasting it.
+    months = months.checkpoint()
     n = months.count()
     if n > MAX_REFRESH_MONTHS:
         raise ValueError(f"refresh touches {n} months, more than {MAX_REFRESH_MONTHS}")
