@@ -62,3 +62,27 @@ def test_window_counts_survive_restart(spark, data_root):
     want = ev.groupBy(F.window("ts", "15 minutes").start.alias("s"), "pin_code",
                       F.coalesce("canon", "status").alias("st")).count()
     assert rows_of_spark(got.select("window_start", "pin_code", "status", "n_events")) == rows_of_spark(want)
+
+
+def test_order_status_upsert_survives_restart(spark, data_root):
+    from courierlog.plans import refresh
+    from courierlog.schema import UPLOAD_LINES
+    from courierlog.sources import csv_lines
+
+    ctx = Context(spark, os.path.join(data_root, "sf0.001"))
+    lines = ctx.table("upload_lines")
+    work = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    parts, src = os.path.join(work, "parts"), os.path.join(work, "src")
+    ids = sorted(r[0] for r in lines.select("upload_id").distinct().collect())
+    for i, u in enumerate(ids):
+        lines.where(F.col("upload_id") == u).coalesce(1).write.parquet(os.path.join(parts, f"part{i}"))
+    root, ck = os.path.join(work, "table"), os.path.join(work, "ck")
+    _stage(src, parts, 1)
+    streaming.run_order_status_upsert(spark, ctx.table("status_events"), src, None, ctx.vocab, root, ck)
+    _stage(src, parts, len(ids))
+    got = rows_of_spark(streaming.run_order_status_upsert(spark, ctx.table("status_events"), src, None, ctx.vocab,
+                                                          root, ck))
+    good = csv_lines.csv_event_ingest(spark.read.schema(UPLOAD_LINES).parquet(src), ctx.vocab).select(*EVENT_COLUMNS)
+    rows = ctx.canonical(ctx.table("status_events").select(*EVENT_COLUMNS).unionByName(good))
+    want = rows_of_spark(refresh.current_status_columns(refresh.order_current_status(rows)))
+    assert got == want, diff(got, want)
