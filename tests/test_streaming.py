@@ -86,3 +86,23 @@ def test_order_status_upsert_survives_restart(spark, data_root):
     rows = ctx.canonical(ctx.table("status_events").select(*EVENT_COLUMNS).unionByName(good))
     want = rows_of_spark(refresh.current_status_columns(refresh.order_current_status(rows)))
     assert got == want, diff(got, want)
+
+
+def test_upload_ingest_stream_emits_each_line_once(spark, data_root):
+    from courierlog.sources import csv_lines
+
+    ctx = Context(spark, os.path.join(data_root, "sf0.001"))
+    lines = ctx.table("upload_lines")
+    work = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    parts, src = os.path.join(work, "parts"), os.path.join(work, "src")
+    ids = sorted(r[0] for r in lines.select("upload_id").distinct().collect())
+    for i, u in enumerate(ids):
+        lines.where(F.col("upload_id") == u).coalesce(1).write.parquet(os.path.join(parts, f"part{i}"))
+    out, ck = os.path.join(work, "out"), os.path.join(work, "ck")
+    _stage(src, parts, 2)
+    streaming.run_upload_ingest(spark, src, None, ctx.vocab, out, ck)
+    _stage(src, parts, len(ids))
+    good, bad = streaming.run_upload_ingest(spark, src, None, ctx.vocab, out, ck)
+    parsed = csv_lines.parse_lines(lines, ctx.vocab)
+    assert rows_of_spark(good) == rows_of_spark(csv_lines.good_rows(parsed))
+    assert rows_of_spark(bad) == rows_of_spark(csv_lines.quarantined(parsed))
