@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courierlog.operators.vocabulary import Vocabulary, with_canonical_status
 from courierlog.sources import tables
@@ -39,10 +41,36 @@ def shared_work_dir(spark: SparkSession) -> str:
     """A fresh folder under the cluster's shared checkpoint folder.
 
     Jobs that write tables (staging, summaries, streaming checkpoints) put them
-    here. The folder is read from ``spark.checkpoint.dir``; the library never
-    picks a machine-local folder by itself.
+    here. The folder is read from ``spark.checkpoint.dir``. Where that is unset, a
+    single-process session (``local[...]``) gets a temporary folder, which its one
+    machine can always reach; a cluster session is refused.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder for jobs that write tables")
+        master = spark.sparkContext.master
+        if not (master == "local" or master.startswith("local[")):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder for jobs that write tables")
+        base = tempfile.mkdtemp(prefix="courierlog-")
+        spark.conf.set("spark.checkpoint.dir", base)
+        spark.sparkContext.setCheckpointDir(base)
     return f"{base.rstrip('/')}/courierlog-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared folder and read it back.
+
+    Cuts the lineage like a checkpoint, survives the loss of executors, and keeps
+    Parquet's compression and column pruning for the plans that read it.
+    """
+    path = shared_work_dir(df.sparkSession)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small_side(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``most_rows`` rows, else as it is.
+
+    For narrow tables of keys that pick rows of a wide one: while they are small, the wide
+    rows need no shuffle.
+    """
+    return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
