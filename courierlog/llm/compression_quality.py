@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from courierlog.llm.batches import map_batches
 from courierlog.llm.wordscan import text_bytes
 
 DICTIONARY_ROWS = 1500
@@ -123,7 +124,7 @@ def score_quality(docs: DataFrame, model: CompressionModel) -> DataFrame:
             values = model.score(model.measures(*text_bytes(batch.column("text"))))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values)], names=[*batch.schema.names, "score"])
 
-    return rows.mapInArrow(score, StructType([*rows.schema.fields, StructField("score", DoubleType())]))
+    return map_batches(rows, score, StructType([*rows.schema.fields, StructField("score", DoubleType())]))
 
 
 def held_out(doc_id):

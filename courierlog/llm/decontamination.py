@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courierlog.context import stored
+from courierlog.llm.batches import map_batches
 from courierlog.llm.wordscan import expand, scan_words, shingles
 
 #: Passages are two chunks long and start at every chunk, so that any run of a chunk's length lies whole in one.
@@ -174,7 +175,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
                     *[pa.array(f, pa.float64()) for f in figures]],
                     names=["doc_id", "item_id", "score", "question_overlap", "answer_overlap"])
 
-        leaks = rows.mapInArrow(search, "doc_id long, item_id long, score double, question_overlap double, answer_overlap double")
+        leaks = map_batches(rows, search, "doc_id long, item_id long, score double, question_overlap double, answer_overlap double")
         leaks = stored(leaks) if indexes > 1 else leaks
         found = leaks if found is None else found.unionByName(leaks)
     return found

@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courierlog.context import small_side, stored
+from courierlog.llm.batches import map_batches
 from courierlog.llm.wordscan import mix, scan_words, shingles
 from courierlog.operators.components import connected_components
 
@@ -218,8 +219,8 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     text = F.coalesce(F.col(f"`{text_column}`"), F.lit(""))
     doc_id = F.col(f"`{id_column}`").cast("bigint")
     rows = docs.select(doc_id.alias("doc_id"), F.coalesce(doc_id, F.xxhash64(text)).alias("fetch"), text.alias("text"))
-    profiles = stored(rows.mapInArrow(
-        _profile, "doc_id long, fetch long, key binary, n_shingles long, n_bytes long, bands array<long>, sketch binary"))
+    profiles = stored(map_batches(
+        rows, _profile, "doc_id long, fetch long, key binary, n_shingles long, n_bytes long, bands array<long>, sketch binary"))
     nodes = stored(profiles.where("n_shingles > 0").groupBy("key").agg(
         F.min("doc_id").alias("lowest"), F.min("fetch").alias("fetch"),
         *[F.first(c).alias(c) for c in ("n_bytes", "bands", "sketch")]).withColumn("node", F.monotonically_increasing_id()))
@@ -264,7 +265,7 @@ def _similar(pairs: DataFrame, least: float) -> DataFrame:
                         for c in ("sketch", "other_sketch"))
                 yield batch.filter(pa.array(estimated_similarity(np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)) >= least))
 
-    return pairs.mapInArrow(keep, pairs.schema)
+    return map_batches(pairs, keep, pairs.schema)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courierlog.context import stored
+from courierlog.llm.batches import map_batches
 from courierlog.llm.wordscan import scan_words
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -146,7 +147,7 @@ def _texts_with(docs: DataFrame, terms: DataFrame) -> DataFrame:
                 term, texts = np.unique(term[fresh], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(term.view(np.int64)), pa.array(texts)], names=["term", "texts"])
 
-    return docs.select("text").mapInArrow(count, "term long, texts long").groupBy("term").agg(F.sum("texts").alias("texts"))
+    return map_batches(docs.select("text"), count, "term long, texts long").groupBy("term").agg(F.sum("texts").alias("texts"))
 
 
 def find_personal_data(docs: DataFrame, max_disclosure: float = MAX_DISCLOSURE) -> DataFrame:
@@ -157,8 +158,8 @@ def find_personal_data(docs: DataFrame, max_disclosure: float = MAX_DISCLOSURE)
     """
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     span = "array<struct<kind:int,start:bigint,end:bigint>>"
-    found = stored(rows.withColumn("text_key", F.xxhash64("text")).mapInArrow(
-        _scan, f"doc_id long, text_key long, base {span}, near array<struct<entity:string,term:bigint,start:bigint,end:bigint>>"
+    found = stored(map_batches(
+        rows.withColumn("text_key", F.xxhash64("text")), _scan, f"doc_id long, text_key long, base {span}, near array<struct<entity:string,term:bigint,start:bigint,end:bigint>>"
     ).withColumn("row", F.monotonically_increasing_id()))
     near = found.select("row", "text_key", F.explode("near").alias("n")).select("row", "text_key", "n.*")
     together = near.select("entity", "term", "text_key").distinct().groupBy("entity", "term").agg(F.count("*").alias("both"))

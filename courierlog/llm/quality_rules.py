@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courierlog.context import stored
+from courierlog.llm.batches import map_batches
 from courierlog.llm.wordscan import Words, expand, scan_words, shingles
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -131,7 +132,7 @@ def apply_quality_rules(docs: DataFrame, vocabulary: str | None = None) -> DataF
     """
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"),
                        F.when(F.col("lang").rlike("^[a-z]{2,3}$"), F.col("lang")).otherwise("other").alias("lang"))
-    measured = stored(rows.mapInArrow(_measure(vocabulary), (
+    measured = stored(map_batches(rows, _measure(vocabulary), (
         "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
         "n_tokens long, chars_per_token double, byte_share double, token_entropy double")))
     measured = measured.withColumns({

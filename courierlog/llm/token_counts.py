@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courierlog.context import stored
+from courierlog.llm.batches import map_batches
 
 BLOCK_BYTES = 1 << 20
 #: Blocks are scanned in runs of this many, and then the runs, so that no task gets all blocks of a large file.
@@ -57,8 +58,8 @@ def count_document_tokens(blocks: DataFrame, separator: int, width: int = 2) ->
             yield pa.RecordBatch.from_arrays([batch.column("file"), batch.column("block"), pa.array([len(t) for t in tokens], pa.int64()),
                                               pa.array(found, pa.list_(pa.int64()))], names=["file", "block", "n", "at"])
 
-    found = blocks.select("file", F.col("block").cast("bigint").alias("block"), "data").mapInArrow(
-        search, "file string, block long, n long, at array<long>")
+    found = map_batches(
+        blocks.select("file", F.col("block").cast("bigint").alias("block"), "data"), search, "file string, block long, n long, at array<long>")
     found = stored(found.withColumn("run", F.floor(F.col("block") / RUN)))
     summary = found.select("file", "run", "block", "n", F.size("at").cast("bigint").alias("separators"), F.try_element_at("at", F.lit(-1)).alias("last"))
     summary = _ahead(summary, F.col("n"), F.sum, "offset")
