@@ -168,7 +168,8 @@ def find_personal_data(docs: DataFrame, max_disclosure: float = MAX_DISCLOSURE)
         return found.select("doc_id", "base", F.array().cast(span).alias("revealing"))
     holders = near.select("entity", "text_key").distinct().groupBy("entity").agg(F.count("*").alias("holders"))
     total = float(found.count())
-    known = together.join(_texts_with(rows, together.select("term").distinct()), "term").join(holders, "entity")
+    texts = stored(_texts_with(rows, together.select("term").distinct()))
+    known = together.join(texts, "term").join(holders, "entity")
     # Copies of a text count once near an entity and each time elsewhere, which can only lower the estimate.
     information = F.log(total / F.col("holders"))
     shared = F.log(total * F.col("both") / (F.col("holders") * F.greatest("texts", "both")))
