@@ -28,6 +28,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output", nargs="?", help="where to write the result (Parquet, replaced)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--partition-by", default="", help="comma-separated output partition columns")
+    parser.add_argument("--work-dir", help="folder in which a refresh or streaming job keeps its tables between runs")
     args = parser.parse_args(argv)
     if args.list:
         print("\n".join(job_names()))
@@ -39,7 +40,8 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"courierlog-{args.job}").getOrCreate()
-    writer = getattr(jobs, args.job)(spark, args.data_dir).write.mode("overwrite")
+    kept = {"work_dir": args.work_dir} if args.work_dir else {}
+    writer = getattr(jobs, args.job)(spark, args.data_dir, **kept).write.mode("overwrite")
     cols = [c for c in args.partition_by.split(",") if c]
     if cols:
         writer = writer.partitionBy(*cols)

@@ -4,6 +4,10 @@
 (``status_events``, ``upload_files``, ``upload_lines``, ``status_codes``,
 ``pin_areas``). The functions are thin: they load inputs and call the operators
 and plans, which take DataFrames and can be reused on any source.
+
+Jobs that keep tables or stream positions take a ``work_dir``. Given the same folder
+again, they go on where they stopped; without one, each call starts afresh in a folder
+of its own.
 """
 
 from __future__ import annotations
@@ -301,22 +305,22 @@ def late_upload_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-def _refresher(spark: SparkSession, data_dir: str) -> tuple[Context, refresh.Refresher]:
+def _refresher(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> tuple[Context, refresh.Refresher]:
     ctx = Context(spark, data_dir)
-    return ctx, refresh.Refresher(spark, shared_work_dir(spark), ctx.table("status_events"), ctx.vocab)
+    return ctx, refresh.Refresher(spark, (work_dir or shared_work_dir(spark)), ctx.table("status_events"), ctx.vocab)
 
 
-def staging_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_append(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The staging log after appending every upload's good rows once."""
-    ctx, r = _refresher(spark, data_dir)
+    ctx, r = _refresher(spark, data_dir, work_dir)
     good, _ = r.parse_uploads(ctx.table("upload_lines"))
     r.append(good)
     return r.staging_log()
 
 
-def refresh_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_row_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Ingest, append, rebuild both summaries in full and report each table's rows."""
-    ctx, r = _refresher(spark, data_dir)
+    ctx, r = _refresher(spark, data_dir, work_dir)
     good, bad = r.parse_uploads(ctx.table("upload_lines"))
     r.append(good)
     log = r.staging_log()
@@ -326,31 +330,31 @@ def refresh_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             .unionByName(staging.row_count(q, "requestor_statistics")).unionByName(staging.row_count(bad, "quarantine")))
 
 
-def incremental_partner_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_partner_refresh(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Build partner statistics over the loaded log, then merge the uploads month by month."""
-    ctx, r = _refresher(spark, data_dir)
+    ctx, r = _refresher(spark, data_dir, work_dir)
     r.full_partner(ctx.table("status_events"))
     good, _ = r.parse_uploads(ctx.table("upload_lines"))
     r.append(good)
     return r.incremental_partner(r.staged_rows())
 
 
-def incremental_requestor_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_requestor_refresh(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Build requestor statistics over the loaded log, then merge the uploads month by month."""
-    ctx, r = _refresher(spark, data_dir)
+    ctx, r = _refresher(spark, data_dir, work_dir)
     r.full_requestor(ctx.table("status_events"))
     good, _ = r.parse_uploads(ctx.table("upload_lines"))
     r.append(good)
     return r.incremental_requestor(r.staged_rows())
 
 
-def order_current_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_current_status(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Latest status per order over the loaded log and the uploads, kept as a table keyed by order."""
     ctx = Context(spark, data_dir)
     good = csv_lines.csv_event_ingest(ctx.table("upload_lines"), ctx.vocab).select(*staging.EVENT_COLUMNS)
     rows = ctx.canonical(ctx.table("status_events").select(*staging.EVENT_COLUMNS).unionByName(good))
     state = refresh.order_current_status(rows)
-    path = shared_work_dir(spark) + "/order_current_status"
+    path = (work_dir or shared_work_dir(spark)) + "/order_current_status"
     staging.overwrite_table(state, path)
     return refresh.current_status_columns(spark.read.parquet(path))
 
@@ -359,34 +363,34 @@ def order_current_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-def streaming_status_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_status_window_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Window counts of the status log read as a stream of its Parquet files."""
-    ctx, root = Context(spark, data_dir), shared_work_dir(spark)
+    ctx, root = Context(spark, data_dir), (work_dir or shared_work_dir(spark))
     return streaming.run_status_window_counts(spark, data_dir, "status_events.parquet", ctx.vocab,
                                               f"{root}/window_counts", f"{root}/checkpoint")
 
 
-def streaming_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    ctx, root = Context(spark, data_dir), shared_work_dir(spark)
+def streaming_upload_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    ctx, root = Context(spark, data_dir), (work_dir or shared_work_dir(spark))
     good, _ = streaming.run_upload_ingest(spark, data_dir, "upload_lines.parquet", ctx.vocab,
                                           f"{root}/ingest", f"{root}/checkpoint")
     return good
 
 
-def streaming_order_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    ctx, root = Context(spark, data_dir), shared_work_dir(spark)
+def streaming_order_status_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    ctx, root = Context(spark, data_dir), (work_dir or shared_work_dir(spark))
     return streaming.run_order_status_upsert(spark, ctx.table("status_events"), data_dir, "upload_lines.parquet",
                                              ctx.vocab, f"{root}/current_status", f"{root}/checkpoint")
 
 
-def streaming_partner_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    ctx, root = Context(spark, data_dir), shared_work_dir(spark)
+def streaming_partner_stats(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    ctx, root = Context(spark, data_dir), (work_dir or shared_work_dir(spark))
     return streaming.run_summary_stream(spark, data_dir, "status_events.parquet", ctx.vocab, root,
                                         f"{root}/checkpoint", "partner")
 
 
-def streaming_requestor_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    ctx, root = Context(spark, data_dir), shared_work_dir(spark)
+def streaming_requestor_stats(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    ctx, root = Context(spark, data_dir), (work_dir or shared_work_dir(spark))
     return streaming.run_summary_stream(spark, data_dir, "status_events.parquet", ctx.vocab, root,
                                         f"{root}/checkpoint", "requestor")
 

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courierlog.functions.columns import elapsed_minutes, is_named_partner, ratio_half_up
+from courierlog.functions.columns import elapsed_minutes, elapsed_seconds, is_named_partner, ratio_half_up
 from courierlog.operators.funnel import after_anchor, anchors, milestones, order_level, order_windows, whole_order
 from courierlog.operators.vocabulary import Vocabulary
 from courierlog.schema import CANCELLED, DELIVERED, DROPPED, FAILED, PENDING, RETURNED
@@ -199,19 +199,19 @@ def city_monthly_summary(events: DataFrame, areas: DataFrame) -> DataFrame:
     ).select(
         F.col("anchor.pin_code").alias("pin_code"), F.month("anchor.ts").alias("month"),
         F.year("anchor.ts").alias("year"), F.col("delivered").isNotNull().alias("is_delivered"), "cancelled",
-        F.when(F.col("delivered").isNotNull(), elapsed_minutes("anchor.ts", "delivered.ts")).alias("mins"),
+        F.when(F.col("delivered").isNotNull(), elapsed_seconds("anchor.ts", "delivered.ts")).alias("secs"),
     )
     cities = areas.select("pin_code", "city").where(F.col("pin_code").isNotNull()).dropDuplicates(["pin_code"])
     j = per_order.join(cities, "pin_code", "left")
     g = j.groupBy("city", "month", "year").agg(
         F.count(F.lit(1)).alias("n_orders"), F.sum(F.col("is_delivered").cast("int")).alias("n_delivered"),
-        F.sum("cancelled").alias("n_cancelled"), F.sum("mins").alias("mins_sum"), F.count("mins").alias("mins_n"),
+        F.sum("cancelled").alias("n_cancelled"), F.sum("secs").alias("secs_sum"), F.count("secs").alias("secs_n"),
     )
     return g.select(
         "city", "month", "year", F.col("n_orders").cast("bigint"), F.col("n_delivered").cast("bigint"),
         F.col("n_cancelled").cast("bigint"),
         ratio_half_up(F.col("n_cancelled") * 100, F.col("n_orders"), 2, 5).alias("cancel_rate"),
-        ratio_half_up(F.col("mins_sum"), F.col("mins_n"), 2, 10, num_scale=2).alias("mean_deliver_minutes"),
+        ratio_half_up(F.col("secs_sum"), F.col("secs_n") * 60, 2, 10).alias("mean_deliver_minutes"),
     )
 
 

@@ -17,14 +17,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courierlog.context import stored
 from courierlog.operators.vocabulary import Vocabulary, with_canonical_status
 from courierlog.plans import partners, requestors, uploads
 from courierlog.schema import EVENT_COLUMNS, PARTNER_STATS_COLUMNS, REQUESTOR_STATS_COLUMNS
 from courierlog.sources import csv_lines, staging
 
-# The months a refresh touches are calendar months; a set bigger than this is not a refresh.
-MAX_REFRESH_MONTHS = 100_000
-
 MONTH_KEYS = ["year", "month"]
 
 
@@ -32,13 +30,15 @@ def _event_months(df: DataFrame) -> DataFrame:
     return df.select(F.year("ts").alias("year"), F.month("ts").alias("month")).distinct()
 
 
-def _bounded_broadcast(months: DataFrame) -> DataFrame:
-    # Materialise the small month set once (reliable checkpoint), then check its size before broadcasting it.
-    months = months.checkpoint()
-    n = months.count()
-    if n > MAX_REFRESH_MONTHS:
-        raise ValueError(f"refresh touches {n} months, more than {MAX_REFRESH_MONTHS}")
-    return F.broadcast(months)
+def _with_emptied(rows: DataFrame, months: DataFrame) -> DataFrame:
+    """``rows`` and, for each of ``months`` that has none left, one row that holds only the month.
+
+    Overwriting by partition leaves months without rows as they were; such a row replaces what the
+    month held. ``Refresher.read`` leaves it out.
+    """
+    rows = stored(rows)
+    emptied = months.where("year is not null and month is not null").join(rows.select("year", "month").distinct(), MONTH_KEYS, "left_anti")
+    return rows.unionByName(emptied, allowMissingColumns=True)
 
 
 def _in_months(df: DataFrame, months: DataFrame, year, month) -> DataFrame:
@@ -77,8 +77,16 @@ def affected_requestor_months(log: DataFrame, new_rows: DataFrame) -> DataFrame:
     return of_orders.unionByName(loose).distinct()
 
 
-def recompute_requestor_months(log_canon: DataFrame, months: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Requestor summary rows of ``months`` and the quarantined NULL-key groups among them."""
+def quarantined_groups(log_canon: DataFrame) -> DataFrame:
+    """Requestor groups without a month: those of orders none of whose rows has a time."""
+    untimed = log_canon.groupBy(F.col("requestor_id").alias("_r"), F.col("order_id").alias("_o")).agg(
+        F.count("ts").alias("_n")).where("_n = 0")
+    rows = log_canon.join(untimed, F.col("requestor_id").eqNullSafe(F.col("_r")) & F.col("order_id").eqNullSafe(F.col("_o")), "left_semi")
+    return requestors.requestor_statistics_all(requestors.order_facts(rows)).where(requestors.null_key())
+
+
+def recompute_requestor_months(log_canon: DataFrame, months: DataFrame) -> DataFrame:
+    """Requestor summary rows of ``months``."""
     in_m = _in_months(log_canon, months, F.year("ts"), F.month("ts"))
     orders = in_m.where(F.col("order_id").isNotNull()).select("order_id").distinct()
     loose_req = in_m.where(F.col("order_id").isNull()).select("requestor_id").distinct()
@@ -86,9 +94,7 @@ def recompute_requestor_months(log_canon: DataFrame, months: DataFrame) -> tuple
         log_canon.where(F.col("order_id").isNull()).join(loose_req, "requestor_id", "left_semi"))
     rows = requestors.requestor_statistics_all(requestors.order_facts(subset))
     rows = _in_months(rows, months, F.col("year"), F.col("month"))
-    keep = rows.where(~requestors.null_key()).select(*REQUESTOR_STATS_COLUMNS)
-    quarantine = rows.where(requestors.null_key()).select(*REQUESTOR_STATS_COLUMNS)
-    return keep, quarantine
+    return rows.where(~requestors.null_key()).select(*REQUESTOR_STATS_COLUMNS)
 
 
 class Refresher:
@@ -146,21 +152,23 @@ class Refresher:
         return self.read(name, REQUESTOR_STATS_COLUMNS)
 
     def read(self, name: str, columns: list[str]) -> DataFrame:
-        return self.spark.read.parquet(self.path(name)).select(*columns)
+        """A summary's rows; months that a refresh has emptied have none."""
+        key = "partner_id" if "partner_id" in columns else "requestor_id"
+        return self.spark.read.parquet(self.path(name)).where(F.col(key).isNotNull()).select(*columns)
 
     def incremental_partner(self, new_rows: DataFrame, name: str = "partner_statistics") -> DataFrame:
         log = self.staging_log()
-        months = _bounded_broadcast(affected_partner_months(log, new_rows))
+        months = stored(affected_partner_months(log, new_rows))
         rows = recompute_partner_months(self.canonical(log), months)
-        staging.overwrite_partitions(rows, self.path(name), MONTH_KEYS)
+        staging.overwrite_partitions(_with_emptied(rows, months), self.path(name), MONTH_KEYS)
         return self.read(name, PARTNER_STATS_COLUMNS)
 
     def incremental_requestor(self, new_rows: DataFrame, name: str = "requestor_statistics") -> DataFrame:
         log = self.staging_log()
-        months = _bounded_broadcast(affected_requestor_months(log, new_rows))
-        keep, quarantine = recompute_requestor_months(self.canonical(log), months)
-        staging.overwrite_partitions(keep, self.path(name), MONTH_KEYS)
-        staging.overwrite_partitions(quarantine, self.path(name + "_quarantine_by_month"), MONTH_KEYS)
+        months = stored(affected_requestor_months(log, new_rows))
+        rows = recompute_requestor_months(self.canonical(log), months)
+        staging.overwrite_partitions(_with_emptied(rows, months), self.path(name), MONTH_KEYS)
+        staging.overwrite_table(quarantined_groups(self.canonical(log)), self.path(name + "_quarantine"))
         return self.read(name, REQUESTOR_STATS_COLUMNS)
 
 

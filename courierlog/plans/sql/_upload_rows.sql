@@ -1,14 +1,16 @@
 WITH codes AS (
   SELECT status AS cs, status_rank AS code_rank FROM status_codes
 ), b AS (
-  SELECT upload_id, line_no, line, regexp_replace(line, '\r$', '') AS t FROM upload_lines WHERE line_no <> 1
+  SELECT upload_id, line_no, line, CASE WHEN ends_with(line, chr(13)) THEN line[:-2] ELSE line END AS t FROM upload_lines WHERE line_no <> 1
 ), f AS (
-  SELECT *, list_transform(regexp_extract_all(t, '(?:^|,)((?:[^,"]|"[^"]*"|"[^"]*$)*)', 1), lambda x:
+  SELECT *, list_transform(string_split(array_to_string(list_transform(string_split(t, '"'),
+           lambda s, i: CASE WHEN i % 2 = 0 THEN replace(s, ',', chr(31)) ELSE s END), '"'), ','), lambda y:
+           list_transform([replace(y, chr(31), ',')], lambda x:
            CASE WHEN x = '\N' THEN NULL
                 WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"') THEN
                   CASE WHEN replace(x[2:-2], '""', '"') = '\N' THEN NULL ELSE replace(x[2:-2], '""', '"') END
                 WHEN x = 'NULL' THEN NULL
-                ELSE x END) AS v
+                ELSE x END)[1]) AS v
   FROM b
 ), g AS (
   SELECT upload_id, line_no, line, t, len(v) AS n, v[1] AS requestor_id, v[2] AS order_id, v[3] AS partner_id,

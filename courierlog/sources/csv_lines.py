@@ -24,12 +24,13 @@ from pyspark.sql import functions as F
 from courierlog.operators.vocabulary import Vocabulary
 from courierlog.schema import EVENT_COLUMNS
 
-# One field per match: start of line or a comma, then any run of plain characters,
-# quoted segments, or an unterminated quote that runs to the end of the line.
+# One field per match of the line with a comma put before it: a comma, then any run of plain
+# characters, quoted segments, or an unterminated quote that runs to the end of the line. As every
+# match takes a comma, an empty first field counts like any other.
 # Possessive runs keep the regex engine from recursing once per character on long lines.
-FIELD_PATTERN = r'(?:^|,)((?:[^,"]++|"[^"]*+"|"[^"]*+$)*+)'
-TS_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-PIN_PATTERN = r"^[+-]?[0-9]+$"
+FIELD_PATTERN = r',((?:[^,"]++|"[^"]*+"|"[^"]*+\z)*+)'
+TS_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
+PIN_PATTERN = r"^[+-]?[0-9]+\z"
 
 TEXT_FIELDS = ["requestor_id", "order_id", "partner_id"]
 
@@ -47,7 +48,7 @@ def _evaluate_once(df: DataFrame, *cols: Column | str) -> DataFrame:
 
 def _decode(raw: Column) -> Column:
     """Decoded value of one raw field: quotes removed, NULL markers applied, '' kept."""
-    inner = F.regexp_replace(F.regexp_extract(raw, r'^"(.*)"$', 1), '""', '"')
+    inner = F.regexp_replace(F.regexp_extract(raw, r'(?s)^"(.*)"\z', 1), '""', '"')
     quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
     is_null = (raw == F.lit("\\N")) | (quoted & (inner == F.lit("\\N"))) | (~quoted & (raw == F.lit("NULL")))
     return F.when(is_null, F.lit(None).cast("string")).when(quoted, inner).otherwise(raw)
@@ -59,9 +60,9 @@ def parse_lines(lines: DataFrame, vocab: Vocabulary) -> DataFrame:
     Columns: upload_id, line_no, line, the six event columns, reason.
     """
     body = lines.where(F.col("line_no") != 1)
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     df = body.select("upload_id", "line_no", "line", text.alias("_text"))
-    raw = F.regexp_extract_all(F.col("_text"), F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), F.col("_text")), F.lit(FIELD_PATTERN), 1)
     # One lambda decodes every field, keeping the generated code small.
     df = _evaluate_once(df, "upload_id", "line_no", "line", "_text", F.transform(raw, _decode).alias("_f"))
     names = ["requestor_id", "order_id", "partner_id", "_pin", "_status", "_ts"]

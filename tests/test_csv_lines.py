@@ -19,6 +19,10 @@ LINES = [
     (1, 11, "R1,O1,P1,500001,Delivered ,2025-01-10 10:30:00"),
     (1, 12, "x" * 50000),
     (1, 13, ('"' + "y" * 300 + '",') * 300),
+    (1, 14, ",O2,P1,500001,Accepted,2025-01-10 10:00:00"),
+    (1, 15, 'R1,O1,"a\rb",500001,Accepted,2025-01-10 10:00:00'),
+    (1, 16, "R1,O1,P1,500001,Accepted,\r\r"),
+    (1, 17, '"",O2,P1,500001,Accepted,2025-01-10 10:00:00\r'),
     (2, 1, "R9,O9,P9,500009,Accepted,2025-03-01 00:00:00"),
 ]
 
@@ -36,6 +40,9 @@ def test_good_rows(spark):
         (1, 3): ("R1", "O1", "P,1", 500001, "Delivered", t(2025, 1, 10, 10, 30)),
         (1, 4): ("R1", "O1", 'a"b', None, "Cancelled", None),
         (1, 5): (None, "O1", "", 500001, "NULL", t(2025, 1, 10, 10, 31)),
+        (1, 14): ("", "O2", "P1", 500001, "Accepted", t(2025, 1, 10, 10, 0)),
+        (1, 15): ("R1", "O1", "a\rb", 500001, "Accepted", t(2025, 1, 10, 10, 0)),
+        (1, 17): ("", "O2", "P1", 500001, "Accepted", t(2025, 1, 10, 10, 0)),
         (1, 11): ("R1", "O1", "P1", 500001, "Delivered ", t(2025, 1, 10, 10, 30)),
     }
 
@@ -50,4 +57,5 @@ def test_quarantine_reasons(spark):
         (1, 10): "bad_ts",
         (1, 12): "wrong_field_count",
         (1, 13): "wrong_field_count",
+        (1, 16): "bad_ts",
     }
