@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courierlog.context import stored
+from courierlog.context import small_side, stored
 
 BUCKETS = 4096
 KEY_BITS = 62
@@ -26,7 +26,7 @@ def weighted_cuts(rows: DataFrame, budgets: DataFrame) -> DataFrame:
     open_ = budgets.select("group", F.lit(0).cast("bigint").alias("low"), span.alias("high"), F.lit(0).cast("bigint").alias("before"), "budget")
     done = None
     while True:
-        edge = open_.withColumnRenamed("group", "g")
+        edge = small_side(open_.withColumnRenamed("group", "g"))  # groups are few, and one may hold most rows
         step = F.expr("(high - low) div {0} + 1".format(BUCKETS))
         inside = rows.join(edge, rows["group"].eqNullSafe(edge["g"]) & F.col("position").between(F.col("low"), F.col("high")))
         histogram = inside.withColumn("bucket", F.floor((F.col("position") - F.col("low")) / step)).groupBy(

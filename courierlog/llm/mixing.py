@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courierlog.context import stored
+from courierlog.context import small_side, stored
 from courierlog.llm.cuts import running_totals, weighted_cuts
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -65,7 +65,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
                         F.col("source").eqNullSafe(F.col("group")), "left").withColumnRenamed("source", "s").drop("group", "g")
     extra = F.when(F.col("position") < F.col("cut"), F.col("size")).when(
         F.col("position") == F.col("cut"), F.floor(F.col("size") * (F.col("budget") - F.col("before")) / F.col("here"))).otherwise(0)
-    return rows.join(plan, F.col("source").eqNullSafe(F.col("s"))).select(
+    return rows.join(small_side(plan), F.col("source").eqNullSafe(F.col("s"))).select(
         "doc_id", "position", "source", "size", "source_size", "target", (F.col("copies") * F.col("size") + extra).cast("bigint").alias("taken"))
 
 
