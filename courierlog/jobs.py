@@ -20,6 +20,7 @@ from courierlog.operators import funnel
 from courierlog.operators.vocabulary import status_normalization as _status_normalization
 from courierlog.plans import (approx, customers, graph, models, orders, partner_reports, partners, quality, refresh,
                               requestors, uploads)
+from courierlog.schema import REQUESTOR_STATS_COLUMNS
 from courierlog.sources import csv_lines, staging
 from courierlog.streaming import jobs as streaming
 
@@ -44,12 +45,16 @@ def stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- partner summaries --------------------------------------------------------------------
 
-def partner_monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return partners.partner_monthly_stats(Context(spark, data_dir).events(), "script")
+def partner_monthly_stats(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Overwrite the partner statistics table, record its number of rows and return it."""
+    ctx, r = _refresher(spark, data_dir, work_dir)
+    return r.full_partner(ctx.table("status_events"))
 
 
-def partner_monthly_stats_documented(spark: SparkSession, data_dir: str) -> DataFrame:
-    return partners.partner_monthly_stats(Context(spark, data_dir).events(), "documented")
+def partner_monthly_stats_documented(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """As ``partner_monthly_stats``, under the documented rules and in a table of its own."""
+    ctx, r = _refresher(spark, data_dir, work_dir)
+    return r.full_partner(ctx.table("status_events"), "partner_statistics_documented", "documented")
 
 
 def daily_partner_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,16 +78,27 @@ def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return requestors.order_facts(Context(spark, data_dir).events())
 
 
-def requestor_monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requestors.requestor_monthly_stats(Context(spark, data_dir).events(), "script")
+def requestor_monthly_stats(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Overwrite the requestor statistics table, quarantine groups without a month, record the number of rows."""
+    ctx, r = _refresher(spark, data_dir, work_dir)
+    return r.full_requestor(ctx.table("status_events"))
 
 
-def requestor_monthly_stats_documented(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requestors.requestor_monthly_stats(Context(spark, data_dir).events(), "documented")
+def requestor_monthly_stats_documented(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """As ``requestor_monthly_stats``, under the documented rules and in a table of its own."""
+    ctx, r = _refresher(spark, data_dir, work_dir)
+    return r.full_requestor(ctx.table("status_events"), "requestor_statistics_documented", "documented")
+
 
+def top_requestors(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The busiest requestor-months, read from the table that ``requestor_monthly_stats`` keeps in ``work_dir``.
 
-def top_requestors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requestors.top_requestors(requestors.requestor_monthly_stats(Context(spark, data_dir).events()))
+    Without a ``work_dir`` there is no such table yet, so it is built first.
+    """
+    if work_dir is None:
+        return requestors.top_requestors(requestor_monthly_stats(spark, data_dir))
+    _, r = _refresher(spark, data_dir, work_dir)
+    return requestors.top_requestors(r.read("requestor_statistics", REQUESTOR_STATS_COLUMNS))
 
 
 def most_used_pin(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,6 +215,10 @@ def requestor_partner_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.requestor_partner_affinity(requestors.order_facts(Context(spark, data_dir).events()))
 
 
+def requestor_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.requestor_churn(Context(spark, data_dir).events())
+
+
 # ---- partner reports ----------------------------------------------------------------------
 
 def partner_active_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,8 +251,10 @@ def partner_stats_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- data quality -------------------------------------------------------------------------
 
-def dedupe_staging_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.dedupe_events(Context(spark, data_dir).table("status_events"))
+def dedupe_staging_events(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Write the log without repeated rows."""
+    _, r = _refresher(spark, data_dir, work_dir)
+    return r.replace("deduplicated_events", quality.dedupe_events(Context(spark, data_dir).table("status_events")))
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,9 +272,10 @@ def event_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.event_quality_report(ctx.table("status_events"), ctx.vocab, ctx.table("pin_areas"))
 
 
-def unknown_status_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    ctx = Context(spark, data_dir)
-    return quality.unknown_status_events(ctx.table("status_events"), ctx.vocab)
+def unknown_status_events(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Write the rows whose status is missing or not in the vocabulary."""
+    ctx, r = _refresher(spark, data_dir, work_dir)
+    return r.replace("unknown_status_events", quality.unknown_status_events(ctx.table("status_events"), ctx.vocab))
 
 
 def unknown_pin_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,9 +303,30 @@ def approx_top_requestors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- uploads ------------------------------------------------------------------------------
 
-def csv_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_event_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Write the uploads' typed events and quarantine unreadable lines."""
+    ctx, r = _refresher(spark, data_dir, work_dir)
+    good, _ = r.parse_uploads(ctx.table("upload_lines"))
+    return r.replace("upload_events", good)
+
+
+def csv_file_ingest(spark: SparkSession, data_dir: str, csv_dir: str | None = None, work_dir: str | None = None) -> DataFrame:
+    """Load the CSV files of ``csv_dir`` (by default ``csv_exports`` in ``data_dir``) into staging, one row per good line."""
+    _, r = _refresher(spark, data_dir, work_dir)
+    return r.load_csv_files(csv_dir or f"{data_dir}/csv_exports")
+
+
+def full_run_from_csv(spark: SparkSession, data_dir: str, csv_dir: str | None = None, work_dir: str | None = None) -> DataFrame:
+    """Load CSV files, rebuild both stored summaries from them and report the busiest requestor-months."""
+    _, r = _refresher(spark, data_dir, work_dir)
+    log = r.load_csv_files(csv_dir or f"{data_dir}/csv_exports")
+    r.full_partner(log)
+    return requestors.top_requestors(r.full_requestor(log))
+
+
+def upload_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = Context(spark, data_dir)
-    return csv_lines.csv_event_ingest(ctx.table("upload_lines"), ctx.vocab)
+    return uploads.upload_reconciliation(csv_lines.csv_event_ingest(ctx.table("upload_lines"), ctx.vocab), ctx.events())
 
 
 def upload_completeness_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -403,6 +447,10 @@ def partner_shift_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return partner_reports.partner_shift_sessions(Context(spark, data_dir).table("status_events"))
 
 
+def partner_daily_shift_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return partner_reports.partner_daily_shift_totals(Context(spark, data_dir).table("status_events"))
+
+
 def partner_handoff_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.partner_handoff_components(Context(spark, data_dir).table("status_events"))
 

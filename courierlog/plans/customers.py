@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courierlog.functions.columns import months_between_keys, ratio_half_up
+from courierlog.plans.requestors import order_facts
 
 
 def requestor_lifetime_stats(facts: DataFrame) -> DataFrame:
@@ -80,3 +81,31 @@ def requestor_partner_affinity(facts: DataFrame) -> DataFrame:
         (F.col("n_orders") / F.sum("n_orders").over(per_req)).cast("double").alias("share"),
         F.row_number().over(ranked).cast("int").alias("rank"),
     )
+
+
+def requestor_churn(events: DataFrame) -> DataFrame:
+    """Customers who ordered in three calendar months running and then in neither of the next two.
+
+    ``year`` and ``month`` are the last active month. The month of the newest event is unfinished, so
+    both silent months must lie before it. ``last_pin`` and ``last_partner_id`` come from the
+    customer's latest order up to then that has one. Orders are reduced to one row per customer and
+    month first, so the windows hold months, never a busy customer's orders.
+    """
+    newest = events.agg(F.max(F.year("ts") * 12 + F.month("ts"))).first()[0]
+    facts = order_facts(events, "first_ts").where("order_id is not null and month is not null")
+
+    def latest(value: str):
+        return F.max(F.when(F.col(value).isNotNull(), F.struct("first_ts", "order_id", value)))
+
+    months = facts.groupBy("requestor_id", "year", "month").agg(
+        latest("pin_code").alias("pin"), latest("delivering_partner_id").alias("partner")).withColumn(
+        "index", F.col("year") * 12 + F.col("month"))
+    by_month = Window.partitionBy("requestor_id").orderBy("index")
+    so_far = by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    left = months.select(
+        "requestor_id", "year", "month", "index", F.max("pin").over(so_far).alias("pin"), F.max("partner").over(so_far).alias("partner"),
+        F.lag("index", 2).over(by_month).alias("two_before"), F.lead("index").over(by_month).alias("next"))
+    return left.where((F.col("two_before") == F.col("index") - 2) & (F.col("next").isNull() | (F.col("next") > F.col("index") + 2))
+                      & (F.col("index") + 2 < F.lit(newest))).select(
+        "requestor_id", "year", "month", F.col("pin.pin_code").alias("last_pin"),
+        F.col("partner.delivering_partner_id").alias("last_partner_id"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courierlog.functions.columns import is_assigned, is_named_partner, ratio_half_up
+from courierlog.functions.columns import elapsed_minutes, elapsed_seconds, is_assigned, is_named_partner, ratio_half_up
 from courierlog.operators.funnel import order_windows
 from courierlog.schema import DELIVERED
 
@@ -103,7 +103,7 @@ def partner_stats_rollup(events: DataFrame) -> DataFrame:
         F.col("level").isNotNull())
 
 
-def partner_shift_sessions(events: DataFrame, gap_minutes: int = 60) -> DataFrame:
+def _shifts_and_orders(events: DataFrame, gap_minutes: int) -> tuple[DataFrame, DataFrame]:
     """Working shifts per partner: a new shift starts after an idle gap longer than ``gap_minutes``.
 
     Shift bounds come from Spark's ``session_window``, which extends a session while
@@ -116,6 +116,8 @@ def partner_shift_sessions(events: DataFrame, gap_minutes: int = 60) -> DataFram
     range join bucketed on (partner, calendar date) - each shift is listed once per
     date it spans - and the distinct count is a two-level aggregation keyed by
     (partner, shift, order), which spreads a busy partner over many tasks.
+
+    Returns the shifts, and the orders in them as one row per order, second and shift.
     """
     ev = events.where(F.col("ts").isNotNull() & is_named_partner("partner_id"))
     per_second = ev.groupBy("partner_id", "ts").agg(F.count(F.lit(1)).alias("k"))
@@ -130,9 +132,29 @@ def partner_shift_sessions(events: DataFrame, gap_minutes: int = 60) -> DataFram
         (F.col("partner_id") == F.col("s_partner")) & (F.to_date("ts") == F.col("s_day"))
         & (F.col("ts") >= F.col("shift_start")) & (F.col("ts") <= F.col("shift_end")),
     )
+    return shifts, matched
+
+
+def partner_shift_sessions(events: DataFrame, gap_minutes: int = 60) -> DataFrame:
+    """Working shifts per partner with their rows, distinct orders and length."""
+    shifts, matched = _shifts_and_orders(events, gap_minutes)
     orders = matched.groupBy("partner_id", "shift_start").agg(F.count_distinct("order_id").alias("n_orders"))
     out = shifts.join(orders, ["partner_id", "shift_start"], "left")
-    from courierlog.functions.columns import elapsed_minutes
     return out.select("partner_id", "shift_start", "shift_end", F.col("n_events").cast("bigint"),
                       F.coalesce("n_orders", F.lit(0)).cast("bigint").alias("n_orders"),
                       elapsed_minutes("shift_start", "shift_end").alias("minutes"))
+
+
+def partner_daily_shift_totals(events: DataFrame, gap_minutes: int = 60) -> DataFrame:
+    """Shifts, hours worked and distinct orders per partner and day, to size fleets by day of week.
+
+    A shift counts on the day it starts, also when it runs past midnight.
+    """
+    shifts, matched = _shifts_and_orders(events, gap_minutes)
+    day = F.to_date("shift_start").alias("shift_date")
+    totals = shifts.groupBy("partner_id", day).agg(
+        F.count(F.lit(1)).alias("n_shifts"), F.sum(elapsed_seconds("shift_start", "shift_end")).alias("seconds"))
+    orders = matched.groupBy("partner_id", day).agg(F.count_distinct("order_id").alias("n_orders"))
+    return totals.join(orders, ["partner_id", "shift_date"], "left").select(
+        "partner_id", "shift_date", (F.weekday("shift_date") + 1).alias("day_of_week"), "n_shifts",
+        ratio_half_up("seconds", F.lit(3600)).alias("hours"), F.coalesce("n_orders", F.lit(0)).cast("bigint").alias("n_orders"))

@@ -16,12 +16,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from courierlog.context import stored
 from courierlog.operators.vocabulary import Vocabulary, with_canonical_status
 from courierlog.plans import partners, requestors, uploads
 from courierlog.schema import EVENT_COLUMNS, PARTNER_STATS_COLUMNS, REQUESTOR_STATS_COLUMNS
-from courierlog.sources import csv_lines, staging
+from courierlog.sources import csv_files, csv_lines, staging
 
 MONTH_KEYS = ["year", "month"]
 
@@ -129,7 +130,35 @@ class Refresher:
         return csv_lines.good_rows(parsed), self.spark.read.parquet(self.path("upload_quarantine"))
 
     def append(self, good: DataFrame) -> None:
+        """Stage parsed uploads, each once, and record the rows of the staging log."""
         staging.append_uploads(good, self.path("staged_uploads"))
+        self.record_count("staging", self.staging_log())
+
+    def load_csv_files(self, folder: str) -> DataFrame:
+        """Replace the loaded events by those of the CSV files in ``folder``; unreadable lines are quarantined."""
+        keys = ["source_file"]
+        parsed = stored(csv_lines.parse_body(csv_files.read_body_lines(self.spark, folder), self.vocab, keys))
+        staging.overwrite_table(csv_lines.quarantined(parsed, keys), self.path("file_quarantine"))
+        good = csv_lines.good_rows(parsed, keys)
+        staging.overwrite_table(good, self.path("loaded_files"))
+        loaded = self.spark.read.schema(good.schema).parquet(self.path("loaded_files"))
+        self.record_count("staging", loaded)
+        return loaded
+
+    def record_count(self, name: str, table: DataFrame) -> None:
+        """Note a table's number of rows in ``row_counts``."""
+        staging.overwrite_partitions(staging.row_count(table, name), self.path("row_counts"), ["table_name"])
+
+    def row_counts(self) -> DataFrame:
+        """The last recorded number of rows of each table."""
+        return self.spark.read.schema("table_name string, n_rows long").parquet(self.path("row_counts")).select("table_name", "n_rows")
+
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Overwrite a table, record its number of rows and read it back."""
+        staging.overwrite_table(rows, self.path(name))
+        table = self.spark.read.schema(rows.schema).parquet(self.path(name))
+        self.record_count(name, table)
+        return table
 
     def staging_log(self) -> DataFrame:
         return staging.staging_log(self.base, self.spark, self.path("staged_uploads"))
@@ -140,21 +169,28 @@ class Refresher:
     def canonical(self, df: DataFrame) -> DataFrame:
         return with_canonical_status(df, self.vocab)
 
-    def full_partner(self, log: DataFrame, name: str = "partner_statistics") -> DataFrame:
-        staging.overwrite_table(partners.partner_monthly_stats(self.canonical(log)), self.path(name), MONTH_KEYS)
-        return self.read(name, PARTNER_STATS_COLUMNS)
+    def full_partner(self, log: DataFrame, name: str = "partner_statistics", semantics: str = "script") -> DataFrame:
+        """Overwrite the partner summary and record its number of rows."""
+        rows = partners.partner_monthly_stats(self.canonical(log), semantics).select(*PARTNER_STATS_COLUMNS)
+        return self._replace_summary(name, rows)
 
-    def full_requestor(self, log: DataFrame, name: str = "requestor_statistics") -> DataFrame:
-        rows = requestors.requestor_statistics_all(requestors.order_facts(self.canonical(log)))
+    def full_requestor(self, log: DataFrame, name: str = "requestor_statistics", semantics: str = "script") -> DataFrame:
+        """Overwrite the requestor summary, quarantine groups without a complete key and record the number of rows."""
+        rows = stored(requestors.all_groups(self.canonical(log), semantics))
         staging.overwrite_table(rows.where(requestors.null_key()), self.path(name + "_quarantine"))
-        staging.overwrite_table(rows.where(~requestors.null_key()).select(*REQUESTOR_STATS_COLUMNS),
-                                self.path(name), MONTH_KEYS)
-        return self.read(name, REQUESTOR_STATS_COLUMNS)
+        return self._replace_summary(name, rows.where(~requestors.null_key()).select(*REQUESTOR_STATS_COLUMNS))
+
+    def _replace_summary(self, name: str, rows: DataFrame) -> DataFrame:
+        staging.overwrite_table(rows, self.path(name), MONTH_KEYS)
+        table = self.read(name, rows.columns, rows.schema)
+        self.record_count(name, table)
+        return table
 
-    def read(self, name: str, columns: list[str]) -> DataFrame:
-        """A summary's rows; months that a refresh has emptied have none."""
+    def read(self, name: str, columns: list[str], schema: StructType | None = None) -> DataFrame:
+        """A summary's rows; months that a refresh has emptied have none. A table without rows needs the ``schema``."""
         key = "partner_id" if "partner_id" in columns else "requestor_id"
-        return self.spark.read.parquet(self.path(name)).where(F.col(key).isNotNull()).select(*columns)
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(self.path(name)).where(F.col(key).isNotNull()).select(*columns)
 
     def incremental_partner(self, new_rows: DataFrame, name: str = "partner_statistics") -> DataFrame:
         log = self.staging_log()

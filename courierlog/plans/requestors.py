@@ -45,12 +45,13 @@ def _fact_aggregates() -> list:
     ]
 
 
-def order_facts(events: DataFrame) -> DataFrame:
+def order_facts(events: DataFrame, *more: str) -> DataFrame:
     """One row per requestor and order (all NULL-order rows of a requestor form one fact).
 
     month/year: of the earliest time of any status; pin_code: the smallest; three
     outcome flags; the greatest non-blank partner on a Delivered row; minutes from
-    the first pending to the last delivered event (signed, 4 places).
+    the first pending to the last delivered event (signed, 4 places). ``more`` names
+    further aggregates to keep, such as ``first_ts``.
     """
     named = events.where(~is_blank("requestor_id"))
     g = named.groupBy("requestor_id", "order_id").agg(*_fact_aggregates())
@@ -58,7 +59,7 @@ def order_facts(events: DataFrame) -> DataFrame:
         "requestor_id", "order_id",
         F.month("first_ts").alias("month"), F.year("first_ts").alias("year"),
         "pin_code", "is_delivered", "is_cancelled", "is_failed", "delivering_partner_id",
-        elapsed_minutes("first_pending_ts", "last_delivered_ts", 4, 14).alias("minutes_to_deliver"),
+        elapsed_minutes("first_pending_ts", "last_delivered_ts", 4, 14).alias("minutes_to_deliver"), *more,
     )
 
 
@@ -139,15 +140,14 @@ def null_key():
     return F.col("requestor_id").isNull() | F.col("month").isNull() | F.col("year").isNull()
 
 
-def requestor_monthly_stats(events: DataFrame, semantics: str = "script") -> DataFrame:
-    """Rows of the requestor summary whose key is complete (NULL keys are quarantined)."""
-    facts = order_facts(events) if semantics == "script" else documented_order_facts(events)
-    return requestor_statistics_all(facts).where(~null_key()).select(*REQUESTOR_STATS_COLUMNS)
+def all_groups(events: DataFrame, semantics: str = "script") -> DataFrame:
+    """Every requestor group, those without a complete key included."""
+    return requestor_statistics_all(order_facts(events) if semantics == "script" else documented_order_facts(events))
 
 
-def quarantined_requestor_groups(events: DataFrame, semantics: str = "script") -> DataFrame:
-    facts = order_facts(events) if semantics == "script" else documented_order_facts(events)
-    return requestor_statistics_all(facts).where(null_key()).select(*REQUESTOR_STATS_COLUMNS)
+def requestor_monthly_stats(events: DataFrame, semantics: str = "script") -> DataFrame:
+    """Rows of the requestor summary whose key is complete."""
+    return all_groups(events, semantics).where(~null_key()).select(*REQUESTOR_STATS_COLUMNS)
 
 
 def top_requestors(stats: DataFrame, k: int = 10) -> DataFrame:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courierlog.functions.columns import elapsed_seconds
+from courierlog.schema import EVENT_COLUMNS
 
 
 def upload_completeness_check(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -80,3 +84,24 @@ def held_back_uploads(files: DataFrame, lines: DataFrame, skip_duplicates: bool
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.groupBy("upload_id").agg(F.min("reason").alias("reason"))
+
+
+def upload_reconciliation(good: DataFrame, log: DataFrame) -> DataFrame:
+    """Per upload: rows that the log already holds, additions to known orders, and new rows.
+
+    ``log`` is the loaded log with ``canon``; its statuses are compared in canonical spelling. Equal
+    rows are counted before they meet the log, so a row repeated many times is looked up once.
+    """
+    loaded = log.withColumn("status", F.coalesce("canon", "status")).select(
+        *[F.col(c).alias(f"log_{c}") for c in EVENT_COLUMNS]).distinct().withColumn("known", F.lit(True))
+    orders = log.where("order_id is not null").select("order_id").distinct().withColumn("known_order", F.lit(True))
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"log_{c}")) for c in EVENT_COLUMNS])
+    rows = good.groupBy("upload_id", *EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    kind = F.when(F.col("known"), "known").when(F.col("known_order"), "addition").otherwise("new")
+    found = rows.join(loaded, same, "left").join(orders, "order_id", "left").select("upload_id", "n", kind.alias("kind"))
+
+    def total(which: str):
+        return F.sum(F.when(F.col("kind") == which, F.col("n")).otherwise(0))
+
+    return found.groupBy("upload_id").agg(F.sum("n").alias("n_rows"), total("known").alias("n_known"),
+                                          total("addition").alias("n_additions"), total("new").alias("n_new"))

@@ -54,19 +54,26 @@ def _decode(raw: Column) -> Column:
     return F.when(is_null, F.lit(None).cast("string")).when(quoted, inner).otherwise(raw)
 
 
+UPLOAD_KEYS = ["upload_id", "line_no"]
+
+
 def parse_lines(lines: DataFrame, vocab: Vocabulary) -> DataFrame:
-    """All body lines, parsed, with ``reason`` NULL for good lines.
+    """All lines of the uploads but their headers, parsed by ``parse_body``."""
+    return parse_body(lines.where(F.col("line_no") != 1), vocab, UPLOAD_KEYS)
+
+
+def parse_body(body: DataFrame, vocab: Vocabulary, keys: list[str]) -> DataFrame:
+    """Parsed lines, with ``reason`` NULL for good ones.
 
-    Columns: upload_id, line_no, line, the six event columns, reason.
+    Columns: ``keys``, which say where a line comes from, line, the six event columns, reason.
     """
-    body = lines.where(F.col("line_no") != 1)
     text = F.regexp_replace(F.col("line"), r"\r\z", "")
-    df = body.select("upload_id", "line_no", "line", text.alias("_text"))
+    df = body.select(*keys, "line", text.alias("_text"))
     raw = F.regexp_extract_all(F.concat(F.lit(","), F.col("_text")), F.lit(FIELD_PATTERN), 1)
     # One lambda decodes every field, keeping the generated code small.
-    df = _evaluate_once(df, "upload_id", "line_no", "line", "_text", F.transform(raw, _decode).alias("_f"))
+    df = _evaluate_once(df, *keys, "line", "_text", F.transform(raw, _decode).alias("_f"))
     names = ["requestor_id", "order_id", "partner_id", "_pin", "_status", "_ts"]
-    df = df.select("upload_id", "line_no", "line", "_text", F.size("_f").alias("_n"),
+    df = df.select(*keys, "line", "_text", F.size("_f").alias("_n"),
                    *[F.try_element_at(F.col("_f"), F.lit(i + 1)).alias(n) for i, n in enumerate(names)])
     pin_text = F.col("_pin")
     pin_given = pin_text.isNotNull() & (pin_text != "")
@@ -74,7 +81,7 @@ def parse_lines(lines: DataFrame, vocab: Vocabulary) -> DataFrame:
     ts_given = ts_text.isNotNull() & (ts_text != "")
     parts = F.regexp_extract_all(ts_text, F.lit(r"[0-9]+"), 0)
     df = df.select(
-        "upload_id", "line_no", "line", "_text", "_n", "requestor_id", "order_id", "partner_id", "_status",
+        *keys, "line", "_text", "_n", "requestor_id", "order_id", "partner_id", "_status",
         pin_given.alias("_pin_given"), ts_given.alias("_ts_given"),
         F.when(pin_given & pin_text.rlike(PIN_PATTERN), F.expr("try_cast(_pin as int)")).alias("pin_code"),
         F.when(ts_given & ts_text.rlike(TS_PATTERN), parts.cast("array<int>")).alias("_parts"),
@@ -93,17 +100,17 @@ def parse_lines(lines: DataFrame, vocab: Vocabulary) -> DataFrame:
         .when(F.col("_ts_given") & F.col("ts").isNull(), F.lit("bad_ts"))
     )
     return _evaluate_once(
-        df, "upload_id", "line_no", "line", "requestor_id", "order_id", "partner_id",
+        df, *keys, "line", "requestor_id", "order_id", "partner_id",
         "pin_code", status.alias("status"), "ts", reason.alias("reason"),
     )
 
 
-def good_rows(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNull()).select("upload_id", "line_no", *EVENT_COLUMNS)
+def good_rows(parsed: DataFrame, keys: list[str] = UPLOAD_KEYS) -> DataFrame:
+    return parsed.where(F.col("reason").isNull()).select(*keys, *EVENT_COLUMNS)
 
 
-def quarantined(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNotNull()).select("upload_id", "line_no", "line", "reason")
+def quarantined(parsed: DataFrame, keys: list[str] = UPLOAD_KEYS) -> DataFrame:
+    return parsed.where(F.col("reason").isNotNull()).select(*keys, "line", "reason")
 
 
 def csv_event_ingest(lines: DataFrame, vocab: Vocabulary) -> DataFrame:

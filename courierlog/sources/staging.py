@@ -17,8 +17,12 @@ from courierlog.schema import EVENT_COLUMNS, EVENTS
 
 
 def append_uploads(good: DataFrame, uploads_path: str) -> None:
-    """Write the parsed good rows of some uploads, each ``upload_id`` at most once."""
+    """Write the parsed good rows of some uploads, each ``upload_id`` at most once.
+
+    Rows meet by upload and million lines, so that an upload has few files and a large one several writers.
+    """
     (good.select("upload_id", "line_no", *EVENT_COLUMNS)
+     .repartition("upload_id", F.floor(F.col("line_no") / 1_000_000))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("upload_id").parquet(uploads_path))
 

@@ -17,15 +17,15 @@ def _plan(df):
 
 
 def test_partner_summary_shuffles_twice_and_stays_in_the_jvm(spark, data_root):
-    for name in ["partner_monthly_stats", "partner_monthly_stats_documented"]:
-        plan = _plan(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.01")))
+    for semantics in ["script", "documented"]:
+        plan = _plan(partners.partner_monthly_stats(Context(spark, os.path.join(data_root, "sf0.01")).events(), semantics))
         assert plan.count("Exchange hashpartitioning") == 2, plan
         assert "Exchange hashpartitioning(order_id" in plan
         assert not any(f in plan for f in FORBIDDEN), plan
 
 
 def test_requestor_summary_has_no_python_or_cartesian_nodes(spark, data_root):
-    plan = _plan(jobs.requestor_monthly_stats(spark, os.path.join(data_root, "sf0.01")))
+    plan = _plan(requestors.requestor_monthly_stats(Context(spark, os.path.join(data_root, "sf0.01")).events()))
     assert not any(f in plan for f in FORBIDDEN), plan
 
 
