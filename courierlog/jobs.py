@@ -141,6 +141,15 @@ def common_status_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.common_status_paths(orders.order_status_paths(Context(spark, data_dir).events()))
 
 
+def status_transition_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.status_transition_times(Context(spark, data_dir).events())
+
+
+def peak_open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    ctx = Context(spark, data_dir)
+    return orders.peak_open_orders(ctx.events(), ctx.vocab)
+
+
 def stalled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = Context(spark, data_dir)
     return orders.stalled_orders(ctx.events(), ctx.vocab, ctx.table("status_events"))
@@ -257,6 +266,12 @@ def dedupe_staging_events(spark: SparkSession, data_dir: str, work_dir: str | No
     return r.replace("deduplicated_events", quality.dedupe_events(Context(spark, data_dir).table("status_events")))
 
 
+def repaired_event_log(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Write the log with one spelling per status and partner, gaps filled from the same order, and no repeats."""
+    ctx, r = _refresher(spark, data_dir, work_dir)
+    return r.replace("repaired_events", quality.repaired_events(ctx.table("status_events"), ctx.vocab))
+
+
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.preview_rows(Context(spark, data_dir).table("status_events"))
 

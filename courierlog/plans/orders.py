@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courierlog.functions.columns import elapsed_minutes, elapsed_seconds, is_named_partner, ratio_half_up
-from courierlog.operators.funnel import after_anchor, anchors, milestones, order_level, order_windows, whole_order
+from courierlog.operators.funnel import after_anchor, anchors, event_order, milestones, order_level, order_windows, whole_order
 from courierlog.operators.vocabulary import Vocabulary
 from courierlog.schema import CANCELLED, DELIVERED, DROPPED, FAILED, PENDING, RETURNED
 
@@ -93,6 +93,60 @@ def common_status_paths(paths: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
+def status_transition_times(events: DataFrame) -> DataFrame:
+    """How often each status directly follows another within an order, and the median minutes between them.
+
+    Steps are counted per pair and elapsed second before the median, so a frequent pair never sends
+    its single steps to one task.
+    """
+    timed = events.where("order_id is not null and ts is not null").repartition("order_id").distinct()
+    ordered = Window.partitionBy("order_id").orderBy(*event_order())
+    pair = Window.partitionBy("order_id", "from_status", "to_status").orderBy("seconds")
+    steps = timed.select(
+        "order_id", status_label().alias("from_status"), F.lead(F.struct("ts", status_label().alias("label"))).over(ordered).alias("next"),
+        "ts").where("next is not null").select(
+        "order_id", "from_status", F.col("next.label").alias("to_status"), elapsed_seconds("ts", "next.ts").alias("seconds"))
+    # The first step of an order from one status to the other stands for the order.
+    steps = steps.withColumn("first", (F.row_number().over(pair) == 1).cast("long"))
+    by_second = steps.groupBy("from_status", "to_status", "seconds").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("first").alias("orders"))
+    g = by_second.groupBy("from_status", "to_status").agg(
+        F.sum("n").alias("n_transitions"), F.sum("orders").alias("n_orders"), F.percentile("seconds", 0.5, F.col("n")).alias("median"))
+    twice = (F.col("median") * 2).cast("long")
+    return g.select("from_status", "to_status", "n_transitions", "n_orders",
+                    ratio_half_up(twice, F.lit(120), 2, 14).alias("median_minutes"))
+
+
+def peak_open_orders(events: DataFrame, vocab: Vocabulary, max_hours: int = 24) -> DataFrame:
+    """Per PIN code and day, the most orders open at once and when that was first so.
+
+    An order is open from its anchor to its first terminal status after it, or else to its last row.
+    Orders open for more than ``max_hours`` come from faulty clocks and are left out. Openings and
+    closings are summed per second first, which bounds the running count of a busy area and day.
+    """
+    ended = F.when(vocab.is_terminal("canon") & after_anchor(), F.col("ts"))
+    spans = _timed(order_windows(events)).where("anchor is not null").groupBy("order_id").agg(
+        F.max("anchor").alias("anchor"), F.coalesce(F.min(ended), F.max("ts")).alias("end"))
+    spans = spans.select(F.col("anchor.pin_code").alias("pin_code"), F.col("anchor.ts").alias("start"), "end").where(
+        F.col("end") <= F.col("start") + F.make_dt_interval(hours=F.lit(max_hours)))
+    # An order that is still open at midnight opens anew on the next day.
+    days = spans.select("*", F.explode(F.sequence(F.to_date("start"), F.to_date("end"))).alias("order_date"))
+    started = F.to_date("start") == F.col("order_date")
+    opening = F.struct(F.greatest("start", F.col("order_date").cast("timestamp_ntz")).alias("at"), F.lit(1).alias("change"),
+                       started.cast("int").alias("starts"), (F.col("start") == F.col("end")).cast("int").alias("momentary"))
+    closing = F.when(F.to_date("end") == F.col("order_date"), F.struct(
+        F.col("end").alias("at"), F.lit(-1).alias("change"), F.lit(0).alias("starts"), F.lit(0).alias("momentary")))
+    changes = days.select("pin_code", "order_date", F.inline(F.array_compact(F.array(opening, closing))))
+    moments = changes.groupBy("pin_code", "order_date", "at").agg(
+        *[F.sum(c).alias(c) for c in ("change", "starts", "momentary")])
+    so_far = Window.partitionBy("pin_code", "order_date").orderBy("at")
+    # Orders that end as they start are open at that moment only.
+    moments = moments.withColumn("open", F.sum("change").over(so_far) + F.col("momentary"))
+    g = moments.where("starts > 0").groupBy("pin_code", "order_date").agg(
+        F.sum("starts").alias("n_orders"), F.min(F.struct((-F.col("open")).alias("minus_open"), "at")).alias("peak"))
+    return g.select("pin_code", "order_date", "n_orders", (-F.col("peak.minus_open")).alias("peak_orders"), F.col("peak.at").alias("peak_at"))
+
+
 def _last_row(cond: Column | None = None) -> Column:
     payload = F.struct("step", status_label().alias("label"), "canon", "ts", "partner_id", "pin_code", "requestor_id")
     return F.max(payload if cond is None else F.when(cond, payload))

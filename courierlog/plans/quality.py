@@ -1,10 +1,15 @@
-"""Data-quality jobs over the staging log: vocabulary drift, unknown areas, defects, repeats."""
+"""Data-quality jobs over the staging log: vocabulary drift, unknown areas, defects, repeats, repairs."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courierlog.context import small_side, stored
+from courierlog.functions.columns import is_blank
 from courierlog.operators.vocabulary import Vocabulary
 from courierlog.schema import EVENT_COLUMNS
 
@@ -79,6 +84,41 @@ def event_quality_report(events: DataFrame, vocab: Vocabulary, areas: DataFrame)
     return g.select("year", "month", *[F.col(c).cast("bigint") for c in cols])
 
 
+RESET_CLOCK = dt.datetime(1970, 1, 1)
+
+
+def _partner_spellings(events: DataFrame) -> DataFrame:
+    """``partner_id`` and ``spelling`` of the partners that are written in another case more often."""
+    counts = events.where("partner_id is not null").groupBy("partner_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.withColumn("folded", F.translate("partner_id", ascii_uppercase, ascii_lowercase))
+    usual = F.min(F.struct((-F.col("n")).alias("minus_n"), "partner_id")).over(Window.partitionBy("folded"))
+    return counts.select("partner_id", usual["partner_id"].alias("spelling")).where("partner_id != spelling")
+
+
+def repaired_events(events: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """The log with one spelling per status and partner, gaps filled from the same order, and no repeats.
+
+    Times of a reset clock become NULL. A missing customer or PIN code takes the order's only other
+    value; where the order has none or several, it stays missing. Rows without an order keep theirs.
+    """
+    spellings = small_side(stored(_partner_spellings(events)))
+    ev = events.join(spellings, "partner_id", "left").select(
+        "requestor_id", "order_id", F.coalesce("spelling", "partner_id").alias("partner_id"), "pin_code",
+        F.coalesce(vocab.canonical("status"), "status").alias("status"),
+        F.when(F.col("ts") != F.lit(RESET_CLOCK).cast("timestamp_ntz"), F.col("ts")).alias("ts"))
+    # Rows without an order are spread by their content, which also brings repeats together.
+    ev = ev.withColumn("spread", F.when(F.col("order_id").isNull(), F.xxhash64(*EVENT_COLUMNS)))
+    order = Window.partitionBy("order_id", "spread")
+
+    def filled(name: str, missing: Column) -> Column:
+        known = F.when(~missing, F.col(name))
+        low, high = F.min(known).over(order), F.max(known).over(order)
+        return F.when(missing & F.col("order_id").isNotNull() & (low == high), low).otherwise(F.col(name)).alias(name)
+
+    return ev.select(filled("requestor_id", is_blank("requestor_id")), "order_id", "partner_id",
+                     filled("pin_code", F.col("pin_code").isNull()), "status", "ts", "spread").distinct().drop("spread")
+
+
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per table with its row count, computed as one union of global counts."""
     parts = [df.select(F.lit(name).alias("table_name"), F.count(F.lit(1)).cast("bigint").alias("n_rows"))
