@@ -51,7 +51,6 @@ def shared_work_dir(spark: SparkSession) -> str:
         if not (master == "local" or master.startswith("local[")):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder for jobs that write tables")
         base = tempfile.mkdtemp(prefix="courierlog-")
-        spark.conf.set("spark.checkpoint.dir", base)
         spark.sparkContext.setCheckpointDir(base)
     return f"{base.rstrip('/')}/courierlog-{uuid.uuid4().hex}"
 

@@ -408,14 +408,13 @@ def incremental_requestor_refresh(spark: SparkSession, data_dir: str, work_dir:
 
 
 def order_current_status(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Latest status per order over the loaded log and the uploads, kept as a table keyed by order."""
+    """Latest status per order: a table started from the loaded log and upserted with the uploads."""
     ctx = Context(spark, data_dir)
-    good = csv_lines.csv_event_ingest(ctx.table("upload_lines"), ctx.vocab).select(*staging.EVENT_COLUMNS)
-    rows = ctx.canonical(ctx.table("status_events").select(*staging.EVENT_COLUMNS).unionByName(good))
-    state = refresh.order_current_status(rows)
-    path = (work_dir or shared_work_dir(spark)) + "/order_current_status"
-    staging.overwrite_table(state, path)
-    return refresh.current_status_columns(spark.read.parquet(path))
+    orders = refresh.OrderStatusTable(spark, (work_dir or shared_work_dir(spark)) + "/order_current_status")
+    orders.start(ctx.events())
+    uploaded = csv_lines.csv_event_ingest(ctx.table("upload_lines"), ctx.vocab).select(*staging.EVENT_COLUMNS)
+    orders.upsert(ctx.canonical(uploaded), 0)
+    return orders.read()
 
 
 # ---- streaming ----------------------------------------------------------------------------
@@ -470,12 +469,20 @@ def partner_handoff_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.partner_handoff_components(Context(spark, data_dir).table("status_events"))
 
 
-def cancellation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.cancellation_risk_scores(Context(spark, data_dir).events()).select("order_id", "p_cancel")
+def cancellation_risk_model(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Score the held-out orders and write the area under their ROC curve to ``cancellation_risk_measures``."""
+    ctx, r = _refresher(spark, data_dir, work_dir)
+    scores = models.cancellation_risk_scores(ctx.events())
+    r.replace("cancellation_risk_measures", spark.range(1).select(F.lit(models.held_out_auc(scores)).alias("held_out_auc")))
+    return scores.select("order_id", "p_cancel")
 
 
-def delivery_minutes_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.delivery_minutes_predictions(Context(spark, data_dir).events()).select("order_id", "predicted_minutes")
+def delivery_minutes_model(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Predict the held-out orders and write their errors to ``delivery_minutes_measures``."""
+    ctx, r = _refresher(spark, data_dir, work_dir)
+    predictions = models.delivery_minutes_predictions(ctx.events())
+    r.replace("delivery_minutes_measures", models.mean_absolute_errors(predictions))
+    return predictions.select("order_id", "predicted_minutes")
 
 
 def pin_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

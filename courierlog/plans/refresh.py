@@ -231,13 +231,51 @@ def current_status_columns(state: DataFrame) -> DataFrame:
     )
 
 
-def merge_current_status(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Upsert by ``order_id``: keep the later row in event order and add the counts."""
-    o = old.select("order_id", F.col("last").alias("o_last"), F.col("n_events").alias("o_n"))
-    n = new.select(F.col("order_id").alias("n_order"), F.col("last").alias("n_last"), F.col("n_events").alias("n_n"))
-    j = o.join(n, o.order_id == n.n_order, "full_outer")
-    return j.select(
-        F.coalesce("order_id", "n_order").alias("order_id"),
-        F.greatest("o_last", "n_last").alias("last"),
-        (F.coalesce("o_n", F.lit(0)) + F.coalesce("n_n", F.lit(0))).cast("bigint").alias("n_events"),
-    )
+STATUS_CHANGES = """order_id string, last struct<ts timestamp_ntz, rank int, partner_id string, pin_code int,
+    requestor_id string, status string, label string>, n_events long"""
+
+
+class OrderStatusTable:
+    """A table of each order's latest status, upserted by sets of new rows.
+
+    Every numbered set is stored as its own result per order, and reading merges them by order. So an
+    upsert costs what its rows cost, not what the table does, and a repeated one replaces itself. Every
+    ``merge_every`` sets the table is merged into a new base, which keeps reads short.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, merge_every: int = 50):
+        self.spark, self.root, self.merge_every = spark, root, merge_every
+
+    def started(self) -> bool:
+        return staging.path_exists(self.spark, f"{self.root}/base/through=-1")
+
+    def start(self, rows: DataFrame) -> None:
+        """Begin with the orders of ``rows``, the sets numbered from 0 to follow."""
+        self._write_base(order_current_status(rows), -1)
+
+    def upsert(self, rows: DataFrame, number: int) -> None:
+        changes = order_current_status(rows).withColumn("number", F.lit(number))
+        staging.overwrite_partitions(changes, f"{self.root}/changes", ["number"])
+        if number - self._merged_through() >= self.merge_every:
+            self._write_base(self._merged(), number)
+
+    def read(self) -> DataFrame:
+        return current_status_columns(self._merged())
+
+    def _write_base(self, orders: DataFrame, through: int) -> None:
+        staging.overwrite_partitions(orders.withColumn("through", F.lit(through)), f"{self.root}/base", ["through"])
+
+    def _base(self) -> DataFrame:
+        return self.spark.read.schema(f"{STATUS_CHANGES}, through int").parquet(f"{self.root}/base")
+
+    def _merged_through(self) -> int:
+        last = self._base().agg(F.max("through")).first()[0]
+        return -1 if last is None else last
+
+    def _merged(self) -> DataFrame:
+        through = self._merged_through()
+        orders = self._base().where(F.col("through") == through).drop("through")
+        if staging.path_exists(self.spark, f"{self.root}/changes"):
+            changes = self.spark.read.schema(f"{STATUS_CHANGES}, number int").parquet(f"{self.root}/changes")
+            orders = orders.unionByName(changes.where(F.col("number") > through).drop("number"))
+        return orders.groupBy("order_id").agg(F.max("last").alias("last"), F.sum("n_events").alias("n_events"))

@@ -50,5 +50,10 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p))
+
+
 def row_count(df: DataFrame, name: str) -> DataFrame:
     return df.select(F.lit(name).alias("table_name"), F.count(F.lit(1)).cast("bigint").alias("n_rows"))

@@ -1,25 +1,56 @@
 """Held-out quality of the learned jobs."""
 
+import datetime as dt
 import os
+import tempfile
 
+from courierlog import jobs
 from courierlog.context import Context
-from courierlog.plans import models
+from courierlog.plans import models, quality
+from courierlog.schema import EVENT_COLUMNS
+from tests.fixtures import canonical_events, golden_events
 
 
-def test_cancellation_risk_auc(spark, data_root):
-    ev = Context(spark, os.path.join(data_root, "sf0.01")).events()
-    scores = models.cancellation_risk_scores(ev)
-    p = [r["p_cancel"] for r in scores.select("p_cancel").collect()]
+def test_cancellation_risk_ranks_held_out_orders(spark, data_root):
+    work = tempfile.mkdtemp(prefix="models-", dir="/tmp")
+    scores = jobs.cancellation_risk_model(spark, os.path.join(data_root, "sf0.01"), work)
+    p = [r["p_cancel"] for r in scores.collect()]
     assert p and all(0.0 <= x <= 1.0 for x in p)
-    assert models.held_out_auc(scores) >= 0.58
+    measured = spark.read.parquet(f"{work}/cancellation_risk_measures").first()["held_out_auc"]
+    print("ROC area", measured)
+    assert measured >= 0.58
 
 
 def test_delivery_minutes_beat_the_median(spark, data_root):
-    ev = Context(spark, os.path.join(data_root, "sf0.01")).events()
-    pred = models.delivery_minutes_predictions(ev)
-    model_mae, baseline_mae = models.mean_absolute_errors(pred, models.training_median_deliver(ev))
-    assert pred.where("predicted_minutes < 0").count() == 0
-    assert model_mae <= 0.95 * baseline_mae
+    work = tempfile.mkdtemp(prefix="models-", dir="/tmp")
+    predicted = jobs.delivery_minutes_model(spark, os.path.join(data_root, "sf0.01"), work)
+    assert predicted.where("predicted_minutes < 0 or predicted_minutes is null").count() == 0 < predicted.count()
+    measured = spark.read.parquet(f"{work}/delivery_minutes_measures").first()
+    print("errors", measured)
+    assert measured["held_out_error"] <= 0.95 * measured["median_error"]
+
+
+def test_partner_clusters_leave_missing_stage_times_missing(spark):
+    # Two fast and two slow partners, and one that never delivered.
+    rows = []
+    for i, (partner, minutes) in enumerate([("P1", 10), ("P2", 11), ("P3", 50), ("P4", 51), ("P5", None)]):
+        start = dt.datetime(2025, 1, 10, 10)
+        rows.append(("R", f"O{i}", "", 1, "PendingAssignment", start))
+        rows.append(("R", f"O{i}", partner, 1, "Accepted", start + dt.timedelta(minutes=1)))
+        if minutes:
+            rows.append(("R", f"O{i}", partner, 1, "Delivered", start + dt.timedelta(minutes=minutes)))
+    got = {r["partner_id"]: r for r in models.partner_profile_clusters(canonical_events(spark, rows), k=3).collect()}
+    assert got.keys() == {"P1", "P2", "P3", "P4", "P5"}
+    assert got["P5"]["mean_deliver_minutes"] is None and got["P1"]["mean_deliver_minutes"] == 10
+    groups = [{got[p]["cluster"] for p in group} for group in (("P1", "P2"), ("P3", "P4"), ("P5",))]
+    assert all(len(g) == 1 for g in groups) and len(set.union(*groups)) == 3
+
+
+def test_preview_returns_rows_of_the_log(spark):
+    ev = golden_events(spark)
+    rows = quality.preview_rows(ev, 3)
+    assert rows.columns == EVENT_COLUMNS and rows.count() == 3
+    assert rows.exceptAll(ev.select(*EVENT_COLUMNS)).isEmpty()
 
 
 def test_forecast_covers_every_area_with_history(spark, data_root):

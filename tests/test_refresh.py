@@ -54,8 +54,10 @@ def test_current_status_merge_equals_one_pass(spark, data_root):
     ctx = Context(spark, data_dir)
     ev = ctx.events()
     half_a, half_b = ev.randomSplit([0.5, 0.5], seed=7)
-    merged = refresh.merge_current_status(refresh.order_current_status(half_a), refresh.order_current_status(half_b))
-    got = rows_of_spark(refresh.current_status_columns(merged))
+    orders = refresh.OrderStatusTable(spark, shared_work_dir(spark))
+    orders.start(half_a)
+    orders.upsert(half_b, 0)
+    got = rows_of_spark(orders.read())
     want = rows_of_spark(refresh.current_status_columns(refresh.order_current_status(ev)))
     assert got == want, diff(got, want)
 

@@ -1,5 +1,6 @@
 """Streams stopped and restarted over late, out-of-order files end equal to the batch jobs."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -9,6 +10,7 @@ from courierlog.context import Context
 from courierlog.plans import partners, requestors
 from courierlog.schema import EVENT_COLUMNS
 from courierlog.streaming import jobs as streaming
+from tests.fixtures import canonical_events
 from tests.oracle_compare import diff, rows_of_spark
 
 
@@ -86,6 +88,24 @@ def test_order_status_upsert_survives_restart(spark, data_root):
     rows = ctx.canonical(ctx.table("status_events").select(*EVENT_COLUMNS).unionByName(good))
     want = rows_of_spark(refresh.current_status_columns(refresh.order_current_status(rows)))
     assert got == want, diff(got, want)
+    bad = spark.read.parquet(f"{root}/quarantine").drop("batch_id")
+    assert rows_of_spark(bad) == rows_of_spark(csv_lines.quarantined(csv_lines.parse_lines(lines, ctx.vocab)))
+
+
+def test_order_status_table_merges_and_repeats_upserts(spark):
+    # Five orders; every set of rows moves one of them on. All rows are made up for the test.
+    from courierlog.plans import refresh
+
+    def rows(hour, *ids):
+        return canonical_events(spark, [("R", o, "P", 1, "Accepted", dt.datetime(2025, 1, 1, hour)) for o in ids])
+
+    orders = refresh.OrderStatusTable(spark, tempfile.mkdtemp(prefix="orders-", dir="/tmp"), merge_every=2)
+    orders.start(rows(0, *"ABCDE"))
+    for n, o in enumerate("ABCDA"):
+        orders.upsert(rows(n + 1, o), n)
+        orders.upsert(rows(n + 1, o), n)
+    got = {r["order_id"]: (r["status_ts"].hour, r["n_events"]) for r in orders.read().collect()}
+    assert got == {"A": (5, 3), "B": (2, 2), "C": (3, 2), "D": (4, 2), "E": (0, 1)}
 
 
 def test_upload_ingest_stream_emits_each_line_once(spark, data_root):
