@@ -7,8 +7,6 @@ from courierlog.functions.columns import (
     elapsed_seconds,
     elapsed_minutes,
     ratio_half_up,
-    month_of,
-    year_of,
     months_between_keys,
 )
 
@@ -19,7 +17,5 @@ __all__ = [
     "elapsed_seconds",
     "elapsed_minutes",
     "ratio_half_up",
-    "month_of",
-    "year_of",
     "months_between_keys",
 ]

@@ -34,14 +34,6 @@ def is_named_partner(partner: Column | str = "partner_id") -> Column:
     return ~is_blank(partner)
 
 
-def month_of(ts: Column | str) -> Column:
-    return F.month(_col(ts))
-
-
-def year_of(ts: Column | str) -> Column:
-    return F.year(_col(ts))
-
-
 def elapsed_seconds(start: Column | str, end: Column | str) -> Column:
     """Signed whole seconds from ``start`` to ``end``."""
     return F.timestamp_diff("SECOND", _col(start), _col(end))

@@ -23,23 +23,3 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if schema is None:
         return df
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
-def status_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "status_events")
-
-
-def status_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "status_codes")
-
-
-def pin_areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "pin_areas")
-
-
-def upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "upload_files")
-
-
-def upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "upload_lines")
