@@ -9,9 +9,10 @@ linked documents form groups.
    falls on it. Samples that two documents share cancel out, so the population count of the
    XOR of two sketches estimates their similarity, sharpest where it is high.
 2. Documents with the same word sequence collapse into one node.
-3. Every band bucket offers its smallest node to each other member, never all pairs. Offers
-   whose sketches come near the threshold join nodes into families, which hold every pair
-   that can be linked.
+3. Every band bucket offers its smallest node to each other member. Offers whose sketches
+   come near the threshold join nodes into families. In a bucket that still holds several
+   families, as where unlike documents share passages, each member outside the largest is then
+   held against all others by sketch, so that families hold every pair that shares a bucket.
 4. Families are compared on their full sets in tiles of bounded size. Each tile returns a
    spanning forest of its links. Large families are first compared within tiles that share a
    few seed documents; then what stayed outside the largest group is compared with the rest.
@@ -43,6 +44,8 @@ SKETCH_BITS = 512
 #: A sketch estimate this far below the threshold (over four standard errors) still leads to a full comparison.
 ESTIMATE_SLACK = 0.18
 TILE_ROWS, TILE_BYTES = 2048, 8 << 20
+#: Sketches that are compared in one task.
+SKETCH_ROWS = 8192
 SEEDS = 16
 
 _SAMPLES = BANDS * ROWS
@@ -161,6 +164,63 @@ def _links(tiles: DataFrame, percent: int) -> DataFrame:
     return tiles.groupBy("group", "tile").applyInArrow(compare, "node long, other long")
 
 
+def _meetings(tile: pa.Table, least: float) -> pa.Table:
+    """Families with a pair of similar sketches in one bucket, enough to connect them."""
+    band = tile.column("band").to_numpy()
+    order = np.argsort(band, kind="stable")
+    band = band[order]
+    sketch = np.frombuffer(b"".join(tile.column("sketch").to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64)[order]
+    names, family = np.unique(tile.column("family").to_numpy()[order], return_inverse=True)
+    root, ones, others = np.arange(len(names)), [], []
+
+    def find(x: int) -> int:
+        while root[x] != x:
+            x = int(root[x])
+        return x
+
+    at = np.arange(len(band))
+    for step in range(1, len(band)):  # each row with the one ``step`` rows on, in all buckets at once
+        at = at[:np.searchsorted(at, len(band) - step)]
+        at = at[band[at] == band[at + step]]
+        if not len(at):
+            break
+        apart = at[family[at] != family[at + step]]
+        bits = np.bitwise_count(sketch[apart] ^ sketch[apart + step]).sum(axis=1, dtype=np.int64)
+        near = apart[estimated_similarity(bits) >= least]
+        for a, b in zip(family[near].tolist(), family[near + step].tolist(), strict=True):
+            one, other = find(a), find(b)
+            if one != other:
+                root[max(one, other)] = min(one, other)
+                ones.append(int(names[one]))
+                others.append(int(names[other]))
+        if len(near):
+            while (root != root[root]).any():
+                root = root[root]
+            family = root[family]
+    return pa.table({"node": pa.array(ones, pa.int64()), "other": pa.array(others, pa.int64())})
+
+
+def _across_families(banded: DataFrame, families: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
+    """Pairs of families that meet in a bucket with similar members. A node without a family is its own."""
+    members = stored(banded.join(families, "node", "left").select("band", "node", F.coalesce("component", "node").alias("family")))
+    sizes = members.groupBy("band", "family").agg(F.count("*").alias("n")).groupBy("band").agg(
+        F.max(F.struct("n", "family"))["family"].alias("main"), F.sum("n").alias("n"), (F.sum("n") - F.max("n")).alias("n_out"))
+    mixed = stored(sizes.where("n_out > 0").select(
+        "band", "main", F.ceil(F.col("n_out") / SKETCH_ROWS).alias("probes"), F.ceil(F.col("n") / SKETCH_ROWS).alias("bases"), "n"))
+    packs = max(1, -(-(mixed.agg(F.sum("n")).first()[0] or 0) // SKETCH_ROWS))
+    h, one = F.xxhash64("node"), F.lit(1).cast("bigint")
+    base = F.transform(F.sequence(one, F.col("probes")), lambda k: (k - 1) * F.col("bases") + F.pmod(h, F.col("bases")))
+    probe = F.transform(F.sequence(one, F.col("bases")), lambda k: F.pmod(h, F.col("probes")) * F.col("bases") + k - 1)
+    tiles = members.join(small_side(mixed), "band").select(
+        "band", "node", "family", F.when(F.col("bases") > 1, F.col("band")).otherwise(F.pmod(F.xxhash64("band"), F.lit(packs))).alias("group"),
+        F.explode(F.when(F.col("family") == F.col("main"), base).otherwise(F.array_union(base, probe))).alias("tile"))
+
+    def compare(tile: pa.Table) -> pa.Table:
+        return _meetings(tile, least)
+
+    return tiles.join(sketches, "node").groupBy("group", "tile").applyInArrow(compare, "node long, other long")
+
+
 def _tiles_needed(rows, n_bytes):
     return F.greatest(F.ceil(rows / TILE_ROWS), F.ceil(n_bytes / TILE_BYTES), F.lit(1)).cast("int")
 
@@ -232,6 +292,9 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     pairs = pairs.join(sketches, "node").join(
         sketches.select(F.col("node").alias("other"), F.col("sketch").alias("other_sketch")), "other")
     families = connected_components(_similar(pairs, threshold - 0.25).select("node", "other"))
+    met = stored(_across_families(banded.join(offers.select("band"), "band"), families, sketches, threshold - ESTIMATE_SLACK))
+    if not met.isEmpty():
+        families = connected_components(families.select("node", F.col("component").alias("other")).unionByName(met))
 
     totals = families.join(nodes.select("node", "n_bytes"), "node").groupBy("component").agg(
         F.count("*").alias("rows"), F.sum("n_bytes").alias("b"))

@@ -58,6 +58,19 @@ def test_near_duplicate_groups_equal_all_pairs(docs, empty):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def test_near_duplicates_are_found_among_documents_of_shared_clauses(spark):
+    clauses, rng, rows = [_words(1000 + k, 20) for k in range(100)], random.Random(3), []
+    for i in range(500):
+        mine = [clauses[k] for k in sorted(rng.sample(range(100), 60))]
+        rows.append((i, " ".join(mine)))
+        if i % 10 == 0:
+            for k in rng.sample(range(60), 5):
+                mine[k] = _words(5000 + 100 * i + k, 20)
+            rows.append((1000 + i, " ".join(mine)))
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i % 1000 for i, _ in rows}
+
+
 def test_leaks_need_question_and_answer(spark, empty):
     question, answer, other = _words(1, 30) + ".", _words(2, 12) + ".", _words(3, 60)
     docs = spark.createDataFrame([(1, f"{other} {question} {answer} {other}"), (2, f"{other} {question} {other}"), (3, other), (4, None), (None, answer),
