@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courierlog.context import stored
+from courierlog.context import small_side, stored
 from courierlog.llm.batches import map_batches
 from courierlog.llm.wordscan import scan_words
 
@@ -126,28 +126,41 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["doc_id", "text_key", "base", "near"])
 
 
-def _texts_with(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """``term, texts``: in how many documents each of the ``terms`` occurs (and some others, which share their bits)."""
+def _bitmap(terms: DataFrame):
+    """A broadcast bitmap that holds the ``terms`` (and some others, which share their bits)."""
     slot = F.pmod(F.col("term"), F.lit(BITMAP_BITS))
     words = terms.groupBy(F.floor(slot / 64).cast("int").alias("at")).agg(
         F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(term, {BITMAP_BITS}) % 64 as int))")).alias("bits")).collect()
     bitmap = np.zeros(BITMAP_BITS // 64, dtype=np.int64)
     for row in words:  # at most BITMAP_BITS / 64 rows
         bitmap[row["at"]] = row["bits"]
-    shared = docs.sparkSession.sparkContext.broadcast(np.unpackbits(bitmap.view(np.uint8), bitorder="little").astype(bool))
+    return terms.sparkSession.sparkContext.broadcast(np.unpackbits(bitmap.view(np.uint8), bitorder="little").astype(bool))
+
+
+def _texts_with(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """``term, texts``: in how many distinct texts each of the ``terms`` occurs. ``text_key`` is null in texts without copies."""
+    shared = _bitmap(terms)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            copied, keys = batch.column("text_key").is_valid().to_numpy(zero_copy_only=False), batch.column("text_key").fill_null(0).to_numpy()
             for block in scan_words(batch.column("text"), lower=True):
                 hit = np.flatnonzero(shared.value[(block.hash & np.uint64(BITMAP_BITS - 1)).astype(np.int64)])
                 owner = np.searchsorted(block.first, hit, side="right")
                 order = np.lexsort((owner, block.hash[hit]))
                 term, owner = block.hash[hit][order], owner[order]
                 fresh = np.concatenate([[True], (term[1:] != term[:-1]) | (owner[1:] != owner[:-1])])[:len(term)]
-                term, texts = np.unique(term[fresh], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(term.view(np.int64)), pa.array(texts)], names=["term", "texts"])
+                term, row = term[fresh].view(np.int64), owner[fresh] - 1 + block.row0
+                again = copied[row]
+                single, texts = np.unique(term[~again], return_counts=True)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.concatenate([np.zeros(len(single), np.int64), keys[row[again]]]), mask=np.arange(len(single) + again.sum()) < len(single)),
+                    pa.array(np.concatenate([single, term[again]])), pa.array(np.concatenate([texts, np.ones(again.sum(), np.int64)]))],
+                    names=["text_key", "term", "texts"])
 
-    return map_batches(docs.select("text"), count, "term long, texts long").groupBy("term").agg(F.sum("texts").alias("texts"))
+    counts = map_batches(docs.select("text_key", "text"), count, "text_key long, term long, texts long").groupBy("text_key", "term").agg(
+        F.when(F.col("text_key").isNull(), F.sum("texts")).otherwise(1).alias("texts"))
+    return counts.groupBy("term").agg(F.sum("texts").alias("texts"))
 
 
 def find_personal_data(docs: DataFrame, max_disclosure: float = MAX_DISCLOSURE) -> DataFrame:
@@ -157,9 +170,10 @@ def find_personal_data(docs: DataFrame, max_disclosure: float = MAX_DISCLOSURE)
     give them away, by place. ``kind`` counts through ``KINDS``. A null text has none.
     """
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    rows = rows.withColumn("text_key", F.xxhash64("text"))
     span = "array<struct<kind:int,start:bigint,end:bigint>>"
     found = stored(map_batches(
-        rows.withColumn("text_key", F.xxhash64("text")), _scan, f"doc_id long, text_key long, base {span}, near array<struct<entity:string,term:bigint,start:bigint,end:bigint>>"
+        rows, _scan, f"doc_id long, text_key long, base {span}, near array<struct<entity:string,term:bigint,start:bigint,end:bigint>>"
     ).withColumn("row", F.monotonically_increasing_id()))
     near = found.select("row", "text_key", F.explode("near").alias("n")).select("row", "text_key", "n.*")
     together = near.select("entity", "term", "text_key").distinct().groupBy("entity", "term").agg(F.count("*").alias("both"))
@@ -167,10 +181,12 @@ def find_personal_data(docs: DataFrame, max_disclosure: float = MAX_DISCLOSURE)
     if together.isEmpty():
         return found.select("doc_id", "base", F.array().cast(span).alias("revealing"))
     holders = near.select("entity", "text_key").distinct().groupBy("entity").agg(F.count("*").alias("holders"))
-    total = float(found.count())
-    texts = stored(_texts_with(rows, together.select("term").distinct()))
+    distinct = stored(found.groupBy("text_key").agg(F.count("*").alias("copies")))
+    total = float(distinct.count())
+    copied = distinct.where("copies > 1").select("text_key", F.col("text_key").alias("copied"))
+    counted = rows.join(small_side(copied), "text_key", "left").select(F.col("copied").alias("text_key"), "text")
+    texts = stored(_texts_with(counted, together.select("term").distinct()))
     known = together.join(texts, "term").join(holders, "entity")
-    # Copies of a text count once near an entity and each time elsewhere, which can only lower the estimate.
     information = F.log(total / F.col("holders"))
     shared = F.log(total * F.col("both") / (F.col("holders") * F.greatest("texts", "both")))
     revealing = known.where((information > 0) & (shared / information > max_disclosure)).select("entity", "term")

@@ -128,6 +128,13 @@ def test_entities_and_the_words_that_reveal_them(spark, docs):
     assert all(not r["base"] for r in personal_data.find_personal_data(docs).collect())
 
 
+def test_copies_of_a_text_count_once_for_revealing_words(spark):
+    rows = [(i, f"{_words(i, 20)} captain ann@ship.org") for i in range(4)] + [(i, _words(i, 30)) for i in range(10, 60)]
+    rows += [(100 + i, rows[0][1]) for i in range(40)]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"] for r in found if r["revealing"]} == {*range(4), *range(100, 140)}
+
+
 def test_token_counts_across_blocks(spark):
     rng, end = random.Random(5), 9
     files = {f: [[rng.randrange(9) for _ in range(rng.choice([0, 1, 3, 40]))] for _ in range(30)] for f in "ab"}
