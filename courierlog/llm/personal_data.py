@@ -4,7 +4,7 @@ Removing an e-mail address or a number is not enough where the words around it n
 person again and again. How much a word reveals of an entity is estimated from the corpus: their
 pointwise mutual information over the entity's own information content is 1 when the word
 occurs only together with the entity, and 0 when the two are unrelated. Words that reveal more
-than ``MAX_DISCLOSURE`` are marked too, in the documents that hold the entity.
+than ``MAX_DISCLOSURE`` are marked too, wherever they occur.
 
 The estimate counts distinct texts over all documents. Words are counted only if they occur near an
 entity in enough of them; a bitmap of fixed size, sent to every executor, tells which.
@@ -163,6 +163,25 @@ def _texts_with(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return counts.groupBy("term").agg(F.sum("texts").alias("texts"))
 
 
+def _places(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """``text_key, term, start, end`` of every occurrence of the ``terms`` (and of some others, which share their bits)."""
+    shared = _bitmap(terms)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column("text_key").to_numpy()
+            for block in scan_words(batch.column("text"), lower=True):
+                hit = np.flatnonzero(shared.value[(block.hash & np.uint64(BITMAP_BITS - 1)).astype(np.int64)])
+                owner = np.searchsorted(block.first, hit, side="right") - 1
+                chars = np.concatenate([[0], np.cumsum((block.data & 0xC0) != 0x80)])
+                begin = chars[block.offsets[owner]]
+                yield pa.RecordBatch.from_arrays([pa.array(a) for a in (
+                    keys[owner + block.row0], block.hash[hit].view(np.int64), chars[block.start[hit]] - begin, chars[block.end[hit]] - begin)],
+                    names=["text_key", "term", "start", "end"])
+
+    return map_batches(docs.select("text_key", "text"), find, "text_key long, term long, start long, end long")
+
+
 def find_personal_data(docs: DataFrame, max_disclosure: float = MAX_DISCLOSURE) -> DataFrame:
     """``doc_id, base, revealing`` for every row of ``docs`` (doc_id, text).
 
@@ -174,8 +193,8 @@ def find_personal_data(docs: DataFrame, max_disclosure: float = MAX_DISCLOSURE)
     span = "array<struct<kind:int,start:bigint,end:bigint>>"
     found = stored(map_batches(
         rows, _scan, f"doc_id long, text_key long, base {span}, near array<struct<entity:string,term:bigint,start:bigint,end:bigint>>"
-    ).withColumn("row", F.monotonically_increasing_id()))
-    near = found.select("row", "text_key", F.explode("near").alias("n")).select("row", "text_key", "n.*")
+    ))
+    near = found.select("text_key", F.explode("near").alias("n")).select("text_key", "n.*")
     together = near.select("entity", "term", "text_key").distinct().groupBy("entity", "term").agg(F.count("*").alias("both"))
     together = stored(together.where(F.col("both") >= MIN_TEXTS))
     if together.isEmpty():
@@ -189,11 +208,13 @@ def find_personal_data(docs: DataFrame, max_disclosure: float = MAX_DISCLOSURE)
     known = together.join(texts, "term").join(holders, "entity")
     information = F.log(total / F.col("holders"))
     shared = F.log(total * F.col("both") / (F.col("holders") * F.greatest("texts", "both")))
-    revealing = known.where((information > 0) & (shared / information > max_disclosure)).select("entity", "term")
-    marked = near.join(revealing, ["entity", "term"]).select(
-        "row", F.struct(F.lit(KINDS.index("term")).alias("kind"), "start", "end").alias("span")).distinct()
-    marked = marked.groupBy("row").agg(F.array_sort(F.collect_list("span")).alias("revealing"))
-    return found.join(marked, "row", "left").select("doc_id", "base", F.coalesce("revealing", F.array().cast(span)).alias("revealing"))
+    revealing = known.where((information > 0) & (shared / information > max_disclosure)).select("term")
+    revealing = stored(revealing.distinct())
+    marked = _places(rows, revealing).join(small_side(revealing), "term").select(
+        "text_key", F.struct(F.lit(KINDS.index("term")).alias("kind"), "start", "end").alias("span")).distinct()
+    marked = marked.groupBy("text_key").agg(F.array_sort(F.collect_list("span")).alias("revealing"))
+    free = F.filter("revealing", lambda w: ~F.exists("base", lambda e: (e["start"] < w["end"]) & (w["start"] < e["end"])))
+    return found.join(marked, "text_key", "left").select("doc_id", "base", F.coalesce(free, F.array().cast(span)).alias("revealing"))
 
 
 def sanitised(text, spans):

@@ -135,6 +135,15 @@ def test_copies_of_a_text_count_once_for_revealing_words(spark):
     assert {r["doc_id"] for r in found if r["revealing"]} == {*range(4), *range(100, 140)}
 
 
+def test_revealing_words_are_marked_away_from_the_entity(spark):
+    rows = [(i, f"Captain é {_words(i, 20)} captain ann@ship.org") for i in range(4)] + [(i, _words(i, 30)) for i in range(10, 60)]
+    rows.append((5, f"é {_words(5, 20)} captain"))
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts = dict(rows)
+    assert {r["doc_id"]: [texts[r["doc_id"]][s["start"]:s["end"]] for s in r["revealing"]] for r in found if r["revealing"]} == {
+        **{i: ["Captain", "captain"] for i in range(4)}, 5: ["captain"]}
+
+
 def test_token_counts_across_blocks(spark):
     rng, end = random.Random(5), 9
     files = {f: [[rng.randrange(9) for _ in range(rng.choice([0, 1, 3, 40]))] for _ in range(30)] for f in "ab"}
