@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from courierlog.llm import (compression_quality, decontamination, mixing, near_duplicates, personal_data, preferences, quality_rules,
                             secret_scan, sharding, token_counts)
 
@@ -81,6 +82,17 @@ def test_leaks_need_question_and_answer(spark, empty):
     assert decontamination.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_stages_tell_rows_apart_without_ids(spark, tmp_path):
+    question, answer, clean = _words(1, 30) + ".", _words(2, 12) + ".", _words(3, 60)
+    spark.createDataFrame([(7, f"{question} {answer}")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    leak, other = f"{clean} {question} {answer}", _words(4, 60)
+    docs = spark.createDataFrame([(None, leak), (1, leak), (1, clean), (None, other), (2, other), (None, other), (1, other)], "doc_id long, text string")
+    left = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert left.count() == 5 and left.where(F.col("text") == leak).isEmpty()
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert sorted(map(tuple, left.collect())) == sorted([(1, leak), (1, clean), (1, other)])
+
+
 def test_mix_meets_targets(docs, empty):
     rows = mixing.mix_sources(docs).collect()
     words = {}
