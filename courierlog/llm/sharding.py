@@ -66,12 +66,19 @@ def _planned(rows: DataFrame, shards: int | None, target_bytes: int | None) -> t
     total = rows.agg(F.sum("_size")).first()[0] or 0
     shards = shards or max(1, -(-total // target_bytes))
     part = max(1, total // (shards * PARTS_PER_SHARD))
-    groups = rows.groupBy("_key").agg(F.sum("_size").alias("b"), F.count("*").alias("n")).where(f"n > 1 and b > {total // shards}")
+    groups = rows.groupBy("_key").agg(
+        F.sum("_size").alias("b"), F.count("*").alias("n"), (F.log2(F.max("_size")) / 31).alias("by_length"),
+        F.min("by_source").alias("by_source"), F.min("by_language").alias("by_language")).where(f"n > 1 and b > {total // shards}")
     # Fewer groups than shards can each be larger than a shard.
-    large = stored(groups.select("_key", F.ceil(F.col("b") / part).alias("_parts")))
+    groups = stored(groups.select("_key", F.ceil(F.col("b") / part).alias("_parts"), *DIMENSIONS))
+    large = groups.select("_key", "_parts")
     points = _parts(rows, large).groupBy("_key", "_part").agg(
         F.sum("_size").alias("weight"), (F.log2(F.max("_size")) / 31).alias("by_length"),
         F.min("by_source").alias("by_source"), F.min("by_language").alias("by_language"))
+    points = stored(points)
+    # A row without an id may get another part each time it is read, so that parts without a row need a shard, too.
+    every = groups.select("_key", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_parts") - 1)).alias("_part"), F.lit(1).cast("bigint").alias("weight"), *DIMENSIONS)
+    points = points.unionByName(every.join(points, ["_key", "_part"], "left_anti"))
     return large, _tree(stored(points), shards, part)
 
 

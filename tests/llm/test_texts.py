@@ -119,6 +119,11 @@ def test_shards_are_gapless_and_keep_copies_together(docs, empty):
     assert sharding.shard_documents(docs, target_bytes=50_000).count() == docs.count()
 
 
+def test_copies_without_ids_all_get_a_shard(spark):
+    docs = spark.createDataFrame([(None, _words(1, 50), "s0", "en")] * 300, "doc_id long, text string, source string, lang string").repartition(7)
+    assert sharding.shard_documents(docs, shards=4).count() == 300
+
+
 def test_secrets(spark, docs):
     token = "q7Zp2Lx9Vb4Nc8Rt1Ks5Wd3"
     text = f'é api_key: "abcdefgh12" password=short AKIA{"Z" * 12} {"0af" * 12} {token} 123e4567-e89b-42d3-a456-426614174000'
