@@ -138,29 +138,24 @@ def _bitmap(terms: DataFrame):
 
 
 def _texts_with(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """``term, texts``: in how many distinct texts each of the ``terms`` occurs. ``text_key`` is null in texts without copies."""
+    """``term, texts``: in how many distinct texts each of the ``terms`` occurs. Each of a text's ``copies`` counts in part."""
     shared = _bitmap(terms)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            copied, keys = batch.column("text_key").is_valid().to_numpy(zero_copy_only=False), batch.column("text_key").fill_null(0).to_numpy()
+            copies = batch.column("copies").to_numpy()
             for block in scan_words(batch.column("text"), lower=True):
                 hit = np.flatnonzero(shared.value[(block.hash & np.uint64(BITMAP_BITS - 1)).astype(np.int64)])
                 owner = np.searchsorted(block.first, hit, side="right")
                 order = np.lexsort((owner, block.hash[hit]))
                 term, owner = block.hash[hit][order], owner[order]
                 fresh = np.concatenate([[True], (term[1:] != term[:-1]) | (owner[1:] != owner[:-1])])[:len(term)]
-                term, row = term[fresh].view(np.int64), owner[fresh] - 1 + block.row0
-                again = copied[row]
-                single, texts = np.unique(term[~again], return_counts=True)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.concatenate([np.zeros(len(single), np.int64), keys[row[again]]]), mask=np.arange(len(single) + again.sum()) < len(single)),
-                    pa.array(np.concatenate([single, term[again]])), pa.array(np.concatenate([texts, np.ones(again.sum(), np.int64)]))],
-                    names=["text_key", "term", "texts"])
+                row = owner[fresh] - 1 + block.row0
+                term, at = np.unique(term[fresh], return_inverse=True)
+                texts = np.bincount(at, weights=1 / copies[row], minlength=len(term))
+                yield pa.RecordBatch.from_arrays([pa.array(term.view(np.int64)), pa.array(texts)], names=["term", "texts"])
 
-    counts = map_batches(docs.select("text_key", "text"), count, "text_key long, term long, texts long").groupBy("text_key", "term").agg(
-        F.when(F.col("text_key").isNull(), F.sum("texts")).otherwise(1).alias("texts"))
-    return counts.groupBy("term").agg(F.sum("texts").alias("texts"))
+    return map_batches(docs.select("copies", "text"), count, "term long, texts double").groupBy("term").agg(F.round(F.sum("texts")).alias("texts"))
 
 
 def _places(docs: DataFrame, terms: DataFrame) -> DataFrame:
@@ -202,8 +197,8 @@ def find_personal_data(docs: DataFrame, max_disclosure: float = MAX_DISCLOSURE)
     holders = near.select("entity", "text_key").distinct().groupBy("entity").agg(F.count("*").alias("holders"))
     distinct = stored(found.groupBy("text_key").agg(F.count("*").alias("copies")))
     total = float(distinct.count())
-    copied = distinct.where("copies > 1").select("text_key", F.col("text_key").alias("copied"))
-    counted = rows.join(small_side(copied), "text_key", "left").select(F.col("copied").alias("text_key"), "text")
+    copied = small_side(distinct.where("copies > 1"))
+    counted = rows.join(copied, "text_key", "left").select(F.coalesce("copies", F.lit(1)).alias("copies"), "text")
     texts = stored(_texts_with(counted, together.select("term").distinct()))
     known = together.join(texts, "term").join(holders, "entity")
     information = F.log(total / F.col("holders"))
