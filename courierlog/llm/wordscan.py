@@ -1,15 +1,15 @@
 """Vectorised word scanning over Arrow text columns.
 
 Words are maximal runs of characters other than space, tab, line feed, vertical tab,
-form feed and carriage return. All of these are single bytes in UTF-8, so words are
-found and hashed on the raw bytes of a whole Arrow column with numpy, without making
-a Python object per word. Texts are handled in blocks of about a megabyte, which keeps
+form feed and carriage return, unless a caller says otherwise. All of these are single bytes
+in UTF-8, so words are found and hashed on the raw bytes of a whole Arrow column with numpy,
+without making a Python object per word. Texts are handled in blocks of about a megabyte, which keeps
 the temporary arrays small; only a single text longer than that makes a larger block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -25,6 +25,8 @@ _PUNCTUATION[list(b".,;:!?'\"()[]{}")] = True
 _LOWER = np.arange(256, dtype=np.uint64) + np.uint64(1)
 _LOWER[65:91] += np.uint64(32)
 _PLAIN = np.arange(256, dtype=np.uint64) + np.uint64(1)
+FOLD = np.arange(256, dtype=np.uint8)
+FOLD[65:91] += np.uint8(32)
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -68,8 +70,16 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets
 
 
-def scan_words(column: pa.Array, lower: bool, trim: bool = False) -> Iterator[Words]:
-    """Words of each text with a 64-bit hash; ``lower`` folds A-Z first, ``trim`` leaves out punctuation around a word."""
+def not_space(data: np.ndarray) -> tuple[np.ndarray, np.ndarray | None]:
+    return ~_SPACE[data], None
+
+
+def scan_words(column: pa.Array, lower: bool, trim: bool = False,
+               split: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray | None]] = not_space) -> Iterator[Words]:
+    """Words of each text with a 64-bit hash; ``lower`` folds A-Z first, ``trim`` leaves out punctuation around a word.
+
+    ``split`` says which bytes belong to words and, if words can touch, which bytes begin a new one.
+    """
     if not len(column):
         return
     data, offsets = text_bytes(column)
@@ -77,15 +87,19 @@ def scan_words(column: pa.Array, lower: bool, trim: bool = False) -> Iterator[Wo
     while row < len(column):
         stop = int(np.searchsorted(offsets, offsets[row] + BLOCK_BYTES, side="right")) - 1
         stop = min(max(stop, row + 1), len(column))
-        yield _scan_block(data[offsets[row]:offsets[stop]], offsets[row:stop + 1] - offsets[row], row, lower, trim)
+        yield _scan_block(data[offsets[row]:offsets[stop]], offsets[row:stop + 1] - offsets[row], row, lower, trim, split)
         row = stop
 
 
-def _scan_block(data: np.ndarray, offsets: np.ndarray, row0: int, lower: bool, trim: bool) -> Words:
+def _scan_block(data: np.ndarray, offsets: np.ndarray, row0: int, lower: bool, trim: bool,
+                split: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray | None]]) -> Words:
     filled = np.flatnonzero(offsets[1:] > offsets[:-1])
-    word = ~_SPACE[data]
+    word, fresh = split(data)
     before, after = np.empty_like(word), np.empty_like(word)
     before[1:], after[:-1] = word[:-1], word[1:]
+    if fresh is not None:
+        before &= ~fresh
+        after[:-1] &= ~fresh[1:]
     before[offsets[filled]] = False  # a word never runs on into the next text
     after[offsets[filled + 1] - 1] = False
     start, end = np.flatnonzero(word & ~before), np.flatnonzero(word & ~after) + 1
@@ -101,6 +115,13 @@ def _scan_block(data: np.ndarray, offsets: np.ndarray, row0: int, lower: bool, t
     return Words(row0, first, start, end, hashes, data, offsets)
 
 
+def word_strings(words: Words, at: np.ndarray) -> pa.Array:
+    """The words numbered ``at``, with A-Z folded."""
+    size = words.end[at] - words.start[at]
+    cuts = np.concatenate([[0], np.cumsum(size)]).astype(np.int64)
+    return pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(cuts), pa.py_buffer(FOLD[words.data[expand(words.start[at], size)]]))
+
+
 def expand(start: np.ndarray, count: np.ndarray) -> np.ndarray:
     """The positions ``start[i] .. start[i] + count[i] - 1`` of every i, one after another."""
     return np.repeat(start - (np.cumsum(count) - count), count) + np.arange(count.sum())
