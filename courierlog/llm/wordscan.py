@@ -28,7 +28,6 @@ _PLAIN = np.arange(256, dtype=np.uint64) + np.uint64(1)
 FOLD = np.arange(256, dtype=np.uint8)
 FOLD[65:91] += np.uint8(32)
 _BASE = 0x9E3779B97F4A7C15
-_BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -75,10 +74,11 @@ def not_space(data: np.ndarray) -> tuple[np.ndarray, np.ndarray | None]:
 
 
 def scan_words(column: pa.Array, lower: bool, trim: bool = False,
-               split: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray | None]] = not_space) -> Iterator[Words]:
+               split: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray | None]] = not_space,
+               seed: int = 0) -> Iterator[Words]:
     """Words of each text with a 64-bit hash; ``lower`` folds A-Z first, ``trim`` leaves out punctuation around a word.
 
-    ``split`` says which bytes belong to words and, if words can touch, which bytes begin a new one.
+    ``split`` says which bytes belong to words and, if words can touch, which bytes begin a new one. Another ``seed`` gives other hashes.
     """
     if not len(column):
         return
@@ -87,12 +87,12 @@ def scan_words(column: pa.Array, lower: bool, trim: bool = False,
     while row < len(column):
         stop = int(np.searchsorted(offsets, offsets[row] + BLOCK_BYTES, side="right")) - 1
         stop = min(max(stop, row + 1), len(column))
-        yield _scan_block(data[offsets[row]:offsets[stop]], offsets[row:stop + 1] - offsets[row], row, lower, trim, split)
+        yield _scan_block(data[offsets[row]:offsets[stop]], offsets[row:stop + 1] - offsets[row], row, lower, trim, split, _BASE + 2 * seed)
         row = stop
 
 
 def _scan_block(data: np.ndarray, offsets: np.ndarray, row0: int, lower: bool, trim: bool,
-                split: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray | None]]) -> Words:
+                split: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray | None]], base: int) -> Words:
     filled = np.flatnonzero(offsets[1:] > offsets[:-1])
     word, fresh = split(data)
     before, after = np.empty_like(word), np.empty_like(word)
@@ -110,8 +110,8 @@ def _scan_block(data: np.ndarray, offsets: np.ndarray, row0: int, lower: bool, t
             start += _PUNCTUATION[data[start]] & (end - start > 1)
     size = max(BLOCK_BYTES, 1 << int(len(data)).bit_length())
     total = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((_LOWER if lower else _PLAIN)[data] * _powers(_BASE, size)[:len(data)], out=total[1:])
-    hashes = mix((total[end] - total[start]) * _powers(_BASE_INVERSE, size)[start])
+    np.cumsum((_LOWER if lower else _PLAIN)[data] * _powers(base, size)[:len(data)], out=total[1:])
+    hashes = mix((total[end] - total[start]) * _powers(pow(base, -1, 1 << 64), size)[start])
     return Words(row0, first, start, end, hashes, data, offsets)
 
 
