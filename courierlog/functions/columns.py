@@ -6,6 +6,8 @@ expressions, so they stay inside whole-stage code generation.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def wall_time(value: dt.datetime) -> Column:
+    """A literal without time zone. As text, it passes neither through the process's zone nor the session's."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def is_blank(c: Column | str) -> Column:
     """NULL, empty, or made only of spaces. Tabs and other whitespace are content."""
     c = _col(c)

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from courierlog.context import Context, shared_work_dir
 from courierlog.operators import funnel
 from courierlog.operators.vocabulary import status_normalization as _status_normalization
-from courierlog.plans import (approx, customers, graph, models, orders, partner_reports, partners, quality, refresh,
-                              requestors, uploads)
+from courierlog.plans import (approx, customers, graph, models, orders, partner_ids, partner_reports, partners, process, quality,
+                              refresh, requestors, uploads)
 from courierlog.schema import REQUESTOR_STATS_COLUMNS
 from courierlog.sources import csv_lines, staging
 from courierlog.streaming import jobs as streaming
@@ -137,6 +137,29 @@ def order_status_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.order_status_paths(Context(spark, data_dir).events())
 
 
+def delivery_odds_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    ctx = Context(spark, data_dir)
+    return process.delivery_odds_by_status(ctx.events(), ctx.vocab)
+
+
+def path_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
+    ctx = Context(spark, data_dir)
+    return process.path_conformance(ctx.events(), ctx.vocab)
+
+
+def cancellation_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    ctx = Context(spark, data_dir)
+    return process.cancellation_survival(ctx.events(), ctx.table("pin_areas"))
+
+
+def stage_time_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return process.stage_time_shifts(Context(spark, data_dir).events())
+
+
+def partner_id_typos(spark: SparkSession, data_dir: str) -> DataFrame:
+    return partner_ids.partner_id_typos(Context(spark, data_dir).table("status_events"))
+
+
 def common_status_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.common_status_paths(orders.order_status_paths(Context(spark, data_dir).events()))
 
@@ -377,6 +400,24 @@ def staging_append(spark: SparkSession, data_dir: str, work_dir: str | None = No
     return r.staging_log()
 
 
+def checked_upload_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Load the uploads that are complete and new, rebuild both summaries and report what became of each upload."""
+    ctx, r = _refresher(spark, data_dir, work_dir)
+    return r.checked_load(ctx.table("upload_lines"), ctx.table("upload_files"))
+
+
+def summary_changes_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the requestor summary that loading the uploads would add, change or remove. Nothing is loaded."""
+    ctx = Context(spark, data_dir)
+    return refresh.summary_changes(ctx.table("status_events"), csv_lines.csv_event_ingest(ctx.table("upload_lines"), ctx.vocab), ctx.vocab)
+
+
+def pseudonymised_event_log(spark: SparkSession, data_dir: str, work_dir: str | None = None, secret: str | None = None) -> DataFrame:
+    """Write a copy of the log under pseudonyms and return it. Copies made with the same ``secret`` join."""
+    ctx, r = _refresher(spark, data_dir, work_dir)
+    return r.replace("pseudonymised_events", partner_ids.pseudonymised_events(ctx.table("status_events"), secret))
+
+
 def refresh_row_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Ingest, append, rebuild both summaries in full and report each table's rows."""
     ctx, r = _refresher(spark, data_dir, work_dir)
@@ -429,12 +470,20 @@ def streaming_status_window_counts(spark: SparkSession, data_dir: str, work_dir:
 
 
 def streaming_upload_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    ctx, root = Context(spark, data_dir), (work_dir or shared_work_dir(spark))
+    """Parse uploads as they arrive and add their rows to the staging log of ``work_dir``."""
+    ctx, r = _refresher(spark, data_dir, work_dir)
     good, _ = streaming.run_upload_ingest(spark, data_dir, "upload_lines.parquet", ctx.vocab,
-                                          f"{root}/ingest", f"{root}/checkpoint")
+                                          r.path(refresh.STREAMED_UPLOADS).rpartition("/")[0], r.path("upload_stream_checkpoint"))
     return good
 
 
+def pickup_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None, max_minutes: int = 30) -> DataFrame:
+    """Accepted orders not picked up in time, from the status log read as a stream."""
+    ctx, root = Context(spark, data_dir), (work_dir or shared_work_dir(spark))
+    return streaming.run_pickup_alerts(spark, data_dir, "status_events.parquet", ctx.vocab, f"{root}/pickup_waits",
+                                       f"{root}/pickup_checkpoint", max_minutes)
+
+
 def streaming_order_status_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     ctx, root = Context(spark, data_dir), (work_dir or shared_work_dir(spark))
     return streaming.run_order_status_upsert(spark, ctx.table("status_events"), data_dir, "upload_lines.parquet",

@@ -1,18 +1,11 @@
-"""Small relational building blocks of the summaries, usable on their own.
-
-Each takes and returns DataFrames (or Columns) and is built from Spark
-expressions only, so it composes into larger plans without changing their shape.
-"""
+"""Rows brought to the declared columns of a table, on the way in and on the way out."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courierlog.functions.columns import is_assigned, is_blank, ratio_half_up
-from courierlog.schema import STAGE_MEAN_COLUMNS, STATUS_COUNT_COLUMNS
-
 
 def conform_to_schema(df: DataFrame, schema: T.StructType, defaults: dict | None = None) -> DataFrame:
     """Cast columns to a table's declared types; absent columns take their default (else NULL)."""
@@ -23,62 +16,3 @@ def conform_to_schema(df: DataFrame, schema: T.StructType, defaults: dict | None
         src = F.col(f.name) if f.name in have else F.lit(defaults.get(f.name))
         cols.append(src.cast(f.dataType).alias(f.name))
     return df.select(*cols)
-
-
-def project_columns(df: DataFrame, columns: dict[str, str] | list[str]) -> DataFrame:
-    """Select columns, renaming with a ``{source: target}`` mapping when given one."""
-    if isinstance(columns, dict):
-        return df.select(*[F.col(a).alias(b) for a, b in columns.items()])
-    return df.select(*columns)
-
-
-def filter_assigned_events(events: DataFrame) -> DataFrame:
-    """Rows whose partner is neither NULL nor '' (a partner of spaces is kept)."""
-    return events.where(is_assigned("partner_id"))
-
-
-def filter_nonblank_requestor(events: DataFrame) -> DataFrame:
-    """Rows whose requestor is not NULL and not only spaces; values stay untrimmed."""
-    return events.where(~is_blank("requestor_id"))
-
-
-def filter_delivered_orders(facts: DataFrame) -> DataFrame:
-    """Order facts that have a delivering partner."""
-    return facts.where(F.col("delivering_partner_id").isNotNull())
-
-
-def row_count(df: DataFrame, name: str | None = None) -> DataFrame:
-    """One row with the number of rows (and the table name when given)."""
-    n = F.count(F.lit(1)).cast("bigint").alias("n_rows")
-    return df.select(F.lit(name).alias("table_name"), n) if name else df.select(n)
-
-
-def distinct_orders(df: DataFrame, keys: list[str], out: str = "n_orders") -> DataFrame:
-    """Exact number of distinct non-null order ids per group."""
-    return df.groupBy(*keys).agg(F.count_distinct("order_id").cast("bigint").alias(out))
-
-
-def status_count_pivot(events: DataFrame, keys: list[str], status: str = "canon") -> DataFrame:
-    """One row count per listed status per group; NULL where every raw status of the group is NULL."""
-    def count(s: str) -> Column:
-        v = F.when(F.col("status").isNull(), F.lit(None).cast("int")).otherwise(
-            F.when(F.col(status) == F.lit(s), 1).otherwise(0))
-        return F.sum(v).cast("bigint")
-    return events.groupBy(*keys).agg(*[count(s).alias(c) for s, c in STATUS_COUNT_COLUMNS])
-
-
-def stage_mean_pivot(stages: DataFrame, keys: list[str]) -> DataFrame:
-    """Mean minutes per stage per group, rounded half away from zero to 2 places; NULL without such stage."""
-    aggs = []
-    for s, c in STAGE_MEAN_COLUMNS:
-        hit = F.col("stage") == F.lit(s)
-        aggs += [F.sum(F.when(hit, F.col("minutes"))).alias(f"_s_{c}"), F.count(F.when(hit, 1)).alias(f"_n_{c}")]
-    g = stages.groupBy(*keys).agg(*aggs)
-    return g.select(*keys, *[ratio_half_up(F.col(f"_s_{c}"), F.col(f"_n_{c}"), 2, 10, num_scale=2).alias(c)
-                             for _, c in STAGE_MEAN_COLUMNS])
-
-
-def month_year_bucket(ts: Column | str) -> list[Column]:
-    """Month and year of a time, the grouping keys of every monthly summary."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return [F.month(c).alias("month"), F.year(c).alias("year")]

@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courierlog.functions.columns import elapsed_minutes, elapsed_seconds, is_named_partner, ratio_half_up
+from courierlog.context import stored
+from courierlog.functions.columns import elapsed_minutes, elapsed_seconds, is_named_partner, ratio_half_up, wall_time
 from courierlog.operators.funnel import after_anchor, anchors, event_order, milestones, order_level, order_windows, whole_order
 from courierlog.operators.vocabulary import Vocabulary
 from courierlog.schema import CANCELLED, DELIVERED, DROPPED, FAILED, PENDING, RETURNED
@@ -80,8 +81,8 @@ def order_status_paths(events: DataFrame) -> DataFrame:
 
 def common_status_paths(paths: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most common paths (a top-k report) with their share of all orders."""
-    counts = paths.groupBy("path").agg(F.count(F.lit(1)).alias("n_orders"))
-    total = paths.select(F.count(F.lit(1))).scalar()
+    counts = stored(paths.groupBy("path").agg(F.count(F.lit(1)).alias("n_orders")))
+    total = counts.select(F.sum("n_orders")).scalar()
     tie = F.array_join(F.transform("path", lambda x: F.coalesce(x, F.lit(""))), ">")
     top = counts.orderBy(F.col("n_orders").desc(), tie.asc()).limit(k)
     ranked = top.withColumn("_tie", tie).withColumn(
@@ -169,7 +170,7 @@ DEFAULT_AS_OF = dt.datetime(2025, 7, 1, 0, 0, 0)
 
 def open_orders_as_of(events: DataFrame, vocab: Vocabulary, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Latest status at ``as_of`` of every order still open then."""
-    cut = F.lit(as_of).cast("timestamp_ntz")
+    cut = wall_time(as_of)
     early = events.where(F.col("ts") <= cut)
     g = _timed(order_windows(early)).groupBy("order_id").agg(_last_row().alias("last"))
     g = g.where(~vocab.is_terminal(F.col("last.canon")))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courierlog.context import small_side, stored
-from courierlog.functions.columns import is_blank
+from courierlog.functions.columns import is_blank, wall_time
 from courierlog.operators.vocabulary import Vocabulary
 from courierlog.schema import EVENT_COLUMNS
 
@@ -105,7 +105,7 @@ def repaired_events(events: DataFrame, vocab: Vocabulary) -> DataFrame:
     ev = events.join(spellings, "partner_id", "left").select(
         "requestor_id", "order_id", F.coalesce("spelling", "partner_id").alias("partner_id"), "pin_code",
         F.coalesce(vocab.canonical("status"), "status").alias("status"),
-        F.when(F.col("ts") != F.lit(RESET_CLOCK).cast("timestamp_ntz"), F.col("ts")).alias("ts"))
+        F.when(F.col("ts") != wall_time(RESET_CLOCK), F.col("ts")).alias("ts"))
     # Rows without an order are spread by their content, which also brings repeats together.
     ev = ev.withColumn("spread", F.when(F.col("order_id").isNull(), F.xxhash64(*EVENT_COLUMNS)))
     order = Window.partitionBy("order_id", "spread")

@@ -14,17 +14,22 @@ are overwritten. Untouched months are left as they were.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from courierlog.context import stored
+from courierlog.context import small_side, stored
+from courierlog.operators.relational import conform_to_schema
 from courierlog.operators.vocabulary import Vocabulary, with_canonical_status
 from courierlog.plans import partners, requestors, uploads
-from courierlog.schema import EVENT_COLUMNS, PARTNER_STATS_COLUMNS, REQUESTOR_STATS_COLUMNS
+from courierlog.schema import EVENT_COLUMNS, PARTNER_STATS, PARTNER_STATS_COLUMNS, REQUESTOR_DEFAULTS, REQUESTOR_STATS, REQUESTOR_STATS_COLUMNS
 from courierlog.sources import csv_files, csv_lines, staging
 
 MONTH_KEYS = ["year", "month"]
+#: Where the upload stream adds its rows, within a workspace.
+STREAMED_UPLOADS = "streamed_uploads/good"
 
 
 def _event_months(df: DataFrame) -> DataFrame:
@@ -110,18 +115,17 @@ class Refresher:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def parse_uploads(self, lines: DataFrame, files: DataFrame | None = None, skip_duplicates: bool = False,
-                      hold_back_short: bool = False) -> tuple[DataFrame, DataFrame]:
+    def parse_uploads(self, lines: DataFrame, files: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
         """Parse once (written, so good rows and quarantine come from one pass); return both.
 
-        With ``files`` given, re-sent copies of earlier uploads and uploads with fewer
-        lines than declared can be held back; their ids are written to
-        ``held_back_uploads`` and none of their lines is parsed.
+        With ``files`` given, uploads are checked first. What becomes of each is written to
+        ``upload_outcomes``, and only lines of those to be loaded are parsed.
         """
-        if files is not None and (skip_duplicates or hold_back_short):
-            held = uploads.held_back_uploads(files, lines, skip_duplicates, hold_back_short)
-            staging.overwrite_table(held, self.path("held_back_uploads"))
-            lines = lines.join(self.spark.read.parquet(self.path("held_back_uploads")), "upload_id", "left_anti")
+        if files is not None:
+            outcomes = uploads.upload_outcomes(files, lines)
+            staging.overwrite_table(outcomes, self.path("upload_outcomes"))
+            loaded = self.upload_outcomes().where("outcome = 'loaded'").select("upload_id")
+            lines = lines.join(small_side(loaded), "upload_id", "left_semi")
         parsed = csv_lines.parse_lines(lines, self.vocab)
         staging.overwrite_table(parsed, self.path("parsed_uploads"))
         parsed = self.spark.read.parquet(self.path("parsed_uploads"))
@@ -129,6 +133,24 @@ class Refresher:
         staging.overwrite_table(bad, self.path("upload_quarantine"))
         return csv_lines.good_rows(parsed), self.spark.read.parquet(self.path("upload_quarantine"))
 
+    def upload_outcomes(self) -> DataFrame:
+        """What became of each upload of the last checked load."""
+        return self.spark.read.schema("upload_id long, outcome string, n_lines long").parquet(self.path("upload_outcomes"))
+
+    def checked_load(self, lines: DataFrame, files: DataFrame) -> DataFrame:
+        """Stage the uploads that pass their checks, rebuild both summaries and report on every upload.
+
+        Each step replaces what it wrote before, so the load can be repeated after a stop at any point.
+        """
+        good, bad = self.parse_uploads(lines, files)
+        self.append(good)
+        log = self.staging_log()
+        self.full_partner(log)
+        self.full_requestor(log)
+        parts = [rows.groupBy("upload_id").agg(F.count("*").alias(name)) for rows, name in ((good, "n_loaded"), (bad, "n_rejected"))]
+        report = self.upload_outcomes().join(parts[0], "upload_id", "left").join(parts[1], "upload_id", "left")
+        return report.select("upload_id", "outcome", "n_lines", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_loaded", "n_rejected")])
+
     def append(self, good: DataFrame) -> None:
         """Stage parsed uploads, each once, and record the rows of the staging log."""
         staging.append_uploads(good, self.path("staged_uploads"))
@@ -161,7 +183,12 @@ class Refresher:
         return table
 
     def staging_log(self) -> DataFrame:
-        return staging.staging_log(self.base, self.spark, self.path("staged_uploads"))
+        """The loaded log and all uploads. Lines that came as a stream count unless their upload was also loaded as a whole."""
+        staged, streamed = (staging.appended_rows(self.spark, self.path(name)) if staging.path_exists(self.spark, self.path(name)) else None
+                            for name in ("staged_uploads", STREAMED_UPLOADS))
+        if staged is not None and streamed is not None:
+            streamed = streamed.join(small_side(staged.select("upload_id").distinct()), "upload_id", "left_anti")
+        return reduce(DataFrame.unionByName, [rows.select(*EVENT_COLUMNS) for rows in (self.base, staged, streamed) if rows is not None])
 
     def staged_rows(self) -> DataFrame:
         return staging.appended_rows(self.spark, self.path("staged_uploads")).select(*EVENT_COLUMNS)
@@ -171,26 +198,29 @@ class Refresher:
 
     def full_partner(self, log: DataFrame, name: str = "partner_statistics", semantics: str = "script") -> DataFrame:
         """Overwrite the partner summary and record its number of rows."""
-        rows = partners.partner_monthly_stats(self.canonical(log), semantics).select(*PARTNER_STATS_COLUMNS)
-        return self._replace_summary(name, rows)
+        return self._replace_summary(name, partners.partner_monthly_stats(self.canonical(log), semantics), PARTNER_STATS)
 
     def full_requestor(self, log: DataFrame, name: str = "requestor_statistics", semantics: str = "script") -> DataFrame:
         """Overwrite the requestor summary, quarantine groups without a complete key and record the number of rows."""
-        rows = stored(requestors.all_groups(self.canonical(log), semantics))
-        staging.overwrite_table(rows.where(requestors.null_key()), self.path(name + "_quarantine"))
-        return self._replace_summary(name, rows.where(~requestors.null_key()).select(*REQUESTOR_STATS_COLUMNS))
+        table = self._replace_summary(name, requestors.all_groups(self.canonical(log), semantics), REQUESTOR_STATS, REQUESTOR_DEFAULTS)
+        # Groups without a month share one partition of the table, which its readers leave out.
+        staging.overwrite_table(self._stored_summary(name, REQUESTOR_STATS).where(requestors.null_key()), self.path(name + "_quarantine"))
+        return table
 
-    def _replace_summary(self, name: str, rows: DataFrame) -> DataFrame:
-        staging.overwrite_table(rows, self.path(name), MONTH_KEYS)
-        table = self.read(name, rows.columns, rows.schema)
+    def _replace_summary(self, name: str, rows: DataFrame, schema: StructType, defaults: dict | None = None) -> DataFrame:
+        staging.overwrite_table(conform_to_schema(rows, schema, defaults), self.path(name), MONTH_KEYS)
+        table = self.read(name, schema.names)
         self.record_count(name, table)
         return table
 
-    def read(self, name: str, columns: list[str], schema: StructType | None = None) -> DataFrame:
-        """A summary's rows; months that a refresh has emptied have none. A table without rows needs the ``schema``."""
-        key = "partner_id" if "partner_id" in columns else "requestor_id"
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(self.path(name)).where(F.col(key).isNotNull()).select(*columns)
+    def _stored_summary(self, name: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
+
+    def read(self, name: str, columns: list[str]) -> DataFrame:
+        """A summary's rows with a complete key; months that a refresh has emptied have none."""
+        if "partner_id" in columns:
+            return self._stored_summary(name, PARTNER_STATS).where("partner_id is not null").select(*columns)
+        return self._stored_summary(name, REQUESTOR_STATS).where(~requestors.null_key()).select(*columns)
 
     def incremental_partner(self, new_rows: DataFrame, name: str = "partner_statistics") -> DataFrame:
         log = self.staging_log()
@@ -208,6 +238,26 @@ class Refresher:
         return self.read(name, REQUESTOR_STATS_COLUMNS)
 
 
+def summary_changes(before: DataFrame, new_rows: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """Rows of the requestor summary over the log ``before`` that ``new_rows`` would add, change or remove.
+
+    A summary row depends on its customer's rows alone, so only customers with new rows are looked at.
+    """
+    new_rows = stored(new_rows.select(*EVENT_COLUMNS))
+    touched = small_side(stored(new_rows.select("requestor_id").distinct()))
+    known = before.select(*EVENT_COLUMNS).join(touched, "requestor_id", "left_semi")
+    old, new = (requestors.requestor_monthly_stats(with_canonical_status(rows, vocab)).select(
+        *requestors.KEYS, F.struct(*REQUESTOR_STATS_COLUMNS[3:]).alias(side)) for rows, side in ((known, "old"), (known.unionByName(new_rows), "new")))
+    both = old.join(new, requestors.KEYS, "full")
+    kind = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    differing = F.filter(F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in REQUESTOR_STATS_COLUMNS[3:]]),
+                         lambda c: c.isNotNull())
+    totals = [F.col(f"{side}.{column}").alias(f"{name}_{when}") for name, column in (
+        ("orders", "total_orders_placed"), ("delivered", "total_delivered"), ("cancelled", "total_cancelled")) for side, when in (("old", "before"), ("new", "after"))]
+    rows = both.where(~F.col("old").eqNullSafe(F.col("new"))).withColumn("change", kind)
+    return rows.select(*requestors.KEYS, "change", F.when(F.col("change") == "changed", differing).otherwise(F.array().cast("array<string>")).alias("changed_columns"), *totals)
+
+
 def order_current_status(rows: DataFrame) -> DataFrame:
     """Latest row of each order in event order, and its number of rows.
 

@@ -8,6 +8,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courierlog.context import small_side, stored
 from courierlog.functions.columns import elapsed_seconds
 from courierlog.schema import EVENT_COLUMNS
 
@@ -69,21 +70,21 @@ def late_upload_months(good: DataFrame, files: DataFrame) -> DataFrame:
     return j.select("upload_id", "year", "month", "n_rows", "max_event_ts", "received_at", lag.alias("lag_days"))
 
 
-def held_back_uploads(files: DataFrame, lines: DataFrame, skip_duplicates: bool = True,
-                      hold_back_short: bool = True) -> DataFrame:
-    """Uploads not to load yet: re-sent copies ('duplicate') and truncated files ('short')."""
-    parts = []
-    if skip_duplicates:
-        parts.append(duplicate_upload_files(files, lines).select("upload_id", F.lit("duplicate").alias("reason")))
-    if hold_back_short:
-        parts.append(upload_completeness_check(files, lines).where(F.col("status") == "short").select(
-            "upload_id", F.lit("short").alias("reason")))
-    if not parts:
-        return lines.sparkSession.createDataFrame([], "upload_id bigint, reason string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.groupBy("upload_id").agg(F.min("reason").alias("reason"))
+def upload_outcomes(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """What a checked load does with each upload of either table: ``upload_id, outcome, n_lines``.
+
+    Uploads without a manifest row are 'unlisted' and those with fewer lines than declared 'short'. Of the others,
+    re-sent copies are 'duplicate', so that one copy of every text is 'loaded'.
+    """
+    counts = lines.groupBy("upload_id").agg(F.count(F.lit(1)).alias("n_lines"))
+    listed = files.select("upload_id", "declared_lines", F.lit(True).alias("listed"))
+    n = F.coalesce("n_lines", F.lit(0)).cast("bigint")
+    known = stored(counts.join(listed, "upload_id", "full").select(
+        "upload_id", n.alias("n_lines"), F.when(F.col("listed").isNull(), "unlisted").when(n < F.col("declared_lines"), "short").alias("held")))
+    left = small_side(known.where("held is null").select("upload_id"))
+    copies = duplicate_upload_files(files.join(left, "upload_id", "left_semi"), lines.join(left, "upload_id", "left_semi"))
+    copies = copies.select("upload_id", F.lit("duplicate").alias("copy"))
+    return known.join(copies, "upload_id", "left").select("upload_id", F.coalesce("held", "copy", F.lit("loaded")).alias("outcome"), "n_lines")
 
 
 def upload_reconciliation(good: DataFrame, log: DataFrame) -> DataFrame:

@@ -100,3 +100,24 @@ REQUESTOR_STATS_COLUMNS = [
     "total_delivery_failed", "cancellation_rate", "failure_rate", "avg_time_to_deliver",
     "most_used_pin", "most_frequent_partner_id",
 ]
+
+def _table(keys: list[tuple[str, T.DataType]], totals: list[str], means: list[tuple[str, T.DataType]]) -> T.StructType:
+    return T.StructType([T.StructField(name, kind) for name, kind in [*keys, *((c, T.LongType()) for c in totals), *means]])
+
+
+_MONTH = [("month", T.IntegerType()), ("year", T.IntegerType())]
+
+PARTNER_STATS = _table(
+    [("pin_code", T.IntegerType()), ("partner_id", T.StringType()), *_MONTH],
+    ["total_orders", *(c for _, c in STATUS_COUNT_COLUMNS)],
+    [(c, T.DecimalType(10, 2)) for _, c in STAGE_MEAN_COLUMNS])
+
+REQUESTOR_STATS = _table(
+    [("requestor_id", T.StringType()), *_MONTH],
+    ["total_orders_placed", "total_delivered", "total_cancelled", "total_delivery_failed"],
+    [("cancellation_rate", T.DecimalType(5, 2)), ("failure_rate", T.DecimalType(5, 2)), ("avg_time_to_deliver", T.DecimalType(10, 2)),
+     ("most_used_pin", T.IntegerType()), ("most_frequent_partner_id", T.StringType())])
+
+# What a column holds in rows written without it. Columns not named here are then NULL.
+REQUESTOR_DEFAULTS = {c: 0 for c in ["total_orders_placed", "total_delivered", "total_cancelled", "total_delivery_failed",
+                                     "cancellation_rate", "failure_rate"]}

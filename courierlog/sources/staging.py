@@ -32,11 +32,6 @@ def appended_rows(spark: SparkSession, uploads_path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(uploads_path)
 
 
-def staging_log(base: DataFrame, spark: SparkSession, uploads_path: str) -> DataFrame:
-    """Every base row and every appended row: a multiset union, repeats kept."""
-    return base.select(*EVENT_COLUMNS).unionByName(appended_rows(spark, uploads_path).select(*EVENT_COLUMNS))
-
-
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace a summary table in full, so a rerun never adds to it."""
     w = df.write.mode("overwrite")

@@ -1,15 +1,15 @@
 """Load the service's tables from a folder of Parquet files.
 
 Each table lives at ``<data_dir>/<name>.parquet``. Columns are selected and cast to
-the declared schema so that downstream plans see stable types; the select also
+the declared schema, and missing ones are NULL, so that downstream plans see stable types; the select also
 lets Parquet prune columns a job does not use.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from courierlog.operators.relational import conform_to_schema
 from courierlog.schema import TABLE_SCHEMAS
 
 
@@ -22,4 +22,4 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     schema = TABLE_SCHEMAS.get(name)
     if schema is None:
         return df
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return conform_to_schema(df, schema)

@@ -68,11 +68,12 @@ def test_held_back_uploads_are_not_staged(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.01")
     ctx = Context(spark, data_dir)
     files, lines = ctx.table("upload_files"), ctx.table("upload_lines")
-    held = {r["upload_id"]: r["reason"] for r in uploads.held_back_uploads(files, lines).collect()}
+    outcomes = {r["upload_id"]: r["outcome"] for r in uploads.upload_outcomes(files, lines).collect()}
+    held = {u for u, outcome in outcomes.items() if outcome != "loaded"}
     dups = {r["upload_id"] for r in uploads.duplicate_upload_files(files, lines).collect()}
     short = {r["upload_id"] for r in uploads.upload_completeness_check(files, lines).where("status = 'short'").collect()}
-    assert set(held) == dups | short
+    assert held == dups | short and short == {u for u, outcome in outcomes.items() if outcome == "short"}
     r = refresh.Refresher(spark, shared_work_dir(spark), ctx.table("status_events"), ctx.vocab)
-    good, _ = r.parse_uploads(lines, files, skip_duplicates=True, hold_back_short=True)
+    good, _ = r.parse_uploads(lines, files)
     staged = {row["upload_id"] for row in good.select("upload_id").distinct().collect()}
-    assert not staged & set(held)
+    assert staged and not staged & held
