@@ -8,7 +8,7 @@ gives away endless repetition. A logistic curve fitted on labelled texts that ne
 dictionary has seen turns them into a probability.
 
 Fitting reads a bounded sample: per label up to ``DICTIONARY_ROWS`` and ``CALIBRATION_ROWS``
-texts of at most ``SAMPLE_TEXT_BYTES`` bytes. Scoring reads every text whole.
+texts, of any length; one over ``SAMPLE_TEXT_BYTES`` bytes gives excerpts from all over it. Scoring reads every text whole.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ from courierlog.llm.wordscan import text_bytes
 DICTIONARY_ROWS = 1500
 CALIBRATION_ROWS = 1500
 SAMPLE_TEXT_BYTES = 32_768
+#: A longer text is sampled by so many excerpts, which stay within that size whatever its characters.
+EXCERPTS = 8
 DICTIONARY_BYTES = 65_536
 PIECE_BYTES = 512
 #: What a compressed piece costs besides its content, so that short last pieces don't weigh in.
@@ -90,6 +92,13 @@ def _calibrated(model: CompressionModel, x: np.ndarray, y: np.ndarray, rounds: i
     return replace(model, weights=tuple(beta[:2] / scale), centre=tuple(centre), offset=float(beta[2]))
 
 
+def _excerpts(text: str):
+    """``EXCERPTS`` stretches of a long text at equal distances. No character takes more than four bytes."""
+    apart = F.floor(F.length(text) / EXCERPTS).cast("int")
+    return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(EXCERPTS - 1)), lambda i: F.substring(
+        text, i * apart + 1, F.lit(SAMPLE_TEXT_BYTES // (4 * EXCERPTS)))), "")
+
+
 def fit_compression_model(docs: DataFrame, labels: DataFrame) -> CompressionModel:
     """Fit on ``docs`` (doc_id, text) and ``labels`` (doc_id, quality 0 or 1).
 
@@ -101,7 +110,8 @@ def fit_compression_model(docs: DataFrame, labels: DataFrame) -> CompressionMode
     order = F.xxhash64("doc_id"), F.col("doc_id")
     usable = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     chosen = [usable.where(F.col("quality") == q).orderBy(*order).limit(per_label) for q in (0, 1)]
-    texts = docs.select("doc_id", "text").where(F.octet_length("text").between(1, SAMPLE_TEXT_BYTES))
+    texts = docs.select("doc_id", F.when(F.octet_length("text") <= SAMPLE_TEXT_BYTES, F.col("text")).otherwise(_excerpts("text")).alias("text"))
+    texts = texts.where("text != ''")
     sample = texts.join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").select(
         F.xxhash64("doc_id").alias("h"), "text", "quality").orderBy("h", "text").limit(2 * per_label).collect()
     by_label = [[r["text"].encode() for r in sample if r["quality"] == q] for q in (0, 1)]
@@ -115,16 +125,16 @@ def fit_compression_model(docs: DataFrame, labels: DataFrame) -> CompressionMode
     return _calibrated(model, model.measures(data, offsets), truth)
 
 
-def score_quality(docs: DataFrame, model: CompressionModel) -> DataFrame:
-    """``docs`` with ``score``, the calibrated chance that a text is good. Null and empty texts score as undecided evidence."""
-    rows = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c != "score"])
+def score_quality(docs: DataFrame, model: CompressionModel, column: str = "score") -> DataFrame:
+    """``docs`` with ``column``, the calibrated chance that a text is good. Null and empty texts score as undecided evidence."""
+    rows = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c != column])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = model.score(model.measures(*text_bytes(batch.column("text"))))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values)], names=[*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values)], names=[*batch.schema.names, column])
 
-    return map_batches(rows, score, StructType([*rows.schema.fields, StructField("score", DoubleType())]))
+    return map_batches(rows, score, StructType([*rows.schema.fields, StructField(column, DoubleType())]))
 
 
 def held_out(doc_id):

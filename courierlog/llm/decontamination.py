@@ -30,7 +30,7 @@ K1, B = 1.2, 0.75
 BLOCK_ITEMS = 16
 #: Items of one index, which is sent to every executor: some 20 MB. More items make more indexes, used in turn.
 INDEX_ITEMS = 20_000
-#: Longer items are indexed in pieces of a chunk's length; an item with more pieces than this counts as several for the index size.
+#: Items longer than a chunk are indexed in equal pieces, so that none is short enough to match at random; an item with more pieces than this counts as several for the index size.
 PIECES = 4
 PART_WORDS = 8
 #: Question and answer where an item is one text: the answer is its last sentence.
@@ -46,15 +46,16 @@ def _csr(keys: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
 class ItemIndex:
     """Inverted index of items given as ``(item_id, question, answer)``."""
 
-    def __init__(self, items: list[tuple[int, str, str]]):
-        self.ids = np.array([i for i, _, _ in items], dtype=np.int64)
+    def __init__(self, items: list[tuple[int | None, str, str]]):
+        self.ids = pa.array([i for i, _, _ in items], pa.int64())
         self.question, self.answer = (self._runs([item[k] for item in items]) for k in (1, 2))
         whole = pa.array([f"{q} {a}" for _, q, a in items], pa.string())
         terms, pieces, owners = [], [], []
         for words in scan_words(whole, lower=True, trim=True):
             for i in range(len(words)):
-                for at in range(words.first[i], words.first[i + 1], CHUNK):
-                    terms.append(words.hash[at:min(at + CHUNK, words.first[i + 1])])
+                mine = words.hash[words.first[i]:words.first[i + 1]]
+                for piece in np.array_split(mine, -(-len(mine) // CHUNK)) if len(mine) else []:
+                    terms.append(piece)
                     owners.append(words.row0 + i)
         pieces = np.repeat(np.arange(len(terms)), [len(t) for t in terms])
         self.owner = np.array(owners, dtype=np.int64)
@@ -142,7 +143,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     ``items`` holds ``item_id, text`` and may hold ``answer``; without it, an item's last sentence
     is its answer, and an item of one sentence is all question. Null and empty texts match
-    nothing. Where question or answer has fewer than ``PART_WORDS`` words, too few to be told
+    nothing; an item without an id is reported without one. Where question or answer has fewer than ``PART_WORDS`` words, too few to be told
     from ordinary text, both are taken as one and ``answer_overlap`` is 1.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -171,7 +172,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
                 leaks = list(_leaks(index, batch.column("text"))) if len(index.vocabulary) else []
                 row, item, *figures = zip(*leaks, strict=True) if leaks else ((), (), (), (), ())
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id").take(pa.array(row, pa.int64())), pa.array(index.ids[list(item)] if item else [], pa.int64()),
+                    batch.column("doc_id").take(pa.array(row, pa.int64())), index.ids.take(pa.array(item, pa.int64())),
                     *[pa.array(f, pa.float64()) for f in figures]],
                     names=["doc_id", "item_id", "score", "question_overlap", "answer_overlap"])
 

@@ -40,7 +40,8 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
                              {"given": "most", "weighed": "weight"})
     total = placed.agg(F.sum("source_size").alias("n"), F.sum("weight").alias("w")).first()
     level = (F.lit(share * (total["n"] or 0)) - F.col("given")) / (F.lit(total["w"] or 1.0) - F.col("weighed"))
-    first = ordered.withColumn("level", level).where("level < full_at").agg(F.min_by("level", "full_at").alias("level")).first()
+    # Of several that are full at one level, the first: the others' figures already count it as full.
+    first = ordered.withColumn("level", level).where("level < full_at").agg(F.min_by("level", F.struct("full_at", "given")).alias("level")).first()
     target = F.col("most") if first["level"] is None else F.least(F.col("most"), F.lit(first["level"]) * F.col("weight"))
     return placed.select("source", "source_size", target.alias("target"))
 

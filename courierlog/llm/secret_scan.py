@@ -1,8 +1,7 @@
 """Secrets in texts: known shapes, and strings too random to be words.
 
 Known shapes are assignments to a password-like name, access key ids and long hexadecimal
-strings. Beyond those, every long string with a digit in it is read through a sliding
-window. The window's Shannon entropy is kept up to date by how often the character that
+strings. Beyond those, every long string is read through a sliding window. The window's Shannon entropy is kept up to date by how often the character that
 enters and the one that leaves occur in it. What counts as random depends on the characters a
 string is made of. Strings on the allow-list, such as UUIDs, are no secrets.
 
@@ -17,13 +16,16 @@ from pyspark.sql import functions as F
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
-#: Whole strings of 20 characters or more that hold a digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}+"
+#: Whole strings of 20 characters or more.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 #: Decides cheaply whether a text is looked at more closely.
 ANY = rf"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]|{ACCESS}|{HEX}|{CANDIDATE}"""
 WINDOW = 20
-#: Character classes with the least entropy, in bits, of a window that looks random. Plain numbers never do.
-CLASSES = ((r"^[0-9+/_=-]+$", 99.0), (r"^[0-9a-fA-F]+$", 3.0), (r"^[0-9a-z_-]+$|^[0-9A-Z_-]+$", 3.6), (r".", 3.8))
+#: Long strings are read in pieces of this many steps of the window.
+PIECE = 256
+#: Character classes with the least entropy, in bits, of a window that looks random. Plain numbers never do. Strings
+#: without a digit that switch to capitals less than five times may be words or names, of which few windows vary so much.
+CLASSES = ((r"^[0-9+/_=-]+$", 99.0), (r"^(?!(?:[^A-Z]*+[A-Z]++){5})[A-Za-z+/_=-]+$", 4.1), (r"^[0-9a-fA-F]+$", 3.0), (r"^[0-9a-z_-]+$|^[0-9A-Z_-]+$", 3.6), (r".", 3.8))
 #: UUIDs, and the alphabet or the digits written out.
 ALLOWED = r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|(?i:abcdefghij)|0123456789"
 KINDS = ("assign", "access", "hex", "entropy")
@@ -53,33 +55,50 @@ def _weight(n: Column) -> Column:
     return F.when(n > 0, n * F.log2(n)).otherwise(0.0)
 
 
-def random_stretch(value: Column, least: Column, window: int = WINDOW) -> Column:
-    """``from, to`` of the part of ``value`` that windows of at least ``least`` bits cover; ``from`` is -1 without one."""
+def _once(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` worked out a single time."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _piece_stretch(value: Column, least: Column, window: int) -> Column:
+    """``random_stretch`` of a string short enough to count in again at every step."""
     def step(state: Column, i: Column) -> Column:
         ahead = F.substring(value, F.greatest(i - window, F.lit(1)), F.least(i - 1, F.lit(window)))
-        enters = _count(ahead, F.substring(value, i, F.lit(1)))
-        total = state["total"] + _weight(enters + 1) - _weight(enters)
-        leaves = _count(F.substring(value, i - window, F.lit(window + 1)), F.substring(value, i - window, F.lit(1)))
-        total = F.when(i > window, total + _weight(leaves - 1) - _weight(leaves)).otherwise(total)
-        return F.struct(total.alias("total"), i.alias("i"), state["from"].alias("from"), state["to"].alias("to"))
-
-    def mark(state: Column, i: Column) -> Column:
-        now = step(state, i)
-        hit = (i >= window) & (F.log2(F.lit(float(window))) - now["total"] / window >= least)
-        return F.struct(now["total"].alias("total"), F.when(hit & (state["from"] < 0), i - window).otherwise(state["from"]).alias("from"),
-                        F.when(hit, i).otherwise(state["to"]).alias("to"))
+        leaving = F.substring(value, i - window, F.lit(window + 1))
+
+        def mark(total: Column) -> Column:
+            hit = (i >= window) & (F.log2(F.lit(float(window))) - total / window >= least)
+            return F.struct(total.alias("total"), F.when(hit & (state["from"] < 0), i - window).otherwise(state["from"]).alias("from"),
+                            F.when(hit, i).otherwise(state["to"]).alias("to"))
+
+        entered = _once(_count(ahead, F.substring(value, i, F.lit(1))), lambda n: state["total"] + _weight(n + 1) - _weight(n))
+        left = F.when(i > window, _once(_count(leaving, F.substring(value, i - window, F.lit(1))), lambda n: _weight(n - 1) - _weight(n))).otherwise(0.0)
+        return _once(entered + left, mark)
 
     start = F.struct(F.lit(0.0).alias("total"), F.lit(-1).alias("from"), F.lit(-1).alias("to"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(value)), start, mark)
+    return F.aggregate(F.sequence(F.lit(1), F.length(value)), start, step)
+
+
+def random_stretch(value: Column, least: Column, window: int = WINDOW) -> Column:
+    """``from, to`` of the part of ``value`` that windows of at least ``least`` bits cover; ``from`` is -1 without one.
+
+    The string is read in pieces that overlap by a window less one character, so that the work grows with its length.
+    """
+    pieces = F.regexp_extract_all(value, F.lit(f"(?s)(?=(.{{1,{PIECE + window - 1}}})).{{1,{PIECE}}}"), F.lit(1))
+    found = F.transform(pieces, lambda piece, k: _once(_piece_stretch(piece, least, window), lambda part: F.when(
+        part["from"] >= 0, F.struct((part["from"] + k * PIECE).alias("from"), (part["to"] + k * PIECE).alias("to")))))
+    return _once(F.filter(found, lambda part: part.isNotNull()), lambda parts: F.struct(
+        F.coalesce(F.array_min(F.transform(parts, lambda p: p["from"])), F.lit(-1)).alias("from"),
+        F.coalesce(F.array_max(F.transform(parts, lambda p: p["to"])), F.lit(-1)).alias("to")))
 
 
 def _random_strings(text: Column) -> Column:
     """Spans of random stretches in candidate strings that the allow-list doesn't name."""
     def stretch(span: Column) -> Column:
         least = F.coalesce(*[F.when(span["value"].rlike(shape), F.lit(bits)) for shape, bits in CLASSES])
-        part = random_stretch(span["value"], least)
-        return F.struct((span["start"] + part["from"]).alias("start"), span["kind"].alias("kind"), (span["start"] + part["to"]).alias("end"),
-                        F.when(part["from"] >= 0, span["value"]).alias("value"))
+        return _once(_once(least, lambda bits: random_stretch(span["value"], bits)), lambda part: F.struct(
+            (span["start"] + part["from"]).alias("start"), span["kind"].alias("kind"), (span["start"] + part["to"]).alias("end"),
+            F.when(part["from"] >= 0, span["value"]).alias("value")))
 
     candidates = F.filter(_matches(text, CANDIDATE, 3), lambda s: ~s["value"].rlike(ALLOWED))
     return F.filter(F.transform(candidates, stretch), lambda s: s["value"].isNotNull())
