@@ -5,13 +5,17 @@ few tokens. Three measures per text say how well it fits (its fertility): charac
 token, the share of tokens that hold only part of a character (byte fallback), and the
 entropy of the text's tokens. What is ordinary differs by language and length, so each
 measure is held against a band learned from all documents of the same language and length
-class. Texts far outside a band are rejected.
+class. Texts far outside a band are rejected. So are texts that the vocabulary fits hardly better
+than random characters of the same script; as they don't count towards the bands either, a class
+full of them can't set a band of its own.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+import random
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -33,6 +37,10 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: A band reaches this many interquartile ranges beyond the quartiles, and at least this share of the median.
 BAND_RANGES, BAND_SHARE = 4.0, 0.25
+#: Characters that random text is made of, for scripts of one, two and three bytes a character: those that need the most tokens.
+NOISE_CHARACTERS = (string.ascii_letters + string.digits, "".join(map(chr, range(0x627, 0x64B))), "".join(map(chr, range(0x4E00, 0x9FA6))))
+#: Texts with fewer than this many times the characters per token of random text are noise.
+NOISE_MARGIN = 1.2
 MEASURES = ("chars_per_token", "byte_share", "token_entropy")
 
 _SYMBOL = np.zeros(256, dtype=bool)
@@ -50,6 +58,15 @@ def load_vocabulary(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), partial
 
 
+@lru_cache(maxsize=2)
+def noise_levels(path: str) -> np.ndarray:
+    """Characters per token below which a text is noise, for scripts of one, two and three bytes a character."""
+    encoding, _ = load_vocabulary(path)
+    draw = random.Random(0)
+    words = [["".join(draw.choices(characters, k=20)) for _ in range(500)] for characters in NOISE_CHARACTERS]
+    return np.array([NOISE_MARGIN * sum(map(len, ws)) / sum(len(encoding.encode_ordinary(" " + w)) for w in ws) for ws in words])
+
+
 def _sums(flags: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     """Number of set flags between each two cuts."""
     return np.diff(np.concatenate([[0], np.cumsum(flags)])[cuts])
@@ -100,7 +117,9 @@ def _fertility(words: Words, encoding: tiktoken.Encoding, partial: np.ndarray) -
 
 def _measure(path: str | None):
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, partial = load_vocabulary(path or SparkFiles.get(VOCABULARY))
+        file = path or SparkFiles.get(VOCABULARY)
+        encoding, partial = load_vocabulary(file)
+        levels = noise_levels(file)
         for batch in batches:
             for words in scan_words(batch.column("text"), lower=False):
                 part = slice(words.row0, words.row0 + len(words))
@@ -111,12 +130,14 @@ def _measure(path: str | None):
                 tokens, pieces, entropy = _fertility(words, encoding, partial)
                 raw, cuts = words.data.tobytes(), words.offsets.tolist()
                 some = np.maximum(tokens, 1)
+                size = np.diff(np.concatenate([[0], np.cumsum(words.end - words.start)])[words.first])
+                width = np.clip(np.rint(size / np.maximum(chars, 1)), 1, 3).astype(np.int64)
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id")[part], batch.column("lang")[part], *map(pa.array, (
                         np.diff(words.first), chars, _sums(_SYMBOL[words.data], words.offsets),
                         np.array([_repeated_lines(raw[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)], np.int64),
-                        _repeated_words(words), tokens, chars / some, pieces / some, entropy))],
-                    names=["doc_id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens", *MEASURES])
+                        _repeated_words(words), tokens, chars / some, pieces / some, entropy, chars / some < levels[width - 1]))],
+                    names=["doc_id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens", *MEASURES, "noise"])
 
     return measure
 
@@ -126,7 +147,8 @@ def apply_quality_rules(docs: DataFrame, vocabulary: str | None = None) -> DataF
 
     ``vocabulary`` is the path of a rank file that every executor can open; by default the
     file named ``VOCABULARY`` added to the session with ``addFile``. A text fails outright with
-    fewer than 50 words, or when over half of its words lie in repeated runs of three. A null or
+    fewer than 50 words, or when over half of its words lie in repeated runs of three. Random
+characters are rejected in any language, even where a class holds nothing else. A null or
     empty text has no words and fails. Languages are codes of two or three letters; anything
     else, null included, shares the bands of the language "other".
     """
@@ -134,11 +156,11 @@ def apply_quality_rules(docs: DataFrame, vocabulary: str | None = None) -> DataF
                        F.when(F.col("lang").rlike("^[a-z]{2,3}$"), F.col("lang")).otherwise("other").alias("lang"))
     measured = stored(map_batches(rows, _measure(vocabulary), (
         "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-        "n_tokens long, chars_per_token double, byte_share double, token_entropy double")))
+        "n_tokens long, chars_per_token double, byte_share double, token_entropy double, noise boolean")))
     measured = measured.withColumns({
         "length_class": F.floor(F.log2(F.col("n_tokens") + 1)),
         "base_failed": (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))})
-    quartiles = measured.where("not base_failed").groupBy("lang", "length_class").agg(
+    quartiles = measured.where("not base_failed and not noise").groupBy("lang", "length_class").agg(
         *[F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(m) for m in MEASURES])
     edges = []
     for m in MEASURES:
@@ -147,7 +169,7 @@ def apply_quality_rules(docs: DataFrame, vocabulary: str | None = None) -> DataF
         edges += [(low - reach).alias(f"{m}_from"), (high + reach).alias(f"{m}_to")]
     # At most 18,279 languages of some 40 length classes each, whatever the input's size.
     judged = measured.join(F.broadcast(quartiles.select("lang", "length_class", *edges)), ["lang", "length_class"], "left")
-    inside = F.lit(True)
+    inside = ~F.col("noise")
     for m in MEASURES:
         inside = inside & F.col(m).between(F.col(f"{m}_from"), F.col(f"{m}_to"))
     return judged.select(

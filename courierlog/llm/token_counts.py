@@ -10,9 +10,11 @@ stitches documents together across any number of blocks.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,14 +24,35 @@ from courierlog.llm.batches import map_batches
 BLOCK_BYTES = 1 << 20
 #: Blocks are scanned in runs of this many, and then the runs, so that no task gets all blocks of a large file.
 RUN = 1024
+#: Blocks that one task reads, one after the other.
+TASK_BLOCKS = 32
+
+
+def _read_ranges(block_bytes: int):
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                store, path = fs.FileSystem.from_uri(quote(row["file"], safe=":/@"))
+                with store.open_input_file(path) as file:
+                    data = file.read_at(block_bytes, row["block"] * block_bytes)
+                yield pa.RecordBatch.from_pylist([{**row, "data": data}], pa.schema([("file", pa.string()), ("block", pa.int64()), ("data", pa.binary())]))
+
+    return read
 
 
 def read_token_blocks(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """``file, block, data`` of the flat files under ``path``. Spark reads a file whole, so each must fit a task's memory."""
-    files = spark.read.format("binaryFile").load(path).where("length > 0")
-    last = F.floor((F.col("length") - 1) / block_bytes).cast("int")
-    cut = F.transform(F.sequence(F.lit(0), last), lambda k: F.substring("content", k * block_bytes + 1, F.lit(block_bytes)))
-    return files.select(F.col("path").alias("file"), F.posexplode(cut).alias("block", "data"))
+    """``file, block, data`` of the flat files under ``path``, whatever their size; empty files have no block.
+
+    Only names and lengths are listed first. Each task then reads the byte ranges of its own blocks, so
+    every executor must reach the files: in a shared folder or a store that Arrow can open.
+    ``block_bytes`` is a multiple of the ids' width.
+    """
+    files = spark.read.format("binaryFile").load(path).select(F.col("path").alias("file"), "length").where("length > 0")
+    last = F.floor((F.col("length") - 1) / block_bytes).cast("bigint")
+    total = files.agg(F.sum(last + 1)).first()[0] or 0
+    blocks = files.select("file", F.explode(F.sequence(F.lit(0).cast("bigint"), last)).alias("block"))
+    spread = blocks.repartition(total // TASK_BLOCKS + 1, "file", "block")
+    return spread.mapInArrow(_read_ranges(block_bytes), "file string, block long, data binary")
 
 
 def _ahead(blocks: DataFrame, value: Column, combine, name: str) -> DataFrame:

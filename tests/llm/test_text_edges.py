@@ -1,14 +1,16 @@
 """Edge cases of the text operators. All texts, keys and credentials here are made up for the tests."""
 
+import os
 import random
 import re
+import string
 import time
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from courierlog.llm import compression_quality, decontamination, mixing, secret_scan
+from courierlog.llm import compression_quality, decontamination, mixing, quality_rules, secret_scan, token_counts
 
 
 def _words(seed, n, letters="abcdefgh"):
@@ -118,3 +120,31 @@ def test_the_whole_pipeline_keeps_other_columns(spark, tmp_path):
     assert {r["shard"] for r in out} <= set(range(16))
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.where("doc_id < 0"), str(tmp_path)).isEmpty(), name
+
+
+def test_token_files_are_read_by_range(spark, tmp_path):
+    folder, rng = tmp_path / "token files", random.Random(3)
+    folder.mkdir()
+    want = []
+    for name in ("a", "b", "empty"):
+        documents = [] if name == "empty" else [[rng.randrange(9) for _ in range(rng.choice([0, 2, 70]))] for _ in range(40)]
+        (folder / name).write_bytes(b"".join(t.to_bytes(2, "little") for d in documents for t in [*d, 9]))
+        want += [(name, i, len(d)) for i, d in enumerate(documents)]
+    blocks = token_counts.read_token_blocks(spark, str(folder), block_bytes=64)
+    assert blocks.selectExpr("max(length(data))").first()[0] == 64
+    got = token_counts.count_document_tokens(blocks, 9).collect()
+    assert sorted((r["file"].split("/")[-1], r["document"], r["n_tokens"]) for r in got) == want
+
+
+def test_random_characters_fail_even_where_a_class_holds_little_else(spark):
+    rng = random.Random(4)
+
+    def noise():
+        return " ".join("".join(rng.choices(string.ascii_letters + string.digits, k=20)) for _ in range(60))
+
+    plain = "harbour morning weather people market kitchen garden window letter summer river school music paper travel winter".split()
+    rows = [(i, _prose(i, 300, plain + [f"{a}{b}" for a in plain for b in ("s", "ing")]), "en") for i in range(40)]
+    rows += [(100 + i, noise(), "en") for i in range(40)] + [(200 + i, noise(), "xx") for i in range(20)] + [(300, noise() * 90, "en")]
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], quality_rules.VOCABULARY)
+    judged = quality_rules.apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string"), vocabulary)
+    assert sorted(r["doc_id"] for r in judged.where("kept").collect()) == list(range(40))
