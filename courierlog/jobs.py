@@ -535,7 +535,8 @@ def delivery_minutes_model(spark: SparkSession, data_dir: str, work_dir: str | N
 
 
 def pin_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.pin_demand_forecast(Context(spark, data_dir).events())
+    ctx = Context(spark, data_dir)
+    return models.pin_demand_forecast(ctx.events(), ctx.table("pin_areas"))
 
 
 def partner_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

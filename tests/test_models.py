@@ -54,7 +54,7 @@ def test_preview_returns_rows_of_the_log(spark):
 
 
 def test_forecast_covers_every_area_with_history(spark, data_root):
-    ev = Context(spark, os.path.join(data_root, "sf0.01")).events()
-    f = models.pin_demand_forecast(ev)
+    ctx = Context(spark, os.path.join(data_root, "sf0.01"))
+    f = models.pin_demand_forecast(ctx.events(), ctx.table("pin_areas"))
     assert f.where("forecast_orders < 0").count() == 0
     assert f.select("year", "month").distinct().count() == 1

@@ -68,6 +68,8 @@ def test_forecast_keeps_a_complete_month_of_few_orders(spark):
     rows = [("R", f"O{m}-{i}", "", 1, "PendingAssignment", f"2025-0{m}-10 10:00:00") for m, n in ((3, 20), (4, 2), (5, 1)) for i in range(n)]
     ctx = Context(spark, "")
     ctx._vocab = vocab(spark)
-    row = models.pin_demand_forecast(ctx.canonical(_log(spark, rows))).first()
+    areas = spark.createDataFrame([(1,), (2,), (2,), (None,)], "pin_code int")
+    row, unused = models.pin_demand_forecast(ctx.canonical(_log(spark, rows)), areas).orderBy("pin_code").collect()
+    assert tuple(unused) == (2, 2025, 5, 0.0, 0)
     assert (row["year"], row["month"], row["last_month_orders"]) == (2025, 5, 2)
     assert abs(row["forecast_orders"] - (2 + 20 / 2) / 1.5) < 1e-9
