@@ -4,7 +4,8 @@ Removing an e-mail address or a number is not enough where the words around it n
 person again and again. How much a word reveals of an entity is estimated from the corpus: their
 pointwise mutual information over the entity's own information content is 1 when the word
 occurs only together with the entity, and 0 when the two are unrelated. Words that reveal more
-than ``MAX_DISCLOSURE`` are marked too, wherever they occur.
+than ``MAX_DISCLOSURE`` are marked too, wherever they occur. In the sanitised text, the kind of each
+marked span stands in its place.
 
 The estimate counts distinct texts over all documents. Words are counted only if they occur near an
 entity in enough of them; a bitmap of fixed size, sent to every executor, tells which.
@@ -31,6 +32,8 @@ CONTEXT_WORDS = 8
 MIN_TEXTS = 3
 MAX_DISCLOSURE = 0.8
 BITMAP_BITS = 1 << 22
+#: Marked spans that are sent to every executor at most, some 40 MB; beyond, texts are shuffled to their spans.
+MOST_SENT = 1_000_000
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -177,23 +180,8 @@ def _places(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return map_batches(docs.select("text_key", "text"), find, "text_key long, term long, start long, end long")
 
 
-def find_personal_data(docs: DataFrame, max_disclosure: float = MAX_DISCLOSURE) -> DataFrame:
-    """``doc_id, base, revealing`` for every row of ``docs`` (doc_id, text).
-
-    ``base`` lists the entities (kind, start, end) by kind and place, ``revealing`` the words that
-    give them away, by place. ``kind`` counts through ``KINDS``. A null text has none.
-    """
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    rows = rows.withColumn("text_key", F.xxhash64("text"))
-    span = "array<struct<kind:int,start:bigint,end:bigint>>"
-    found = stored(map_batches(
-        rows, _scan, f"doc_id long, text_key long, base {span}, near array<struct<entity:string,term:bigint,start:bigint,end:bigint>>"
-    ))
-    near = found.select("text_key", F.explode("near").alias("n")).select("text_key", "n.*")
-    together = near.select("entity", "term", "text_key").distinct().groupBy("entity", "term").agg(F.count("*").alias("both"))
-    together = stored(together.where(F.col("both") >= MIN_TEXTS))
-    if together.isEmpty():
-        return found.select("doc_id", "base", F.array().cast(span).alias("revealing"))
+def _revealing_words(rows: DataFrame, found: DataFrame, near: DataFrame, together: DataFrame, max_disclosure: float) -> DataFrame:
+    """``text_key, revealing``: the places of all words that reveal more than ``max_disclosure`` of an entity, by text."""
     holders = near.select("entity", "text_key").distinct().groupBy("entity").agg(F.count("*").alias("holders"))
     distinct = stored(found.groupBy("text_key").agg(F.count("*").alias("copies")))
     total = float(distinct.count())
@@ -207,23 +195,53 @@ def find_personal_data(docs: DataFrame, max_disclosure: float = MAX_DISCLOSURE)
     revealing = stored(revealing.distinct())
     marked = _places(rows, revealing).join(small_side(revealing), "term").select(
         "text_key", F.struct(F.lit(KINDS.index("term")).alias("kind"), "start", "end").alias("span")).distinct()
-    marked = marked.groupBy("text_key").agg(F.array_sort(F.collect_list("span")).alias("revealing"))
-    free = F.filter("revealing", lambda w: ~F.exists("base", lambda e: (e["start"] < w["end"]) & (w["start"] < e["end"])))
-    return found.join(marked, "text_key", "left").select("doc_id", "base", F.coalesce(free, F.array().cast(span)).alias("revealing"))
+    return marked.groupBy("text_key").agg(F.array_sort(F.collect_list("span")).alias("revealing"))
 
 
-def sanitised(text, spans):
-    """``text`` with every span (kind, start, end), in order of place and not overlapping, put as its kind in brackets."""
-    kinds = F.array(*[F.lit(f"[{k}]") for k in KINDS])
+def _sanitise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = []
+        for text, *spans in zip(*(batch.column(c).to_pylist() for c in ("text", "base", "revealing")), strict=True):
+            kept, at = [], 0
+            for start, end, kind in sorted((s["start"], s["end"], s["kind"]) for part in spans for s in part):
+                if start >= at:
+                    kept += [text[at:start], f"[{KINDS[kind]}]"]
+                at = max(at, end)
+            texts.append("".join([*kept, text[at:]]) if kept else text)
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("base"), batch.column("revealing"), pa.array(texts, pa.string())],
+                                         names=["doc_id", "base", "revealing", "sanitised"])
+
+
+def find_personal_data(docs: DataFrame, max_disclosure: float = MAX_DISCLOSURE) -> DataFrame:
+    """``doc_id, base, revealing, sanitised`` for every row of ``docs`` (doc_id, text).
+
+    ``base`` lists the entities (kind, start, end) by kind and place, ``revealing`` the words that
+    give them away, by place. ``kind`` counts through ``KINDS``. ``sanitised`` is the text with each
+    of them put as its kind in brackets; overlapping ones become the first's. A null text has none and stays null.
+    """
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    rows = rows.withColumn("text_key", F.xxhash64("text"))
+    span = "array<struct<kind:int,start:bigint,end:bigint>>"
+    found = stored(map_batches(
+        rows, _scan, f"doc_id long, text_key long, base {span}, near array<struct<entity:string,term:bigint,start:bigint,end:bigint>>"
+    ))
+    near = found.select("text_key", F.explode("near").alias("n")).select("text_key", "n.*")
+    together = near.select("entity", "term", "text_key").distinct().groupBy("entity", "term").agg(F.count("*").alias("both"))
+    together = stored(together.where(F.col("both") >= MIN_TEXTS))
+    based = found.where(F.size("base") > 0).groupBy("text_key").agg(F.first("base").alias("base"))
+    marked = _revealing_words(rows, found, near, together, max_disclosure)
+    none = F.array().cast(span)
+    marks = based.join(marked, "text_key", "full").select("text_key", F.coalesce("base", none).alias("base"), F.coalesce("revealing", none).alias("revealing"))
+    free = F.filter("revealing", lambda w: ~F.exists("base", lambda e: (e["start"] < w["end"]) & (w["start"] < e["end"])))
+    marks = stored(marks.withColumn("revealing", free))
+    sent = marks.agg(F.sum(F.size("base") + F.size("revealing") + 1)).first()[0] or 0
+    judged = rows.join(F.broadcast(marks) if sent <= MOST_SENT else marks, "text_key", "left").select(
+        "doc_id", "text", F.coalesce("base", none).alias("base"), F.coalesce("revealing", none).alias("revealing"))
+    return map_batches(judged, _sanitise, f"doc_id long, base {span}, revealing {span}, sanitised string")
 
-    def step(state, s):
-        kept = F.substring(text, state["at"] + 1, (s["start"] - state["at"]).cast("int"))
-        return F.struct(F.greatest(state["at"], s["end"].cast("int")).alias("at"), F.when(s["start"] >= state["at"], F.concat(
-            state["out"], kept, F.element_at(kinds, s["kind"] + 1))).otherwise(state["out"]).alias("out"))
 
-    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    return F.aggregate(ordered, start, step, lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text))))
+def _count_kind(kind: int):
+    return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{KINDS[kind]}")
 
 
 def _written(spans):
@@ -232,8 +250,7 @@ def _written(spans):
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Personal data per row of ``documents``: counts by kind, and all spans as text with a digest of the entities."""
+    """Personal data per row of ``documents``: counts by kind, all spans as text with a digest of the entities, and the text without them."""
     found = find_personal_data(spark.read.parquet(f"{data_dir}/documents.parquet"))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{KINDS[k]}") for k in range(4)]
-    return found.select("doc_id", *counts, F.sha2(_written(F.col("base")), 256).alias("base_sha256"),
-                        _written(F.concat("base", "revealing")).alias("spans"))
+    return found.select("doc_id", *map(_count_kind, range(4)), F.sha2(_written(F.col("base")), 256).alias("base_sha256"),
+                        _written(F.concat("base", "revealing")).alias("spans"), "sanitised")

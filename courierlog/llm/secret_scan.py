@@ -122,6 +122,10 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", "base", fresh.alias("added"))
 
 
+def _count_kind(kind: int) -> Column:
+    return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{KINDS[kind]}")
+
+
 def _written(spans: Column) -> Column:
     kinds = F.array(*map(F.lit, KINDS))
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.element_at(kinds, s["kind"] + 1), s["start"], s["end"])), ",")
@@ -130,6 +134,5 @@ def _written(spans: Column) -> Column:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets per row of the ``documents`` table: counts by kind, and all spans as text with a digest of the known shapes."""
     found = find_secrets(spark.read.parquet(f"{data_dir}/documents.parquet"))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{KINDS[k]}") for k in range(3)]
-    return found.select("doc_id", *counts, F.sha2(_written(F.col("base")), 256).alias("base_sha256"),
+    return found.select("doc_id", *map(_count_kind, range(3)), F.sha2(_written(F.col("base")), 256).alias("base_sha256"),
                         _written(F.array_sort(F.concat("base", "added"))).alias("spans"))

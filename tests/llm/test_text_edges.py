@@ -1,5 +1,6 @@
 """Edge cases of the text operators. All texts, keys and credentials here are made up for the tests."""
 
+import hashlib
 import os
 import random
 import re
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from courierlog.llm import compression_quality, decontamination, mixing, quality_rules, secret_scan, token_counts
+from courierlog.llm import compression_quality, decontamination, mixing, personal_data, quality_rules, secret_scan, token_counts
 
 
 def _words(seed, n, letters="abcdefgh"):
@@ -148,3 +149,28 @@ def test_random_characters_fail_even_where_a_class_holds_little_else(spark):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], quality_rules.VOCABULARY)
     judged = quality_rules.apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string"), vocabulary)
     assert sorted(r["doc_id"] for r in judged.where("kept").collect()) == list(range(40))
+
+
+def test_registered_personal_data_query_takes_out_what_it_marks(spark, tmp_path):
+    texts = ["write to jo.doe@mail.example or +44 20 7946 0958 today \u00e9", "nothing here", None, "", "host 10.0.0.1 and 10.0.0.1",
+             "card 4111 1111 1111 1111 +4111 1111 1111 1111"]
+    texts += [f"{w} captain sees a@b.example from {w}s deck, captain" for w in ("one", "two", "three", "four")] + [f"plain {i}" for i in range(40)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r["doc_id"]: r for r in personal_data.personal_data_spans(spark, str(tmp_path)).collect()}
+    assert len(got) == len(texts)
+    assert [got[i]["sanitised"] for i in range(5)] == ["write to [email] or [phone] today \u00e9", "nothing here", None, "", "host [ip] and [ip]"]
+    assert "1111" not in got[5]["sanitised"] and (got[0]["n_email"], got[0]["n_phone"], got[4]["n_ip"]) == (1, 1, 2)
+    assert got[4]["base_sha256"] == hashlib.sha256(b"ip:5:13,ip:18:26").hexdigest() and got[4]["spans"] == "ip:5:13,ip:18:26"
+    assert all("captain" not in got[i]["sanitised"] and "[term]" in got[i]["sanitised"] for i in range(6, 10))
+
+
+def test_registered_secret_query_counts_every_kind(spark, tmp_path):
+    key, digits = "AKIA" + "Q7" * 8, "0123456789abcdef" * 2
+    texts = [f"{key} {digits} {key} token=abcdefgh1 {digits} {key}", "password: short", None, f"Secret = '{'x' * 8}' api_key:{'y1' * 4}"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r["doc_id"]: r for r in secret_scan.secret_spans(spark, str(tmp_path)).collect()}
+    assert [(got[i]["n_assign"], got[i]["n_access"], got[i]["n_hex"]) for i in range(4)] == [(1, 3, 2), (0, 0, 0), (0, 0, 0), (2, 0, 0)]
+    spans = [f"{kind}:{m.start()}:{m.end()}" for kind, pattern in (("access", key), ("hex", digits), ("assign", "token=[a-z0-9]+"))
+             for m in re.finditer(pattern, texts[0])]
+    spans = ",".join(sorted(spans, key=lambda s: int(s.split(":")[1])))
+    assert got[0]["base_sha256"] == hashlib.sha256(spans.encode()).hexdigest()
