@@ -119,14 +119,16 @@ def _shifts_and_orders(events: DataFrame, gap_minutes: int) -> tuple[DataFrame,
 
     Returns the shifts, and the orders in them as one row per order, second and shift.
     """
-    ev = events.where(F.col("ts").isNotNull() & is_named_partner("partner_id"))
+    ev = events.where(F.col("ts").isNotNull() & is_named_partner("partner_id")).select("partner_id", "ts", "order_id")
+    # Rows of a partner and second meet first, so a task holds one partition of them and not all that it reads.
+    ev = ev.repartition("partner_id", "ts")
     per_second = ev.groupBy("partner_id", "ts").agg(F.count(F.lit(1)).alias("k"))
     shifts = per_second.groupBy("partner_id", F.session_window("ts", f"{gap_minutes * 60} seconds")).agg(
         F.min("ts").alias("shift_start"), F.max("ts").alias("shift_end"), F.sum("k").alias("n_events"))
     by_day = shifts.select(
         F.col("partner_id").alias("s_partner"), "shift_start", "shift_end",
         F.explode(F.sequence(F.to_date("shift_start"), F.to_date("shift_end"))).alias("s_day"))
-    rows = ev.where(F.col("order_id").isNotNull()).select("partner_id", "order_id", "ts").distinct()
+    rows = ev.where(F.col("order_id").isNotNull()).distinct()
     matched = rows.join(
         by_day,
         (F.col("partner_id") == F.col("s_partner")) & (F.to_date("ts") == F.col("s_day"))
