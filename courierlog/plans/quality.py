@@ -15,8 +15,11 @@ from courierlog.schema import EVENT_COLUMNS
 
 
 def dedupe_events(events: DataFrame) -> DataFrame:
-    """One row per distinct combination of the six columns (NULL equal to NULL, bytes compared)."""
-    return events.select(*EVENT_COLUMNS).distinct()
+    """One row per distinct combination of the six columns (NULL equal to NULL, bytes compared).
+
+    Equal rows meet before they are compared, so a task holds one partition of the log and not all that it reads.
+    """
+    return events.select(*EVENT_COLUMNS).repartition(*EVENT_COLUMNS).distinct()
 
 
 def preview_rows(events: DataFrame, n: int = 1) -> DataFrame:
