@@ -9,7 +9,7 @@ import re
 import pytest
 
 from courierlog.operators.vocabulary import Vocabulary, with_canonical_status
-from courierlog.plans import approx, partner_reports, quality
+from courierlog.plans import approx, partner_reports, quality, refresh
 from courierlog.schema import EVENTS
 
 VOCAB = Vocabulary(("PendingAssignment", "Delivered"), (1, 2), (False, True))
@@ -30,7 +30,8 @@ def _aggregates_while_reading(df):
     return any("Aggregate" in part for part in reading)
 
 
-@pytest.mark.parametrize("job", [approx.approx_distinct_orders, partner_reports.partner_shift_sessions, quality.dedupe_events])
+@pytest.mark.parametrize("job", [
+    approx.approx_distinct_orders, partner_reports.partner_shift_sessions, quality.dedupe_events, refresh.order_current_status])
 def test_no_aggregation_before_rows_have_met(spark, job):
     assert not _aggregates_while_reading(job(_log(spark, [("r", "o", "p", 1, "Delivered", _at(0))])))
 
