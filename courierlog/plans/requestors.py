@@ -52,8 +52,12 @@ def order_facts(events: DataFrame, *more: str) -> DataFrame:
     outcome flags; the greatest non-blank partner on a Delivered row; minutes from
     the first pending to the last delivered event (signed, 4 places). ``more`` names
     further aggregates to keep, such as ``first_ts``.
+
+    Rows meet by order before they are aggregated, so a task sorts one partition of them
+    and not all that it reads. Those without an order are spread by their content.
     """
-    named = events.where(~is_blank("requestor_id"))
+    loose = F.when(F.col("order_id").isNull(), F.xxhash64("requestor_id", "partner_id", "ts"))
+    named = events.where(~is_blank("requestor_id")).repartition("order_id", loose)
     g = named.groupBy("requestor_id", "order_id").agg(*_fact_aggregates())
     return g.select(
         "requestor_id", "order_id",

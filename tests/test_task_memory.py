@@ -9,7 +9,7 @@ import re
 import pytest
 
 from courierlog.operators.vocabulary import Vocabulary, with_canonical_status
-from courierlog.plans import approx, partner_reports, quality, refresh
+from courierlog.plans import approx, partner_reports, quality, refresh, requestors
 from courierlog.schema import EVENTS
 
 VOCAB = Vocabulary(("PendingAssignment", "Delivered"), (1, 2), (False, True))
@@ -31,11 +31,17 @@ def _aggregates_while_reading(df):
 
 
 @pytest.mark.parametrize("job", [
-    approx.approx_distinct_orders, partner_reports.partner_shift_sessions, quality.dedupe_events, refresh.order_current_status])
+    approx.approx_distinct_orders, partner_reports.partner_shift_sessions, quality.dedupe_events, refresh.order_current_status, requestors.order_facts])
 def test_no_aggregation_before_rows_have_met(spark, job):
     assert not _aggregates_while_reading(job(_log(spark, [("r", "o", "p", 1, "Delivered", _at(0))])))
 
 
+def test_order_less_rows_of_a_requestor_form_one_fact(spark):
+    rows = [("r", None, f"p{i}", 9 - i, "Delivered" if i else "PendingAssignment", _at(i)) for i in range(8)]
+    (fact,) = requestors.order_facts(_log(spark, rows)).collect()
+    assert (fact["pin_code"], fact["delivering_partner_id"], float(fact["minutes_to_deliver"])) == (2, "p7", 7.0)
+
+
 def test_approximate_orders_of_small_groups(spark):
     rows = [("r", f"o{i % 40}", "p", 1, "Delivered", _at(i % 60)) for i in range(200)] + [("r", None, "q", None, None, None)]
     got = {(r["partner_id"], r["pin_code"], r["month"]): (r["approx_orders"], r["n_rows"])
