@@ -48,3 +48,11 @@ def test_approximate_orders_of_small_groups(spark):
            for r in approx.approx_distinct_orders(_log(spark, rows)).collect()}
     assert got[("q", None, None)] == (0.0, 1)
     assert got[("p", 1, 3)][1] == 200 and abs(got[("p", 1, 3)][0] - 40) < 0.5
+
+
+def test_quarantine_holds_orders_without_any_time(spark):
+    rows = [("r", "timed", "p", 1, "Delivered", None), ("r", "timed", "p", 1, "Delivered", _at(1)), ("r", "never", "p", 1, "Delivered", None),
+            ("s", None, "p", 1, "Delivered", None), ("s", None, "p", 1, "Delivered", _at(2)), ("t", None, "p", 1, "Delivered", None)]
+    groups = refresh.quarantined_groups(_log(spark, rows))
+    got = {(r["requestor_id"], r["month"], r["total_orders_placed"]) for r in groups.collect()}
+    assert got == {("r", None, 1), ("t", None, 0)}
