@@ -65,6 +65,11 @@ def _directions() -> np.ndarray:
     return np.random.default_rng(0).standard_normal((BUCKETS, DIMENSIONS))
 
 
+def _id_bytes(ids: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """Runs of 32-bit ids between ``cuts``, each as one binary value, which Spark passes on without looking at every id."""
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer((cuts * 4).astype(np.int64)), pa.py_buffer(ids)]).cast(pa.binary())
+
+
 def _encode(path: str | None, end: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, directions = word_tokens(path or SparkFiles.get(TOKENIZER)), _directions()
@@ -73,10 +78,10 @@ def _encode(path: str | None, end: int):
                 size = np.diff(cuts)
                 bucket = (ids.astype(np.uint32) * np.uint32(2654435761)) >> np.uint32(18)
                 totals = [np.diff(np.concatenate([[0], np.cumsum(directions[bucket, d])])[cuts]) for d in range(DIMENSIONS)]
-                ids = np.insert(ids, cuts[1:], end)
+                ids = np.insert(ids, cuts[1:], end).astype("<u4")
                 yield pa.RecordBatch.from_arrays([
                     *(batch.column(c)[row:row + len(size)] for c in ("row", "doc_id")), pa.array(size + 1),
-                    pa.ListArray.from_arrays(pa.array(cuts + np.arange(len(cuts)), pa.int32()), pa.array(ids)),
+                    _id_bytes(ids, cuts + np.arange(len(cuts))),
                     *(pa.array(t / np.maximum(size, 1)) for t in totals)], names=["row", "doc_id", "n", "ids", *_AXES])
 
     return encode
@@ -104,11 +109,12 @@ def _cut(length: int):
             nth = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
             begin = np.maximum(at[doc], (at[doc] // length + nth) * length)
             size = np.minimum(at[doc] + n[doc], (begin // length + 1) * length) - begin
-            ids = batch.column("ids").flatten().to_numpy().astype("<u4", copy=False)
-            cuts = np.concatenate([[0], np.cumsum(size)]) * 4
+            held = batch.column("ids").cast(pa.large_binary())
+            first = np.frombuffer(held.buffers()[1], np.int64)[held.offset]
+            ids = np.frombuffer(held.buffers()[2], "<u4", int(n.sum()), int(first))
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id").take(pa.array(doc)), *map(pa.array, (begin - at[doc], size)),
-                pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(size), [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(ids)]).cast(pa.binary()),
+                _id_bytes(ids, np.concatenate([[0], np.cumsum(size)])),
                 *map(pa.array, (n[doc], begin // length, begin % length))],
                 names=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
@@ -124,7 +130,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, sequence_token
     named ``TOKENIZER`` added to the session with ``addFile``. Rows are told apart without their id.
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    encoded = stored(map_batches(rows, _encode(tokenizer, end), "row long, doc_id long, n long, ids array<int>, " + ", ".join(f"{a} double" for a in _AXES)))
+    encoded = stored(map_batches(rows, _encode(tokenizer, end), "row long, doc_id long, n long, ids binary, " + ", ".join(f"{a} double" for a in _AXES)))
     spread = encoded.agg(*[F.avg(a).alias(f"{a}_mean") for a in _AXES], *[F.stddev_pop(a).alias(f"{a}_width") for a in _AXES]).first()
     place = _along_curve([spread[f"{a}_mean"] or 0.0 for a in _AXES], [spread[f"{a}_width"] or 1.0 for a in _AXES])
     placed = map_batches(encoded.select("row", "n", *_AXES), place, "row long, n long, key long")

@@ -39,6 +39,19 @@ def test_ids_equal_those_of_whole_texts(path, data_root):
     assert got == [want(t) for t in texts]
 
 
+def test_words_of_letters_skip_normalising_and_splitting(path):
+    class Unused:
+        def encode_batch_fast(self, parts, **_):
+            assert not parts
+            return []
+
+    texts = ["Voilà le GARÇON été", "straße ÿ über " + "plain words " * 1500]
+    tokens = WordTokens(path)
+    tokens.tokenizer = Unused()
+    got = [ids[a:b].tolist() for _, ids, cuts in tokens.encode(pa.array(texts)) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    assert got == [_plain(path)(t) for t in texts]
+
+
 def test_curve_visits_all_cells_without_jumps():
     for dimensions, bits in ((2, 4), (3, 3)):
         cells = np.stack([g.ravel() for g in np.meshgrid(*[np.arange(1 << bits)] * dimensions)])
