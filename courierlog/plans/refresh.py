@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from courierlog.context import small_side, stored
+from courierlog.context import parts_of, small_side, stored
 from courierlog.operators.relational import conform_to_schema
 from courierlog.operators.vocabulary import Vocabulary, with_canonical_status
 from courierlog.plans import partners, requestors, uploads
@@ -88,7 +88,7 @@ def quarantined_groups(log_canon: DataFrame) -> DataFrame:
     untimed = log_canon.groupBy(F.col("requestor_id").alias("_r"), F.col("order_id").alias("_o")).agg(
         F.count("ts").alias("_n")).where("_n = 0")
     rows = log_canon.join(untimed, F.col("requestor_id").eqNullSafe(F.col("_r")) & F.col("order_id").eqNullSafe(F.col("_o")), "left_semi")
-    return requestors.requestor_statistics_all(requestors.order_facts(rows)).where(requestors.null_key())
+    return requestors.requestor_statistics_all(requestors.order_facts(rows, parts=parts_of(log_canon))).where(requestors.null_key())
 
 
 def recompute_requestor_months(log_canon: DataFrame, months: DataFrame) -> DataFrame:
@@ -98,7 +98,7 @@ def recompute_requestor_months(log_canon: DataFrame, months: DataFrame) -> DataF
     loose_req = in_m.where(F.col("order_id").isNull()).select("requestor_id").distinct()
     subset = log_canon.join(orders, "order_id", "left_semi").unionByName(
         log_canon.where(F.col("order_id").isNull()).join(loose_req, "requestor_id", "left_semi"))
-    rows = requestors.requestor_statistics_all(requestors.order_facts(subset))
+    rows = requestors.requestor_statistics_all(requestors.order_facts(subset, parts=parts_of(log_canon)))
     rows = _in_months(rows, months, F.col("year"), F.col("month"))
     return rows.where(~requestors.null_key()).select(*REQUESTOR_STATS_COLUMNS)
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courierlog.context import parts_of
 from courierlog.functions.columns import elapsed_minutes, is_blank, ratio_half_up
 from courierlog.operators.funnel import order_windows
 from courierlog.operators.modes import group_mode
@@ -45,7 +46,7 @@ def _fact_aggregates() -> list:
     ]
 
 
-def order_facts(events: DataFrame, *more: str) -> DataFrame:
+def order_facts(events: DataFrame, *more: str, parts: int | None = None) -> DataFrame:
     """One row per requestor and order (all NULL-order rows of a requestor form one fact).
 
     month/year: of the earliest time of any status; pin_code: the smallest; three
@@ -54,10 +55,11 @@ def order_facts(events: DataFrame, *more: str) -> DataFrame:
     further aggregates to keep, such as ``first_ts``.
 
     Rows meet by order before they are aggregated, so a task sorts one partition of them
-    and not all that it reads. Those without an order are spread by their content.
+    and not all that it reads. Those without an order are spread by their content. ``parts`` is the
+    number of partitions, by default as many as the number of ``events`` asks for.
     """
     loose = F.when(F.col("order_id").isNull(), F.xxhash64("requestor_id", "partner_id", "ts"))
-    named = events.where(~is_blank("requestor_id")).repartition("order_id", loose)
+    named = events.where(~is_blank("requestor_id")).repartition(parts or parts_of(events), "order_id", loose)
     g = named.groupBy("requestor_id", "order_id").agg(*_fact_aggregates())
     return g.select(
         "requestor_id", "order_id",
@@ -87,7 +89,7 @@ def documented_order_facts(events: DataFrame) -> DataFrame:
         "pin_code", "is_delivered", "is_cancelled", "is_failed", "delivering_partner_id",
         elapsed_minutes("anchor_ts", "delivered_ts", 4, 14).alias("minutes_to_deliver"),
     )
-    loose = order_facts(events.where(F.col("order_id").isNull())).withColumn(
+    loose = order_facts(events.where(F.col("order_id").isNull()), parts=parts_of(events)).withColumn(
         "minutes_to_deliver", F.lit(None).cast("decimal(14,4)")
     )
     return anchored.unionByName(loose)

@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from courierlog import context
 from courierlog.operators.vocabulary import Vocabulary, with_canonical_status
 from courierlog.plans import approx, partner_reports, quality, refresh, requestors
 from courierlog.schema import EVENTS
@@ -36,6 +37,18 @@ def test_no_aggregation_before_rows_have_met(spark, job):
     assert not _aggregates_while_reading(job(_log(spark, [("r", "o", "p", 1, "Delivered", _at(0))])))
 
 
+def _partitions_by_order(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [int(n) for n in re.findall(r"hashpartitioning\(order_id#[^\n]*?, (\d+)\), REPARTITION_BY_NUM", plan)]
+
+
+@pytest.mark.parametrize("job", [requestors.order_facts])
+def test_partitions_grow_with_the_log(spark, monkeypatch, job):
+    monkeypatch.setattr(context, "TASK_ROWS", 10)
+    log = _log(spark, [("r", f"o{i}", "p", 1, "Delivered", _at(0)) for i in range(245)])
+    assert _partitions_by_order(job(log)) == [25]
+
+
 def test_order_less_rows_of_a_requestor_form_one_fact(spark):
     rows = [("r", None, f"p{i}", 9 - i, "Delivered" if i else "PendingAssignment", _at(i)) for i in range(8)]
     (fact,) = requestors.order_facts(_log(spark, rows)).collect()
