@@ -263,9 +263,9 @@ def order_current_status(rows: DataFrame) -> DataFrame:
 
     Both parts are mergeable aggregates (a ``max`` over the event-order key and a
     count), so the table can be upserted from new rows alone. Rows meet by order first, as a
-    task would otherwise sort all that it reads.
+    task would otherwise sort all that it reads. ``rows`` should be stored or cached, as they are counted.
     """
-    timed = rows.where(F.col("order_id").isNotNull() & F.col("ts").isNotNull()).repartition("order_id")
+    timed = rows.where(F.col("order_id").isNotNull() & F.col("ts").isNotNull()).repartition(parts_of(rows), "order_id")
     key = F.struct(
         "ts", "rank", "partner_id", "pin_code", "requestor_id", "status",
         F.coalesce(F.col("canon"), F.col("status")).alias("label"),
@@ -329,4 +329,4 @@ class OrderStatusTable:
         if staging.path_exists(self.spark, f"{self.root}/changes"):
             changes = self.spark.read.schema(f"{STATUS_CHANGES}, number int").parquet(f"{self.root}/changes")
             orders = orders.unionByName(changes.where(F.col("number") > through).drop("number"))
-        return orders.repartition("order_id").groupBy("order_id").agg(F.max("last").alias("last"), F.sum("n_events").alias("n_events"))
+        return orders.repartition(parts_of(orders), "order_id").groupBy("order_id").agg(F.max("last").alias("last"), F.sum("n_events").alias("n_events"))

@@ -42,7 +42,7 @@ def _partitions_by_order(df):
     return [int(n) for n in re.findall(r"hashpartitioning\(order_id#[^\n]*?, (\d+)\), REPARTITION_BY_NUM", plan)]
 
 
-@pytest.mark.parametrize("job", [requestors.order_facts])
+@pytest.mark.parametrize("job", [requestors.order_facts, refresh.order_current_status])
 def test_partitions_grow_with_the_log(spark, monkeypatch, job):
     monkeypatch.setattr(context, "TASK_ROWS", 10)
     log = _log(spark, [("r", f"o{i}", "p", 1, "Delivered", _at(0)) for i in range(245)])
