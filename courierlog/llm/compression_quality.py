@@ -37,6 +37,8 @@ PIECE_BYTES = 512
 FRAME_BYTES = 12
 LEVEL = 3
 
+_MODEL = pa.schema([("good", pa.binary()), ("bad", pa.binary()), ("weights", pa.list_(pa.float64())), ("centre", pa.list_(pa.float64())), ("offset", pa.float64())])
+
 
 def _dictionary(texts: list[bytes]) -> bytes:
     """A trained dictionary, or the texts themselves where they are too few to train on."""
@@ -113,10 +115,30 @@ def fit_compression_model(docs: DataFrame, labels: DataFrame) -> CompressionMode
     texts = docs.select("doc_id", F.when(F.octet_length("text") <= SAMPLE_TEXT_BYTES, F.col("text")).otherwise(_excerpts("text")).alias("text"))
     texts = texts.where("text != ''")
     sample = texts.join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").select(
-        F.xxhash64("doc_id").alias("h"), "text", "quality").orderBy("h", "text").limit(2 * per_label).collect()
-    by_label = [[r["text"].encode() for r in sample if r["quality"] == q] for q in (0, 1)]
+        F.xxhash64("doc_id").alias("h"), "text", F.col("quality").cast("int").alias("quality")).orderBy("h", "text").limit(2 * per_label)
+    fitted = map_batches(sample.select("text", "quality").coalesce(1), _fit, "good binary, bad binary, weights array<double>, centre array<double>, offset double").first()
+    if fitted is None:
+        return CompressionModel(b"", b"")
+    return CompressionModel(bytes(fitted["good"]), bytes(fitted["bad"]), tuple(fitted["weights"]), tuple(fitted["centre"]), fitted["offset"])
+
+
+def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The model of all examples as one row, made by a task, so that the driver never holds the texts."""
+    by_label: list[list[bytes]] = [[], []]
+    for batch in batches:
+        for text, quality in zip(batch.column("text").cast(pa.large_binary()).to_pylist(), batch.column("quality").to_pylist(), strict=True):
+            by_label[quality].append(text)
+    if by_label[0] or by_label[1]:
+        model = _fitted(by_label)
+        yield pa.RecordBatch.from_pylist([{"good": model.good, "bad": model.bad, "weights": list(map(float, model.weights)),
+                                           "centre": list(map(float, model.centre)), "offset": model.offset}], _MODEL)
+
+
+def _fitted(by_label: list[list[bytes]]) -> CompressionModel:
+    """Dictionaries from the first texts of each label, calibrated on the others."""
     if not (by_label[0] and by_label[1]):
-        return CompressionModel(b"", b"", offset=0.0 if not sample else 500.0 if by_label[1] else -500.0)
+        return CompressionModel(b"", b"", offset=500.0 if by_label[1] else -500.0)
+    per_label = DICTIONARY_ROWS + CALIBRATION_ROWS
     half = [max(1, len(t) * DICTIONARY_ROWS // per_label) for t in by_label]
     model = CompressionModel(_dictionary(by_label[1][:half[1]]), _dictionary(by_label[0][:half[0]]))
     fresh = [t[h:] or t for t, h in zip(by_label, half, strict=True)]

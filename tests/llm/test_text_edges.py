@@ -174,3 +174,13 @@ def test_registered_secret_query_counts_every_kind(spark, tmp_path):
              for m in re.finditer(pattern, texts[0])]
     spans = ",".join(sorted(spans, key=lambda s: int(s.split(":")[1])))
     assert got[0]["base_sha256"] == hashlib.sha256(spans.encode()).hexdigest()
+
+
+def test_quality_is_learned_without_texts_on_the_driver(spark, monkeypatch):
+    """The texts are made up for the test."""
+    kind, collected = type(spark.range(0)), []
+    collect = kind.collect
+    monkeypatch.setattr(kind, "collect", lambda self: collected.append(self.columns) or collect(self))
+    docs = spark.createDataFrame([(i, ("a calm river bends here " if i % 2 else "zq#1 zq#2 zq#3 ") * 20 + str(i)) for i in range(40)], "doc_id long, text string")
+    model = compression_quality.fit_compression_model(docs, docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as quality"))
+    assert model.good and model.bad and collected and not any("text" in columns for columns in collected)
