@@ -2,10 +2,9 @@
 
 ``order_facts`` collapses the log to one row per requestor and order with a single
 aggregation. The monthly summary aggregates those facts per requestor, month and
-year; the usual PIN and usual partner are computed as aggregations too (grouping
-sets plus ``min(struct(-count, value))``), so every step is a partial-then-final
-hash aggregate and the corporate customer that places a tenth of all orders never
-lands whole in one task. Means and rates are rounded exactly (half away from zero)
+year; the usual PIN and usual partner are computed as aggregations too (counts per
+value, then ``min(struct(-count, value))``). Facts meet by value first, so the
+corporate customer that places a tenth of all orders never lands whole in one task. Means and rates are rounded exactly (half away from zero)
 from integral sums.
 """
 
@@ -54,13 +53,16 @@ def order_facts(events: DataFrame, *more: str, parts: int | None = None) -> Data
     the first pending to the last delivered event (signed, 4 places). ``more`` names
     further aggregates to keep, such as ``first_ts``.
 
-    Rows meet by order before they are aggregated, so a task sorts one partition of them
-    and not all that it reads. Those without an order are spread by their content. ``parts`` is the
-    number of partitions, by default as many as the number of ``events`` asks for.
+    Rows meet by order before they are aggregated, and one task aggregates an order in full, so a task
+    sorts one partition of them and not all that it reads. Those without an order are spread by their
+    content and meet by requestor once they are few. ``parts`` is the number of partitions, by default
+    as many as the number of ``events`` asks for.
     """
-    loose = F.when(F.col("order_id").isNull(), F.xxhash64("requestor_id", "partner_id", "ts"))
-    named = events.where(~is_blank("requestor_id")).repartition(parts or parts_of(events), "order_id", loose)
-    g = named.groupBy("requestor_id", "order_id").agg(*_fact_aggregates())
+    named, parts = events.where(~is_blank("requestor_id")), parts or parts_of(events)
+    ordered = named.where(F.col("order_id").isNotNull()).repartition(parts, "order_id")
+    loose = named.where(F.col("order_id").isNull()).repartition(parts, F.xxhash64("requestor_id", "partner_id", "ts"))
+    g = ordered.groupBy("requestor_id", "order_id").agg(*_fact_aggregates()).unionByName(
+        loose.groupBy("requestor_id").agg(*_fact_aggregates()), allowMissingColumns=True)
     return g.select(
         "requestor_id", "order_id",
         F.month("first_ts").alias("month"), F.year("first_ts").alias("year"),
@@ -69,7 +71,7 @@ def order_facts(events: DataFrame, *more: str, parts: int | None = None) -> Data
     )
 
 
-def documented_order_facts(events: DataFrame) -> DataFrame:
+def documented_order_facts(events: DataFrame, parts: int | None = None) -> DataFrame:
     """Order facts with month/year from the order's anchor and time to its delivered milestone.
 
     The anchor is found over all rows of the order, whatever their requestor, on
@@ -89,43 +91,51 @@ def documented_order_facts(events: DataFrame) -> DataFrame:
         "pin_code", "is_delivered", "is_cancelled", "is_failed", "delivering_partner_id",
         elapsed_minutes("anchor_ts", "delivered_ts", 4, 14).alias("minutes_to_deliver"),
     )
-    loose = order_facts(events.where(F.col("order_id").isNull()), parts=parts_of(events)).withColumn(
+    loose = order_facts(events.where(F.col("order_id").isNull()), parts=parts or parts_of(events)).withColumn(
         "minutes_to_deliver", F.lit(None).cast("decimal(14,4)")
     )
     return anchored.unionByName(loose)
 
 
-def requestor_statistics_all(facts: DataFrame) -> DataFrame:
+def _dealt(rows: DataFrame, parts: int | None, *keys: str) -> DataFrame:
+    return rows.repartition(parts, *keys) if parts else rows
+
+
+def requestor_statistics_all(facts: DataFrame, parts: int | None = None) -> DataFrame:
     """The monthly summary for every requestor, month, year group, NULL keys included.
 
-    One ``GROUPING SETS`` aggregation counts the facts per (group, PIN) and per
-    (group, delivering partner) in a single shuffle; a second aggregation per group
-    sums the totals from the PIN set and picks both modes as ``min(struct(-count,
-    ...))``. The facts are scanned once and no join is needed.
+    Every fact votes for its PIN and, if it has one, for its delivering partner. Votes are counted per
+    group and value; a second aggregation per group sums the totals from the PIN votes and picks both
+    modes as ``min(struct(-count, ...))``. The facts are scanned once and no join is needed. ``parts``
+    is the number of partitions that both steps deal their rows out to; without it, Spark chooses.
     """
-    sets = [[*KEYS, "pin_code"], [*KEYS, "delivering_partner_id"]]
-    g = facts.groupingSets(sets, *KEYS, "pin_code", "delivering_partner_id").agg(
-        F.grouping("delivering_partner_id").alias("partner_rolled"),
+    totals = ["placed", "delivered", "cancelled", "failed", "minutes_sum", "minutes_n"]
+    kinds = facts.select(
+        *KEYS, "order_id", "is_delivered", "is_cancelled", "is_failed", "minutes_to_deliver", "pin_code", "delivering_partner_id",
+        F.explode(F.when(F.col("delivering_partner_id").isNull(), F.array(F.lit(True))).otherwise(F.array(F.lit(True), F.lit(False)))).alias("by_pin"))
+
+    def if_pin(c: str):
+        return F.when(F.col("by_pin"), F.col(c)).alias(c)
+
+    votes = kinds.select(
+        *KEYS, "by_pin", *[if_pin(c) for c in ["order_id", "is_delivered", "is_cancelled", "is_failed", "minutes_to_deliver", "pin_code"]],
+        F.when(~F.col("by_pin"), F.col("delivering_partner_id")).alias("partner"))
+    value = [*KEYS, "by_pin", "pin_code", "partner"]
+    g = _dealt(votes.withColumn("placed", F.col("order_id").isNotNull().cast("int")).drop("order_id"), parts, *value).groupBy(*value).agg(
         F.count(F.lit(1)).alias("n_facts"),
-        F.count("order_id").alias("placed"),
+        F.sum("placed").alias("placed"),
         F.sum("is_delivered").alias("delivered"),
         F.sum("is_cancelled").alias("cancelled"),
         F.sum("is_failed").alias("failed"),
         F.sum("minutes_to_deliver").alias("minutes_sum"),
         F.count("minutes_to_deliver").alias("minutes_n"),
     )
-    by_pin = F.col("partner_rolled") == 1  # one row per (group, PIN)
-    by_partner = (F.col("partner_rolled") == 0) & F.col("delivering_partner_id").isNotNull()
-
-    def pin_total(c: str):
-        return F.sum(F.when(by_pin, F.col(c))).alias(c)
-
-    joined = g.groupBy(*KEYS).agg(
-        *[pin_total(c) for c in ["placed", "delivered", "cancelled", "failed", "minutes_sum", "minutes_n"]],
-        F.min(F.when(by_pin, F.struct((-F.col("n_facts")).alias("neg"), F.col("pin_code").isNull().alias("is_null"),
-                                      F.col("pin_code").alias("v")))).alias("pin_mode"),
-        F.min(F.when(by_partner, F.struct((-F.col("n_facts")).alias("neg"),
-                                          F.col("delivering_partner_id").alias("v")))).alias("partner_mode"),
+    # A group has one row per PIN and partner here, however many orders a customer places.
+    joined = _dealt(g, parts, *KEYS).groupBy(*KEYS).agg(
+        *[F.sum(c).alias(c) for c in totals],
+        F.min(F.when(F.col("by_pin"), F.struct((-F.col("n_facts")).alias("neg"), F.col("pin_code").isNull().alias("is_null"),
+                                               F.col("pin_code").alias("v")))).alias("pin_mode"),
+        F.min(F.when(~F.col("by_pin"), F.struct((-F.col("n_facts")).alias("neg"), F.col("partner").alias("v")))).alias("partner_mode"),
     )
     placed = F.col("placed")
     return joined.select(
@@ -148,7 +158,9 @@ def null_key():
 
 def all_groups(events: DataFrame, semantics: str = "script") -> DataFrame:
     """Every requestor group, those without a complete key included."""
-    return requestor_statistics_all(order_facts(events) if semantics == "script" else documented_order_facts(events))
+    parts = parts_of(events)
+    facts = order_facts(events, parts=parts) if semantics == "script" else documented_order_facts(events, parts)
+    return requestor_statistics_all(facts, parts)
 
 
 def requestor_monthly_stats(events: DataFrame, semantics: str = "script") -> DataFrame:
