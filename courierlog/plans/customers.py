@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from courierlog.context import parts_of
 from courierlog.functions.columns import months_between_keys, ratio_half_up
 from courierlog.plans.requestors import order_facts
 
@@ -51,12 +52,15 @@ def requestor_first_month_cohorts(facts: DataFrame) -> DataFrame:
     )
 
 
-def requestor_month_over_month(stats: DataFrame) -> DataFrame:
+def requestor_month_over_month(stats: DataFrame, parts: int | None = None) -> DataFrame:
     """Each requestor-month against the requestor's previous active month.
 
     The window is keyed by requestor and holds one row per active month, so its
-    partitions are bounded by the calendar, not by order volume.
+    partitions are bounded by the calendar, not by order volume. ``parts`` is the number of
+    partitions that requestors are dealt out to; without it, Spark chooses.
     """
+    if parts:
+        stats = stats.repartition(parts, "requestor_id")
     w = Window.partitionBy("requestor_id").orderBy("year", "month")
     prev = F.lag(F.struct("year", "month", "total_orders_placed")).over(w)
     df = stats.select("requestor_id", "year", "month", "total_orders_placed", prev.alias("p"))
@@ -89,16 +93,20 @@ def requestor_churn(events: DataFrame) -> DataFrame:
     ``year`` and ``month`` are the last active month. The month of the newest event is unfinished, so
     both silent months must lie before it. ``last_pin`` and ``last_partner_id`` come from the
     customer's latest order up to then that has one. Orders are reduced to one row per customer and
-    month first, so the windows hold months, never a busy customer's orders.
+    month first, a busy customer's in several tasks, so the windows hold months, never orders.
     """
     newest = events.agg(F.max(F.year("ts") * 12 + F.month("ts"))).first()[0]
-    facts = order_facts(events, "first_ts").where("order_id is not null and month is not null")
+    parts = parts_of(events)
+    facts = order_facts(events, "first_ts", parts=parts).where("order_id is not null and month is not null")
 
     def latest(value: str):
         return F.max(F.when(F.col(value).isNotNull(), F.struct("first_ts", "order_id", value)))
 
-    months = facts.groupBy("requestor_id", "year", "month").agg(
-        latest("pin_code").alias("pin"), latest("delivering_partner_id").alias("partner")).withColumn(
+    keys = ["requestor_id", "year", "month"]
+    some = [*keys, "share"]
+    shares = facts.withColumn("share", F.pmod(F.xxhash64("order_id"), F.lit(64))).repartition(parts, *some).groupBy(*some).agg(
+        latest("pin_code").alias("pin"), latest("delivering_partner_id").alias("partner"))
+    months = shares.repartition(parts, "requestor_id").groupBy(*keys).agg(F.max("pin").alias("pin"), F.max("partner").alias("partner")).withColumn(
         "index", F.col("year") * 12 + F.col("month"))
     by_month = Window.partitionBy("requestor_id").orderBy("index")
     so_far = by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -10,7 +10,7 @@ import pytest
 
 from courierlog import context
 from courierlog.operators.vocabulary import Vocabulary, with_canonical_status
-from courierlog.plans import approx, partner_reports, quality, refresh, requestors
+from courierlog.plans import approx, customers, partner_reports, quality, refresh, requestors
 from courierlog.schema import EVENTS
 
 VOCAB = Vocabulary(("PendingAssignment", "Delivered"), (1, 2), (False, True))
@@ -49,6 +49,33 @@ def test_partitions_grow_with_the_log(spark, monkeypatch, job):
     assert _partitions_by_order(job(log)) == [25]
 
 
+def _dealing(df):
+    """Keys, number of partitions and origin of every exchange by hash."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return re.findall(r"hashpartitioning\((.*), (\d+)\), (\w+)", plan)
+
+
+def test_an_order_is_aggregated_where_its_rows_met(spark):
+    facts = requestors.order_facts(_log(spark, [("r", "o", "p", 1, "Delivered", _at(0))]))
+    assert [keys for keys, _, origin in _dealing(facts) if "order_id" in keys and origin != "REPARTITION_BY_NUM"] == []
+
+
+@pytest.mark.parametrize("job", [requestors.all_groups, customers.requestor_churn])
+def test_partitions_of_summaries_grow_with_the_log(spark, monkeypatch, job):
+    monkeypatch.setattr(context, "TASK_ROWS", 10)
+    log = _log(spark, [("r", f"o{i}", "p", 1, "Delivered", _at(0)) for i in range(245)])
+    by_month = [(n, origin) for keys, n, origin in _dealing(job(log)) if re.match(r"requestor_id#\d+(, |$)", keys)]
+    # Rows without an order meet by requestor once they are few.
+    assert [found for found in by_month if found[1] != "ENSURE_REQUIREMENTS"] == [("25", "REPARTITION_BY_NUM")] * 2
+    assert len(by_month) <= 3
+
+
+def test_partitions_of_month_over_month_are_given(spark):
+    stats = requestors.requestor_monthly_stats(_log(spark, [("r", "o", "p", 1, "Delivered", _at(0))]))
+    dealt = [(n, origin) for keys, n, origin in _dealing(customers.requestor_month_over_month(stats, 25)) if re.fullmatch(r"requestor_id#\d+", keys)]
+    assert ("25", "REPARTITION_BY_NUM") in dealt
+
+
 def test_order_less_rows_of_a_requestor_form_one_fact(spark):
     rows = [("r", None, f"p{i}", 9 - i, "Delivered" if i else "PendingAssignment", _at(i)) for i in range(8)]
     (fact,) = requestors.order_facts(_log(spark, rows)).collect()
