@@ -7,7 +7,7 @@ so a rerun after a stop at any point yields the same tables.
 Incremental refresh: new rows can only change summary rows of the months in which
 the orders they touch have events. Those months are found first (a small set,
 bounded by the calendar), only the orders with an event in them are re-read
-through a semi-join, the affected summary rows are recomputed with the very same
+through a semi-join (or the whole log, if most of its months are affected), the affected summary rows are recomputed with the very same
 plan as a full build, and only those ``(year, month)`` partitions of the summary
 are overwritten. Untouched months are left as they were.
 """
@@ -52,6 +52,11 @@ def _in_months(df: DataFrame, months: DataFrame, year, month) -> DataFrame:
     return df.join(m, year.eqNullSafe(F.col("_y")) & month.eqNullSafe(F.col("_m")), "left_semi")
 
 
+def _most_months(log: DataFrame, months: DataFrame) -> bool:
+    """Whether ``months`` are at least half of the log's, so that picking their orders costs more than it saves."""
+    return 2 * months.count() >= _event_months(log).count()
+
+
 def affected_partner_months(log: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Event months of every order a new row touches, plus the months of new order-less rows."""
     touched = new_rows.where(F.col("order_id").isNotNull()).select("order_id").distinct()
@@ -85,20 +90,23 @@ def affected_requestor_months(log: DataFrame, new_rows: DataFrame) -> DataFrame:
 
 def quarantined_groups(log_canon: DataFrame) -> DataFrame:
     """Requestor groups without a month: those of orders none of whose rows has a time."""
-    untimed = log_canon.groupBy(F.col("requestor_id").alias("_r"), F.col("order_id").alias("_o")).agg(
-        F.count("ts").alias("_n")).where("_n = 0")
+    untimed = small_side(stored(log_canon.groupBy(F.col("requestor_id").alias("_r"), F.col("order_id").alias("_o")).agg(
+        F.count("ts").alias("_n")).where("_n = 0")))
     rows = log_canon.join(untimed, F.col("requestor_id").eqNullSafe(F.col("_r")) & F.col("order_id").eqNullSafe(F.col("_o")), "left_semi")
     return requestors.requestor_statistics_all(requestors.order_facts(rows, parts=parts_of(log_canon))).where(requestors.null_key())
 
 
 def recompute_requestor_months(log_canon: DataFrame, months: DataFrame) -> DataFrame:
-    """Requestor summary rows of ``months``."""
-    in_m = _in_months(log_canon, months, F.year("ts"), F.month("ts"))
-    orders = in_m.where(F.col("order_id").isNotNull()).select("order_id").distinct()
-    loose_req = in_m.where(F.col("order_id").isNull()).select("requestor_id").distinct()
-    subset = log_canon.join(orders, "order_id", "left_semi").unionByName(
-        log_canon.where(F.col("order_id").isNull()).join(loose_req, "requestor_id", "left_semi"))
-    rows = requestors.requestor_statistics_all(requestors.order_facts(subset, parts=parts_of(log_canon)))
+    """Requestor summary rows of ``months``, computed from only the orders active in them if these are few months."""
+    subset = log_canon
+    if not _most_months(log_canon, months):
+        in_m = _in_months(log_canon, months, F.year("ts"), F.month("ts"))
+        orders = in_m.where(F.col("order_id").isNotNull()).select("order_id").distinct()
+        loose_req = in_m.where(F.col("order_id").isNull()).select("requestor_id").distinct()
+        subset = log_canon.join(orders, "order_id", "left_semi").unionByName(
+            log_canon.where(F.col("order_id").isNull()).join(loose_req, "requestor_id", "left_semi"))
+    parts = parts_of(log_canon)
+    rows = requestors.requestor_statistics_all(requestors.order_facts(subset, parts=parts), parts)
     rows = _in_months(rows, months, F.col("year"), F.col("month"))
     return rows.where(~requestors.null_key()).select(*REQUESTOR_STATS_COLUMNS)
 

@@ -1,11 +1,16 @@
 """Staging appends are idempotent and incremental refreshes equal a full rebuild."""
 
+import datetime as dt
 import os
+import re
+
+import pytest
 
 from courierlog import jobs
 from courierlog.context import Context, shared_work_dir
+from courierlog.operators.vocabulary import Vocabulary, with_canonical_status
 from courierlog.plans import partners, refresh, requestors
-from courierlog.schema import PARTNER_STATS_COLUMNS, REQUESTOR_STATS_COLUMNS
+from courierlog.schema import EVENTS, PARTNER_STATS_COLUMNS, REQUESTOR_STATS_COLUMNS
 from tests.oracle_compare import diff, rows_of_spark
 
 
@@ -77,3 +82,18 @@ def test_held_back_uploads_are_not_staged(spark, data_root):
     good, _ = r.parse_uploads(lines, files)
     staged = {row["upload_id"] for row in good.select("upload_id").distinct().collect()}
     assert staged and not staged & held
+
+
+@pytest.mark.parametrize("recompute", [refresh.recompute_requestor_months])
+def test_few_months_pick_their_orders_and_most_read_the_log_once(spark, recompute):
+    vocab = Vocabulary(("PendingAssignment", "Delivered"), (1, 2), (False, True))
+    log = with_canonical_status(spark.createDataFrame([
+        (f"r{m % 2}", order, f"p{m % 3}", m, status, dt.datetime(2025, m, 28 if order else 3, 10, m))
+        for m in range(1, 7) for order, status in ((f"o{m}", "PendingAssignment"), (f"o{m - 1}", "Delivered"), (None, "Delivered"))], EVENTS), vocab)
+    rows = {}
+    for last, joins in ((2, True), (6, False)):
+        months = spark.createDataFrame([(2025, m) for m in range(1, last + 1)], "year int, month int")
+        found = recompute(log, months)
+        assert ("order_id" in "".join(re.findall("Join.*", found._jdf.queryExecution().executedPlan().toString()))) == joins
+        rows[last] = sorted(map(str, found.where("month <= 2").collect()))
+    assert rows[2] == rows[6] and rows[2]
