@@ -66,10 +66,12 @@ def affected_partner_months(log: DataFrame, new_rows: DataFrame) -> DataFrame:
 
 
 def recompute_partner_months(log_canon: DataFrame, months: DataFrame, semantics: str = "script") -> DataFrame:
-    """Partner summary rows of ``months``, computed from only the orders active in them."""
-    in_m = _in_months(log_canon, months, F.year("ts"), F.month("ts"))
-    orders = in_m.where(F.col("order_id").isNotNull()).select("order_id").distinct()
-    subset = log_canon.join(orders, "order_id", "left_semi").unionByName(in_m.where(F.col("order_id").isNull()))
+    """Partner summary rows of ``months``, computed from only the orders active in them if these are few months."""
+    subset = log_canon
+    if not _most_months(log_canon, months):
+        in_m = _in_months(log_canon, months, F.year("ts"), F.month("ts"))
+        orders = in_m.where(F.col("order_id").isNotNull()).select("order_id").distinct()
+        subset = log_canon.join(orders, "order_id", "left_semi").unionByName(in_m.where(F.col("order_id").isNull()))
     stats = partners.partner_monthly_stats(subset, semantics)
     return _in_months(stats, months, F.col("year"), F.col("month")).select(*PARTNER_STATS_COLUMNS)
 

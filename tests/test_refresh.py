@@ -84,7 +84,7 @@ def test_held_back_uploads_are_not_staged(spark, data_root):
     assert staged and not staged & held
 
 
-@pytest.mark.parametrize("recompute", [refresh.recompute_requestor_months])
+@pytest.mark.parametrize("recompute", [refresh.recompute_partner_months, refresh.recompute_requestor_months])
 def test_few_months_pick_their_orders_and_most_read_the_log_once(spark, recompute):
     vocab = Vocabulary(("PendingAssignment", "Delivered"), (1, 2), (False, True))
     log = with_canonical_status(spark.createDataFrame([
