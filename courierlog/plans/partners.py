@@ -16,10 +16,11 @@ Two semantics are offered:
 
 Plan shape: the one-to-many join never materialises. The log is hash partitioned
 by ``order_id`` once (for the funnel windows); each event already carries its
-order's milestones, so the join reduces to per-stage match flags: the event's
-status count is weighted by its number of matches and each matched stage adds its
+order's milestones, so the join reduces to per-stage match flags: a
+status count is weighted by the number of matches and each matched stage adds its
 minutes, all in generated code. A first aggregation by order and group key runs on that same
-partitioning with no exchange (it makes ``total_orders`` a plain count), and one
+partitioning with no exchange (it makes ``total_orders`` a plain count); as all events of such
+a group match the same stages, matches and minutes are worked out once for all of them. One
 exchange with map-side partial aggregation produces the summary. Rows without an
 ``order_id`` skip the funnel entirely, so they can never become a hot partition.
 """
@@ -30,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courierlog.functions.columns import elapsed_minutes_unscaled, is_assigned, ratio_half_up, unscaled_to_decimal
-from courierlog.operators.funnel import STAGES, order_windows, stage_array
+from courierlog.operators.funnel import MILESTONES, STAGES, order_windows, stage_array
 from courierlog.schema import PARTNER_STATS_COLUMNS, STAGE_MEAN_COLUMNS, STATUS_COUNT_COLUMNS
 
 SEMANTICS = ("script", "documented")
@@ -63,9 +64,13 @@ def _stage_exists(end: str) -> Column:
     return F.col(end).isNotNull() & F.col(f"{end}.partner_id").isNotNull()
 
 
-def _measures(matched: list[Column], weight: Column) -> list[Column]:
-    """Per-row summary measures: weighted status indicators, matched stage minutes and counts."""
-    cols = [(_status_count_value(s) * weight).alias(f"c_{i}") for i, (s, _) in enumerate(STATUS_COUNT_COLUMNS)]
+def _status_indicators() -> list[Column]:
+    return [_status_count_value(s).alias(f"c_{i}") for i, (s, _) in enumerate(STATUS_COUNT_COLUMNS)]
+
+
+def _measures(matched: list[Column]) -> list[Column]:
+    """Per-row summary measures: status indicators, matched stage minutes and counts."""
+    cols = _status_indicators()
     for i, ((_, end, start), hit) in enumerate(zip(STAGES, matched)):
         cols.append(F.when(hit, _stage_cents(end, start)).alias(f"m_{i}"))
         cols.append(F.when(hit, F.lit(1)).otherwise(F.lit(0)).alias(f"n_{i}"))
@@ -84,53 +89,61 @@ def _measure_names() -> list[str]:
 
 
 def event_contributions(events: DataFrame, semantics: str = "script", bucket: str = "month"):
-    """Assigned events as summary measures, keyed by group and order.
+    """Assigned events as summary measures, one row per order and group.
 
     ``events`` carries ``canon`` and ``rank``. Returns two DataFrames with the group
     keys, ``order_id`` and the measures ``c_*`` (status counts), ``m_*`` (stage
-    minutes in hundredths) and ``n_*`` (stage counts): rows of ordered events, and
-    rows without an ``order_id``.
+    minutes in hundredths) and ``n_*`` (stage counts): the orders' rows, and one row
+    for each event without an ``order_id``.
 
     In ``"script"`` semantics an event matches a stage row of its order when the
     stage's partner is the event's and the event's PIN, month and year are the
     anchor's; that definition's join repeats the event once per match, which is
     the same as weighting its status count by ``max(1, matches)`` and adding each
-    matched stage's minutes once. Expressed that way it is plain column arithmetic:
-    no join, no array, no extra rows.
+    matched stage's minutes once. Events of one order and group match alike, so this is
+    plain arithmetic on their counts: no join, no array, no extra rows.
     """
     if semantics not in SEMANTICS:
         raise ValueError(f"semantics must be one of {SEMANTICS}")
     windowed = order_windows(events).where(is_assigned("partner_id"))
     anchor = F.col("anchor")
+    keys = ["order_id", "partner_id", *_bucket_names(bucket)]
     if semantics == "script":
         if bucket != "month":
             raise ValueError("script semantics bucket by the event's own month only")
-        same_bucket = (F.col("pin_code") == anchor.pin_code) & (F.month("ts") == F.month(anchor.ts)) & (
-            F.year("ts") == F.year(anchor.ts))
-        matched = [F.coalesce(_stage_exists(end) & (F.col(f"{end}.partner_id") == F.col("partner_id")) & same_bucket,
-                              F.lit(False)) for _, end, _ in STAGES]
-        n_matched = sum(F.when(m, F.lit(1)).otherwise(F.lit(0)) for m in matched)
-        weight = F.greatest(n_matched, F.lit(1))
-        keyed = windowed.select("order_id", "partner_id", *_bucket_columns(bucket, F.col("ts"), F.col("pin_code")),
-                                *_measures(matched, weight))
+        own = windowed.select(
+            "order_id", "partner_id", *_bucket_columns(bucket, F.col("ts"), F.col("pin_code")), *_status_indicators(),
+            anchor.pin_code.alias("anchor_pin"), *[F.col(f"{m}.ts").alias(f"{m}_ts") for m in MILESTONES],
+            *[(F.col(f"{end}.partner_id") == F.col("partner_id")).alias(f"own_{end}") for _, end, _ in STAGES])
+        # The values other than the counts are the same in all rows of a group.
+        same = ["anchor_pin", *[f"{m}_ts" for m in MILESTONES], *[f"own_{end}" for _, end, _ in STAGES]]
+        counts = [f"c_{i}" for i in range(len(STATUS_COUNT_COLUMNS))]
+        groups = own.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_events"), *_sum_columns(counts), *[F.max(c).alias(c) for c in same])
+        same_bucket = (F.col("pin_code") == F.col("anchor_pin")) & (F.col("month") == F.month("anchor_ts")) & (
+            F.col("year") == F.year("anchor_ts"))
+        matched = [F.coalesce(F.col(f"own_{end}") & same_bucket, F.lit(False)) for _, end, _ in STAGES]
+        weight = F.greatest(sum(m.cast("int") for m in matched), F.lit(1))
+        stages = []
+        for i, ((_, end, start), hit) in enumerate(zip(STAGES, matched)):
+            cents = elapsed_minutes_unscaled(f"{start}_ts", f"{end}_ts", 2)
+            stages += [F.when(hit, cents * F.col("n_events")).alias(f"m_{i}"), F.when(hit, F.col("n_events")).otherwise(F.lit(0)).alias(f"n_{i}")]
+        ordered = groups.select(*keys, *[(F.col(c) * weight).alias(c) for c in counts], *stages)
     else:
         has_anchor = anchor.isNotNull()
         bts = F.when(has_anchor, anchor.ts).otherwise(F.col("first_timed.ts"))
         bpin = F.when(has_anchor, anchor.pin_code).otherwise(F.col("first_timed.pin_code"))
         matched = [F.coalesce(_stage_exists(end) & (F.col(f"{end}.step") == F.col("step")), F.lit(False))
                    for _, end, _ in STAGES]
-        keyed = windowed.select("order_id", "partner_id", *_bucket_columns(bucket, bts, bpin),
-                                *_measures(matched, F.lit(1)))
-    keys = ["partner_id", *_bucket_names(bucket)]
-    ordered = keyed.select("order_id", *keys, *_measure_names())
+        rows = windowed.select("order_id", "partner_id", *_bucket_columns(bucket, bts, bpin), *_measures(matched))
+        ordered = rows.groupBy(*keys).agg(*_sum_columns(_measure_names()))
     # Rows without an order id have no order to join or bucket by: their own time and PIN.
     no_stage = []
     for i in range(len(STAGES)):
         no_stage += [F.lit(None).cast("long").alias(f"m_{i}"), F.lit(0).alias(f"n_{i}")]
     loose = events.where(F.col("order_id").isNull() & is_assigned("partner_id")).select(
         "order_id", "partner_id", *_bucket_columns(bucket, F.col("ts"), F.col("pin_code")),
-        *[_status_count_value(st).alias(f"c_{i}") for i, (st, _) in enumerate(STATUS_COUNT_COLUMNS)], *no_stage,
-    ).select("order_id", *keys, *_measure_names())
+        *_status_indicators(), *no_stage,
+    ).select(*keys, *_measure_names())
     return ordered, loose
 
 
@@ -139,10 +152,7 @@ def partner_statistics(events: DataFrame, semantics: str = "script", bucket: str
     ordered, loose = event_contributions(events, semantics, bucket)
     keys = ["partner_id", *_bucket_names(bucket)]
     measures = _measure_names()
-    # Same partitioning as the funnel (order_id is a grouping key): no exchange here.
-    per_order = ordered.groupBy("order_id", *keys).agg(*_sum_columns(measures))
-    combined = per_order.unionByName(loose)
-    summary = combined.groupBy(*keys).agg(
+    summary = ordered.unionByName(loose).groupBy(*keys).agg(
         F.count("order_id").cast("bigint").alias("total_orders"), *_sum_columns(measures)
     )
     out = [F.col("pin_code"), F.col("partner_id")]

@@ -24,6 +24,15 @@ def test_partner_summary_shuffles_twice_and_stays_in_the_jvm(spark, data_root):
         assert not any(f in plan for f in FORBIDDEN), plan
 
 
+def test_partner_summary_passes_over_each_order_three_times(spark, data_root):
+    """Once to number its events and find the anchor, and once for each two of the other milestones."""
+    plan = _plan(partners.partner_monthly_stats(Context(spark, os.path.join(data_root, "sf0.01")).events()))
+    tree = plan.partition("== Initial Plan ==")[2] or plan
+    assert tree.count("Window [") == 3, plan
+    # Stage minutes are worked out once per order and group, after its events were counted.
+    assert "timestampdiff" in tree and "timestampdiff" not in tree[tree.index("Window ["):], plan
+
+
 def test_requestor_summary_has_no_python_or_cartesian_nodes(spark, data_root):
     plan = _plan(requestors.requestor_monthly_stats(Context(spark, os.path.join(data_root, "sf0.01")).events()))
     assert not any(f in plan for f in FORBIDDEN), plan
