@@ -153,18 +153,22 @@ class Refresher:
         Each step replaces what it wrote before, so the load can be repeated after a stop at any point.
         """
         good, bad = self.parse_uploads(lines, files)
-        self.append(good)
-        log = self.staging_log()
+        log = self.append(good)
         self.full_partner(log)
         self.full_requestor(log)
         parts = [rows.groupBy("upload_id").agg(F.count("*").alias(name)) for rows, name in ((good, "n_loaded"), (bad, "n_rejected"))]
         report = self.upload_outcomes().join(parts[0], "upload_id", "left").join(parts[1], "upload_id", "left")
         return report.select("upload_id", "outcome", "n_lines", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_loaded", "n_rejected")])
 
-    def append(self, good: DataFrame) -> None:
-        """Stage parsed uploads, each once, and record the rows of the staging log."""
+    def append(self, good: DataFrame) -> DataFrame:
+        """Stage parsed uploads, each once, record the rows of the staging log and return it.
+
+        Opening the log lists a folder for every upload ever staged, so later steps should use the one returned.
+        """
         staging.append_uploads(good, self.path("staged_uploads"))
-        self.record_count("staging", self.staging_log())
+        log = self.staging_log()
+        self.record_count("staging", log)
+        return log
 
     def load_csv_files(self, folder: str) -> DataFrame:
         """Replace the loaded events by those of the CSV files in ``folder``; unreadable lines are quarantined."""

@@ -10,7 +10,8 @@ from courierlog import jobs
 from courierlog.context import Context, shared_work_dir
 from courierlog.operators.vocabulary import Vocabulary, with_canonical_status
 from courierlog.plans import partners, refresh, requestors
-from courierlog.schema import EVENTS, PARTNER_STATS_COLUMNS, REQUESTOR_STATS_COLUMNS
+from courierlog.schema import EVENTS, PARTNER_STATS_COLUMNS, REQUESTOR_STATS_COLUMNS, STATUS_CODES, UPLOAD_FILES, UPLOAD_LINES
+from courierlog.sources import staging
 from tests.oracle_compare import diff, rows_of_spark
 
 
@@ -97,3 +98,19 @@ def test_few_months_pick_their_orders_and_most_read_the_log_once(spark, recomput
         assert ("order_id" in "".join(re.findall("Join.*", found._jdf.queryExecution().executedPlan().toString()))) == joins
         rows[last] = sorted(map(str, found.where("month <= 2").collect()))
     assert rows[2] == rows[6] and rows[2]
+
+
+def test_a_load_opens_the_staging_log_once(spark, tmp_path, monkeypatch):
+    """Each time lists a folder for every upload."""
+    opened = []
+    read = staging.appended_rows
+    monkeypatch.setattr(staging, "appended_rows", lambda *args: opened.append(args) or read(*args))
+    for name, rows, schema in [
+            ("status_events", [("r1", "o1", "p1", 1, "Accepted", dt.datetime(2025, 1, 1))], EVENTS),
+            ("status_codes", [("Accepted", 1, "open", False)], STATUS_CODES),
+            ("upload_files", [(1, "a.csv", dt.datetime(2025, 1, 2), 2, "app")], UPLOAD_FILES),
+            ("upload_lines", [(1, 1, "header"), (1, 2, "r1,o2,p1,1,Accepted,2025-01-01 10:00:00")], UPLOAD_LINES)]:
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    counts = {r["table_name"]: r["n_rows"] for r in jobs.refresh_row_counts(spark, str(tmp_path)).collect()}
+    assert counts == {"staging": 2, "partner_statistics": 1, "requestor_statistics": 1, "quarantine": 0} and len(opened) == 1
+    assert [tuple(r) for r in jobs.checked_upload_load(spark, str(tmp_path)).collect()] == [(1, "loaded", 2, 1, 0)] and len(opened) == 2
